@@ -12,6 +12,7 @@ from __future__ import annotations
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 
 def write_snapshot(df: DataFrame, path: str, fmt: str = "parquet", options: dict | None = None) -> None:
@@ -19,8 +20,23 @@ def write_snapshot(df: DataFrame, path: str, fmt: str = "parquet", options: dict
     df.write.mode("overwrite").options(**(options or {})).format(fmt).save(path)
 
 
+def cluster_for_partitions(df: DataFrame, by: Sequence[str], spread_by: str | None = None,
+                           files_per_partition: int = 1) -> DataFrame:
+    """Shuffle rows so each output partition is written by few tasks (few files, not one per task).
+
+    ``spread_by`` with ``files_per_partition > 1`` splits a large partition value over that many tasks
+    (by a hash of ``spread_by``), so one hot date does not land in a single task.
+    """
+    cols = [F.col(c) for c in by]
+    if spread_by is not None and files_per_partition > 1:
+        cols.append(F.pmod(F.xxhash64(spread_by), F.lit(files_per_partition)))
+    return df.repartition(*cols)
+
+
 def overwrite_partitions(df: DataFrame, path: str, by: Sequence[str], fmt: str = "parquet",
-                         options: dict | None = None) -> None:
+                         options: dict | None = None, spread_by: str | None = None,
+                         files_per_partition: int = 1) -> None:
     """Replace only the partitions (values of ``by``) present in ``df``; others stay as they are."""
+    df = cluster_for_partitions(df, by, spread_by, files_per_partition)
     (df.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").options(**(options or {}))
      .partitionBy(*by).format(fmt).save(path))

@@ -25,7 +25,7 @@ from shelfwise.operators.dedup import dedup
 from shelfwise.operators.writes import overwrite_partitions, write_snapshot
 from shelfwise.session import run_dir
 from shelfwise.sources import stock_api
-from shelfwise.sources.csv import read_copy_csv, read_csv_inferred, write_copy_csv
+from shelfwise.sources.csv import COPY_OPTIONS, read_copy_csv, read_csv_inferred, write_copy_csv
 from shelfwise.sources.tables import TABLES, load_tables, read_table
 
 ITEM_DDL = "feed_id BIGINT, product_id BIGINT, item_date DATE"
@@ -54,7 +54,9 @@ def land_table(df: DataFrame, bronze_root: str, table: str, batch_date) -> str:
     """Copy a whole table into ``bronze/<table>/dt=<batch_date>`` as COPY-style CSV; rerun replaces that date."""
     d = as_date(batch_date)
     path = f"{bronze_root}/{table}"
-    write_copy_csv(df.withColumn("dt", F.lit(d)), path, partition_by=["dt"])
+    # one date per call: keep the source's parallelism instead of funnelling the date into one task
+    df.withColumn("dt", F.lit(d)).write.mode("overwrite").options(**COPY_OPTIONS) \
+        .option("partitionOverwriteMode", "dynamic").partitionBy("dt").csv(path)
     return path
 
 
@@ -66,7 +68,7 @@ def read_bronze(spark: SparkSession, path: str, schema: StructType, batch_date=N
     return df
 
 
-def land_day_slices(shop_order: DataFrame, bronze_root: str, dates: Iterable) -> str:
+def land_day_slices(shop_order: DataFrame, bronze_root: str, dates: Iterable, files_per_date: int = 1) -> str:
     """Land the ``shop_order`` rows of each order date in ``dates`` as ``dt=<order_date>``, all in one job.
 
     Each date's folder is committed by a rename at the end of the job, so a date is either the previous
@@ -75,7 +77,7 @@ def land_day_slices(shop_order: DataFrame, bronze_root: str, dates: Iterable) ->
     ds = sorted({as_date(d) for d in dates})
     path = f"{bronze_root}/shop_order_daily"
     rows = shop_order.where(F.col("order_date").isin(ds)).withColumn("dt", F.col("order_date"))
-    write_copy_csv(rows, path, partition_by=["dt"])
+    write_copy_csv(rows, path, partition_by=["dt"], spread_by="order_id", files_per_partition=files_per_date)
     return path
 
 
@@ -222,7 +224,8 @@ def daily_orders_extract_job(spark: SparkSession, tables_dir: str, order_date=DE
     t = load_tables(spark, tables_dir, ["shop_order", "product"])
     out = daily_orders(t["shop_order"], t["product"], order_date)
     path = run_dir(spark, "extracts") + "/daily_orders"
-    write_copy_csv(out.withColumn("dt", F.col("order_date")), path, partition_by=["dt"])
+    write_copy_csv(out.withColumn("dt", F.col("order_date")), path, partition_by=["dt"], spread_by="order_id",
+                   files_per_partition=8)
     schema = StructType.fromDDL(DAILY_ORDERS_SCHEMA)
     return read_bronze(spark, path, schema, order_date).select(*schema.fieldNames())
 
@@ -286,3 +289,17 @@ FROM shop_order o JOIN product p ON p.product_id = o.product_id
 WHERE o.order_date = DATE '2025-06-30' AND o.client_id IS NOT NULL AND p.aisle_id IS NOT NULL
 """
 COPY_CSV_ROUNDTRIP_PATRON_SQL = "SELECT * FROM patron"
+
+_LATEST_ITEMS = """
+WITH acc AS (SELECT feed_id, batch_date, arg_max(fetch_id, (fetched_at, fetch_id)) AS fetch_id
+             FROM stock_feed WHERE status = 200 GROUP BY 1, 2),
+     accb AS (SELECT a.feed_id, a.batch_date, s.body FROM acc a JOIN stock_feed s ON s.fetch_id = a.fetch_id
+              WHERE json_type(s.body) = 'ARRAY'),
+     items AS (SELECT feed_id, batch_date, TRY_CAST(e.product_id AS BIGINT) AS product_id
+               FROM (SELECT feed_id, batch_date,
+                            unnest(from_json(body, '[{"product_id": "VARCHAR", "date": "VARCHAR"}]')) AS e FROM accb))
+"""
+STOCK_BRONZE_TO_SILVER_SQL = _LATEST_ITEMS + """
+SELECT DISTINCT feed_id, product_id FROM items WHERE batch_date = (SELECT max(batch_date) FROM stock_feed)
+"""
+STOCK_SILVER_HISTORY_SQL = _LATEST_ITEMS + "SELECT DISTINCT feed_id, batch_date, product_id FROM items"

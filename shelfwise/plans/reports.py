@@ -306,3 +306,32 @@ def patrons_in_city_groups_job(spark: SparkSession, tables_dir: str) -> DataFram
 def top_category_in_city_groups_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     return top_category_in_city_groups(load_tables(
         spark, tables_dir, ["rental", "inventory", "film", "film_category", "category", "patron"]))
+
+
+def fingerprint(df: DataFrame) -> DataFrame:
+    """One row: row count and an order-independent hash of the rows (sum of 64-bit row hashes)."""
+    return df.agg(F.count(F.lit(1)).alias("rows"),
+                  F.coalesce(F.sum(F.xxhash64(*df.columns).cast("decimal(38,0)")), F.lit(0))
+                  .cast("decimal(38,0)").cast("string").alias("fingerprint"))
+
+
+def report_suite_from_dumps(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Dump the rental-store tables as database-style CSV, register the dumps as views and run the seven
+    reports over them. One row per report: its row count and a fingerprint of its rows."""
+    from shelfwise.session import run_dir
+    from shelfwise.sources.csv import read_copy_csv, write_copy_csv
+    from shelfwise.sources.tables import RENTAL_TABLES, TABLES, register_tables
+
+    root = run_dir(spark, "dumps")
+    tables = load_tables(spark, tables_dir, RENTAL_TABLES)
+    for name, df in tables.items():
+        write_copy_csv(df, f"{root}/{name}")
+    dumps = register_tables(spark, {name: read_copy_csv(spark, f"{root}/{name}", TABLES[name].schema)
+                                    for name in RENTAL_TABLES})
+    views = {name: spark.table(name) for name in dumps}
+    parts = [fingerprint(df).select(F.lit(name).alias("report"), "rows", "fingerprint")
+             for name, df in report_suite(views).items()]
+    out = parts[0]
+    for p in parts[1:]:
+        out = out.unionByName(p)
+    return out

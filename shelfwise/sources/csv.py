@@ -31,11 +31,16 @@ COPY_OPTIONS = {
 COPY_READ_OPTIONS = {**COPY_OPTIONS, "multiLine": "true", "mode": "FAILFAST", "emptyValue": ""}
 
 
-def write_copy_csv(df: DataFrame, path: str, partition_by=None, mode: str = "overwrite") -> None:
+def write_copy_csv(df: DataFrame, path: str, partition_by=None, mode: str = "overwrite",
+                   spread_by: str | None = None, files_per_partition: int = 1) -> None:
     """Write ``df`` as COPY-style CSV with a header row (one part file per task, no single-file funnel).
 
-    With ``partition_by`` and ``mode="overwrite"`` only the partitions present in ``df`` are replaced.
+    With ``partition_by`` and ``mode="overwrite"`` only the partitions present in ``df`` are replaced;
+    rows are first clustered by partition value (see ``cluster_for_partitions``).
     """
+    if partition_by:
+        from shelfwise.operators.writes import cluster_for_partitions
+        df = cluster_for_partitions(df, partition_by, spread_by, files_per_partition)
     writer = df.write.mode(mode).options(**COPY_OPTIONS)
     if partition_by:
         writer = writer.option("partitionOverwriteMode", "dynamic").partitionBy(*partition_by)

@@ -46,3 +46,12 @@ def test_arg_max_tie_goes_to_smallest_name(spark):
     assert arg_max(df, "v", ["name"]).collect()[0].name == "a"
     got = {x.g: (x.name, x.v) for x in arg_max_by_group(df, ["g"], "v", ["name"]).collect()}
     assert got == {1: ("a", 5), 2: ("z", None)}
+
+
+def test_report_suite_over_dumps_equals_reports_over_tables(spark, odd):
+    from shelfwise.sources.tables import RENTAL_TABLES, load_tables
+    got = {x.report: (x.rows, x.fingerprint) for x in r.report_suite_from_dumps(spark, odd).collect()}
+    direct = r.report_suite(load_tables(spark, odd, RENTAL_TABLES))
+    want = {name: tuple(r.fingerprint(df).first()) for name, df in direct.items()}
+    assert got == want
+    assert all(v[0] > 0 for v in got.values())
