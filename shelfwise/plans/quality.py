@@ -14,11 +14,6 @@ from shelfwise.sources.tables import TABLES, load_tables
 LATE_AFTER_DAYS = 30
 
 
-def late_reference(rental: DataFrame) -> Column:
-    """The time a record's last_update is measured from: return_date, or rental_date while open."""
-    return F.coalesce(F.col("return_date"), F.col("rental_date"))
-
-
 def is_late(days: int = LATE_AFTER_DAYS) -> Column:
     """last_update more than ``days`` days after the reference time."""
     return F.col("last_update") > F.timestamp_add("DAY", F.lit(days), F.coalesce("return_date", "rental_date"))

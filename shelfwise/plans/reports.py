@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shelfwise.functions import count_when, starts_with_ci, contains_text, sum_when
+from shelfwise.functions import contains_text, count_when, starts_with_ci
 from shelfwise.operators.joins import anti_join, semi_join
 from shelfwise.operators.ranking import arg_max, top_k_with_ties, top_n
 from shelfwise.sources.tables import load_tables
