@@ -11,6 +11,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import IntegerType
 
 from shelfwise.operators.writes import overwrite_partitions
 
@@ -23,15 +24,27 @@ def _exists(spark, path: str) -> bool:
     fs = p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
     return fs.exists(p)
 
-def upsert(batch: DataFrame, target_path: str, key: str, order_col: str, buckets: int = 16) -> None:
-    """Merge ``batch`` into the keyed table at ``target_path`` (created on first use)."""
+
+def upsert(batch: DataFrame, target_path: str, key: str, order_col: str, buckets: int = 16,
+           batch_order: str | None = None) -> None:
+    """Merge ``batch`` into the keyed table at ``target_path`` (created on first use).
+
+    A key's row is replaced only by a row with a later or equal ``order_col``. ``batch_order`` names a
+    column of ``batch`` that orders several change batches merged at once (a later batch wins a tie), so
+    merging batches together gives the same table as merging them one after another.
+    """
     spark = batch.sparkSession
-    cols = batch.columns
-    new = batch.withColumn(BUCKET, F.pmod(F.xxhash64(key), F.lit(buckets))).withColumn("_src", F.lit(1))
+    cols = [c for c in batch.columns if c != batch_order]
+    rank = F.col(batch_order) if batch_order else F.lit(0)
+    rank_type = batch.schema[batch_order].dataType if batch_order else IntegerType()
+    # precedence among rows of one key with equal order_col: batch rows over stored rows, later batches first
+    new = (batch.withColumn("_src", F.struct(F.lit(1).alias("new"), rank.alias("rank")))
+           .select(*cols, "_src").withColumn(BUCKET, F.pmod(F.xxhash64(key), F.lit(buckets))))
+    stored = F.struct(F.lit(0).alias("new"), F.lit(None).cast(rank_type).alias("rank"))
     if _exists(spark, target_path):
         touched = new.select(BUCKET).distinct()
         old = (spark.read.parquet(target_path).join(touched, BUCKET, "left_semi")
-               .select(*cols, BUCKET).withColumn("_src", F.lit(0)))
+               .select(*cols, BUCKET).withColumn("_src", stored))
         both = old.unionByName(new)
     else:
         both = new
@@ -40,5 +53,6 @@ def upsert(batch: DataFrame, target_path: str, key: str, order_col: str, buckets
     merged = merged.checkpoint()  # cut the read of target_path before overwriting it
     overwrite_partitions(merged, target_path, [BUCKET])
 
+
 def read_keyed(spark, target_path: str) -> DataFrame:
     return spark.read.parquet(target_path).drop(BUCKET)

@@ -22,6 +22,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import DateType, StructField, StructType
 
 from shelfwise.operators.dedup import dedup
+from shelfwise.operators.merge import upsert
 from shelfwise.operators.writes import overwrite_partitions, write_snapshot
 from shelfwise.session import run_dir
 from shelfwise.sources import stock_api
@@ -303,3 +304,43 @@ STOCK_BRONZE_TO_SILVER_SQL = _LATEST_ITEMS + """
 SELECT DISTINCT feed_id, product_id FROM items WHERE batch_date = (SELECT max(batch_date) FROM stock_feed)
 """
 STOCK_SILVER_HISTORY_SQL = _LATEST_ITEMS + "SELECT DISTINCT feed_id, batch_date, product_id FROM items"
+
+
+# ---- merge of change batches ---------------------------------------------------------------------------
+
+MERGE_LOG_DDL = "batch_date DATE, rows BIGINT"
+
+
+def land_change_batches(changes: DataFrame, root: str) -> str:
+    """Store change rows, each tagged with its ``batch_date``, as one Parquet table clustered by batch."""
+    path = f"{root}/bronze/changes"
+    changes.repartitionByRange("batch_date").sortWithinPartitions("batch_date").write.mode("append").parquet(path)
+    return path
+
+
+def merge_pending_batches(spark: SparkSession, batches_path: str, schema: StructType, target_path: str,
+                          log_path: str, key: str, order_col: str, dates=None, buckets: int = 16) -> int:
+    """Merge the landed batches not yet in the merge log into the keyed target, oldest first.
+
+    The rule (a key's row is replaced by a row with a later or equal ``order_col``; among equal ones the
+    later batch wins) is associative, so the pending batches are merged in one atomic bucket rewrite with
+    the same result as one merge per batch. The log (one appended file per run, listing the merged batch
+    dates) is written after the target: a run stopped in between re-merges those batches on restart,
+    which changes nothing. ``dates`` limits the run to some batches. Returns the number of batches merged.
+    """
+    batches = spark.read.schema(StructType(list(schema.fields) + [StructField("batch_date", DateType())])) \
+        .parquet(batches_path)
+    if dates is not None:
+        batches = batches.where(F.col("batch_date").isin([as_date(d) for d in dates]))
+    try:
+        done = spark.read.schema(MERGE_LOG_DDL).parquet(log_path).select("batch_date")
+        pending = batches.join(done, "batch_date", "left_anti")
+    except Exception:  # no log yet: nothing merged so far
+        pending = batches
+    merged = pending.groupBy("batch_date").agg(F.count(F.lit(1)).alias("rows")).checkpoint()
+    n = merged.count()
+    if n == 0:
+        return 0
+    upsert(pending, target_path, key, order_col, buckets, batch_order="batch_date")
+    merged.coalesce(1).write.mode("append").parquet(log_path)
+    return n

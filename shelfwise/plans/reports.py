@@ -205,10 +205,13 @@ def top_category_in_city_groups(tables: dict[str, DataFrame]) -> DataFrame:
     t = tables
     patrons = patrons_in_city_groups(t["patron"]).select("customer_id", "starts_a", "has_dash")
     # rentals of patrons in either group, reduced to per-copy counts before the dimension joins
-    per_copy = (t["rental"].select("customer_id", "inventory_id")
-                .join(patrons, "customer_id", "inner")
+    # reduce rentals to (patron, copy) counts first: a patron holding many rentals shrinks map-side
+    pairs = (t["rental"].where(F.col("inventory_id").isNotNull())
+             .groupBy("customer_id", "inventory_id").agg(F.count(F.lit(1)).alias("n")))
+    per_copy = (pairs.join(patrons, "customer_id", "inner")
                 .groupBy("inventory_id")
-                .agg(count_when(F.col("starts_a")).alias("n_a"), count_when(F.col("has_dash")).alias("n_d")))
+                .agg(F.sum(F.when(F.col("starts_a"), F.col("n")).otherwise(0)).alias("n_a"),
+                     F.sum(F.when(F.col("has_dash"), F.col("n")).otherwise(0)).alias("n_d")))
     per_film = (per_copy.join(t["inventory"].select("inventory_id", "film_id"), "inventory_id", "inner")
                 .groupBy("film_id").agg(F.sum("n_a").alias("n_a"), F.sum("n_d").alias("n_d"))
                 .join(t["film"].select("film_id", "rental_duration"), "film_id", "inner")

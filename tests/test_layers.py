@@ -84,3 +84,20 @@ def test_copy_csv_keeps_every_value(spark):
     write_copy_csv(df, path)
     back = read_copy_csv(spark, path, df.schema)
     assert sorted(back.collect()) == sorted(df.collect())
+
+
+def test_merge_rule_later_or_equal_wins(spark):
+    from shelfwise.operators.merge import read_keyed, upsert
+    target = run_dir(spark, "test-merge") + "/t"
+    ddl = "k long, v string, ts long"
+    upsert(spark.createDataFrame([(1, "a", 5), (2, "b", 5)], ddl), target, "k", "ts", 4)
+    upsert(spark.createDataFrame([(1, "old", 4), (2, "same", 5), (3, "c", 1)], ddl), target, "k", "ts", 4)
+    got = {r.k: r.v for r in read_keyed(spark, target).collect()}
+    assert got == {1: "a", 2: "same", 3: "c"}
+    # two batches at once: the later batch wins a tie, whatever the row order
+    rows = spark.createDataFrame([(4, "first", 9, 1), (4, "second", 9, 2), (5, "x", 3, 2), (5, "y", 8, 1)],
+                                 ddl + ", b int")
+    upsert(rows, target, "k", "ts", 4, batch_order="b")
+    upsert(rows, target, "k", "ts", 4, batch_order="b")  # repeatable
+    got = {r.k: r.v for r in read_keyed(spark, target).collect()}
+    assert got == {1: "a", 2: "same", 3: "c", 4: "second", 5: "y"}
