@@ -30,7 +30,10 @@ def cluster_for_partitions(df: DataFrame, by: Sequence[str], spread_by: str | No
     cols = [F.col(c) for c in by]
     if spread_by is not None and files_per_partition > 1:
         cols.append(F.pmod(F.xxhash64(spread_by), F.lit(files_per_partition)))
-    return df.repartition(*cols)
+    # a fixed task count: adaptive coalescing would otherwise put all partition values of a small
+    # result into one task, which then opens one file after the other
+    tasks = int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    return df.repartition(tasks, *cols)
 
 
 def overwrite_partitions(df: DataFrame, path: str, by: Sequence[str], fmt: str = "parquet",
