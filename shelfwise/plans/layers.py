@@ -344,3 +344,15 @@ def merge_pending_batches(spark: SparkSession, batches_path: str, schema: Struct
     upsert(pending, target_path, key, order_col, buckets, batch_order="batch_date")
     merged.coalesce(1).write.mode("append").parquet(log_path)
     return n
+
+
+def land_api_dates(spark: SparkSession, source_name: str, dates, root: str) -> str:
+    """Fetch the given dates from a registered API data source and land them as dated bronze JSON.
+
+    The fetch runs on the executors (one partition per date); a rerun of a date replaces only that date.
+    """
+    ds = ",".join(str(as_date(d)) for d in dates)
+    items = spark.read.format(source_name).option("dates", ds).load()
+    path = f"{root}/bronze/api/{source_name}"
+    overwrite_partitions(items, path, ["batch_date"], fmt="json", options={"dateFormat": "yyyy-MM-dd"})
+    return path
