@@ -387,10 +387,14 @@ REFERENCES = [
 def reference_check(referring: DataFrame, column: str, target: DataFrame, key: str, label: str) -> DataFrame:
     """One row: referring rows, rows with NULL ``column``, rows whose value is missing from ``target.key``."""
     keys = target.select(F.col(key).alias(column)).distinct().withColumn("_hit", F.lit(True))
-    joined = referring.select(column).join(keys, column, "left")
-    return joined.agg(F.count(F.lit(1)).alias("rows"),
-                      count_when(F.col(column).isNull()).alias("nulls"),
-                      count_when(F.col(column).isNotNull() & F.col("_hit").isNull()).alias("orphans")
+    # count per referenced value first, so a value held by many rows is one row in the join
+    per_value = referring.groupBy(column).agg(F.count(F.lit(1)).alias("_n"))
+    joined = per_value.join(keys, column, "left")
+    n = F.col("_n")
+    return joined.agg(F.coalesce(F.sum(n), F.lit(0)).cast("bigint").alias("rows"),
+                      F.coalesce(F.sum(F.when(F.col(column).isNull(), n)), F.lit(0)).cast("bigint").alias("nulls"),
+                      F.coalesce(F.sum(F.when(F.col(column).isNotNull() & F.col("_hit").isNull(), n)), F.lit(0))
+                      .cast("bigint").alias("orphans")
                       ).select(F.lit(label).alias("reference"), "rows", "nulls", "orphans")
 
 
