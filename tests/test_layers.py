@@ -101,3 +101,26 @@ def test_merge_rule_later_or_equal_wins(spark):
     upsert(rows, target, "k", "ts", 4, batch_order="b")  # repeatable
     got = {r.k: r.v for r in read_keyed(spark, target).collect()}
     assert got == {1: "a", 2: "same", 3: "c", 4: "second", 5: "y"}
+
+
+def test_inferred_csv_types(spark):
+    # made-up export for the test: an int code with leading zeros, a decimal, a timestamp, text, NULL
+    rows = [(1, "01234", 2.5, "2024-01-02 03:04:05.123456", "a,b"), (2, None, None, None, "")]
+    df = spark.createDataFrame(rows, "id int, zip string, amount double, ts string, note string") \
+        .selectExpr("id", "zip", "amount", "CAST(ts AS TIMESTAMP_NTZ) AS ts", "note")
+    path = run_dir(spark, "test-infer")
+    write_copy_csv(df, path)
+    from shelfwise.sources.csv import read_csv_inferred
+    got = read_csv_inferred(spark, path)
+    types = dict(got.dtypes)
+    assert types["id"] == "int" and types["amount"] == "double" and types["note"] == "string"
+    assert types["ts"].startswith("timestamp")
+    assert types["zip"] == "int"  # inference drops the leading zero: why silver reads use a fixed schema
+    back = {r.id: r for r in got.collect()}
+    assert back[2].zip is None and back[2].note == "" and back[1].note == "a,b"
+    assert m.csv_read_inferred_types_job(spark, _root(spark)).count() > 0
+
+
+def _root(spark):
+    import os
+    return os.path.join(os.environ["TEST_DATA_DIR"], "sf0.001")
