@@ -1,4 +1,4 @@
-"""Graph walks over a bipartite link table (e.g. actor–film) without building node pairs.
+"""Graph walks and link ranks over a bipartite link table (e.g. actor–film) without building node pairs.
 
 Two actors are linked when a film lists both. Instead of materialising every pair of actors per film
 (quadratic in the film's cast), the walks alternate over the link table itself: node → film → node.
@@ -60,3 +60,50 @@ def hop_distances(links: DataFrame, node: str, group: str, sources: DataFrame, m
         seen_groups = seen_groups.unionByName(groups).checkpoint()
         frontier = reached
     return seen.select(node, F.col("hops").cast("int").alias("hops"))
+
+
+def shared_group_rank(links: DataFrame, node: str, group: str, damping: float = 0.85,
+                      tol: float = 1e-10, max_rounds: int = 1000) -> DataFrame:
+    """PageRank of the nodes linked through shared groups, each link weighted by its shared groups.
+
+    Two nodes are linked with weight w(u, v) = number of groups listing both; only nodes with at least
+    one link take part (N of them). The score is the fixed point of
+
+        score(v) = (1 - damping) / N + damping * sum_u w(u, v) * score(u) / wdeg(u),
+
+    with wdeg(u) = sum_v w(u, v) = sum over u's groups of (group size - 1). Every node has a link, so
+    no score leaks and the scores stay positive with sum 1.
+
+    The weighted sum is taken over the link table itself: with x(u) = score(u) / wdeg(u) and S_g the
+    sum of x over group g, sum_u w(u, v) * x(u) = sum over v's groups of S_g, minus x(v) once per group.
+    A group of k nodes costs k rows per round, never k * k node pairs. Each round is two aggregations
+    and a scalar change check; the scores are checkpointed every round to keep the lineage short.
+    """
+    edges = links.select(node, group).where(F.col(node).isNotNull() & F.col(group).isNotNull()).distinct()
+    sizes = edges.groupBy(group).agg(F.count(F.lit(1)).alias("_k")).where(F.col("_k") > 1)
+    edges = edges.join(sizes, group).checkpoint()
+    nodes = (edges.groupBy(node)
+             .agg(F.sum(F.col("_k") - 1).cast("double").alias("_wdeg"), F.count(F.lit(1)).alias("_groups"))
+             .checkpoint())
+    n = nodes.count()
+    if n == 0:
+        return nodes.select(node, F.lit(None).cast("double").alias("score"))
+    edges = edges.select(node, group)
+    scores = nodes.withColumn("score", F.lit(1.0 / n))
+    for _ in range(max_rounds):
+        x = scores.select(node, (F.col("score") / F.col("_wdeg")).alias("_x"))
+        group_sum = edges.join(x, node).groupBy(group).agg(F.sum("_x").alias("_s"))
+        reach = edges.join(group_sum, group).groupBy(node).agg(F.sum("_s").alias("_reach"))
+        new_score = ((1.0 - damping) / n
+                     + damping * (F.col("_reach") - F.col("_groups") * F.col("score") / F.col("_wdeg")))
+        new = (scores.join(reach, node)
+               .select(node, "_wdeg", "_groups", new_score.alias("score"), F.col("score").alias("_old"))
+               .withColumn("_change", F.abs(F.col("score") - F.col("_old"))).drop("_old")
+               .checkpoint())
+        change = new.agg(F.sum("_change")).first()[0]
+        scores = new.drop("_change")
+        if change < tol:
+            break
+    else:
+        raise RuntimeError(f"rank did not converge in {max_rounds} rounds")
+    return scores.select(node, "score")

@@ -97,3 +97,62 @@ def test_components_on_made_up_links(spark):
     assert got == {1: (1, 4), 2: (1, 4), 3: (1, 4), 4: (1, 4), 5: (5, 1), 6: (6, 2), 7: (6, 2)}
     hops = {r.actor_id: r.hops for r in costar.costar_distance(links, source=1).collect()}
     assert hops == {1: 0, 2: 1, 4: 2, 3: 3}
+
+
+def _rank_brute_force(rows, damping=0.85):
+    """Dense power iteration on the co-star matrix weighted by shared films."""
+    import numpy as np
+
+    by_film = defaultdict(set)
+    for actor, film in rows:
+        by_film[film].add(actor)
+    weight = defaultdict(int)
+    for actors in by_film.values():
+        for a in actors:
+            for b in actors:
+                if a != b:
+                    weight[(a, b)] += 1
+    ids = sorted({a for a, _ in weight})
+    pos = {a: i for i, a in enumerate(ids)}
+    w = np.zeros((len(ids), len(ids)))
+    for (a, b), c in weight.items():
+        w[pos[a], pos[b]] = c
+    step = w / w.sum(axis=1, keepdims=True)
+    n = len(ids)
+    score = np.full(n, 1.0 / n)
+    for _ in range(10000):
+        new = (1 - damping) / n + damping * step.T @ score
+        if np.abs(new - score).sum() < 1e-14:
+            break
+        score = new
+    return dict(zip(ids, new))
+
+
+def _assert_rank(got_df, expected):
+    got = {r.actor_id: r.score for r in got_df.collect()}
+    assert got.keys() == expected.keys()
+    assert abs(sum(got.values()) - 1.0) < 1e-9
+    assert all(v > 0 for v in got.values())
+    assert max(abs(got[k] - v) for k, v in expected.items()) < 1e-9
+
+
+def test_rank_on_made_up_links(spark):
+    # 1 and 2 share two films; 3 is only in a one-actor film; 6's link is listed twice; 8 is in a one-actor
+    # film and a shared one
+    rows = [(1, 10), (2, 10), (1, 11), (2, 11), (4, 11), (3, 12), (5, 13), (6, 13), (6, 13), (7, 14), (8, 14),
+            (8, 15), (4, 16), (5, 16), (9, 16)]
+    links = spark.createDataFrame(rows, "actor_id long, film_id long")
+    got = costar.costar_rank(links)
+    assert [(f.name, f.dataType.simpleString()) for f in got.schema.fields] == [
+        ("actor_id", "bigint"), ("score", "double")]
+    expected = _rank_brute_force(rows)
+    assert 3 not in expected
+    _assert_rank(got, expected)
+
+
+@pytest.mark.parametrize("which", ["sf001", "odd"])
+def test_rank_against_brute_force(spark, request, which):
+    root = request.getfixturevalue(which)
+    fa = read_table(spark, root, "film_actor")
+    rows = [(r.actor_id, r.film_id) for r in fa.select("actor_id", "film_id").collect()]
+    _assert_rank(costar.costar_rank_job(spark, root), _rank_brute_force(rows))
