@@ -62,6 +62,15 @@ def hop_distances(links: DataFrame, node: str, group: str, sources: DataFrame, m
     return seen.select(node, F.col("hops").cast("int").alias("hops"))
 
 
+# Largest per-node or per-group table (id and one double per row) that a rank round broadcasts to the
+# tasks holding the link table; larger ones are joined with a shuffle instead.
+RANK_BROADCAST_ROWS = 2_000_000
+
+
+def _small(df: DataFrame, rows: int) -> DataFrame:
+    return F.broadcast(df) if rows <= RANK_BROADCAST_ROWS else df
+
+
 def shared_group_rank(links: DataFrame, node: str, group: str, damping: float = 0.85,
                       tol: float = 1e-10, max_rounds: int = 1000) -> DataFrame:
     """PageRank of the nodes linked through shared groups, each link weighted by its shared groups.
@@ -77,11 +86,15 @@ def shared_group_rank(links: DataFrame, node: str, group: str, damping: float =
     The weighted sum is taken over the link table itself: with x(u) = score(u) / wdeg(u) and S_g the
     sum of x over group g, sum_u w(u, v) * x(u) = sum over v's groups of S_g, minus x(v) once per group.
     A group of k nodes costs k rows per round, never k * k node pairs. Each round is two aggregations
-    and a scalar change check; the scores are checkpointed every round to keep the lineage short.
+    (partial sums per task first, so a huge group or a node in many groups is not one task's work) and a
+    scalar change check. The per-node and per-group sums are broadcast to the link table when their row
+    counts, known exactly, are at most RANK_BROADCAST_ROWS, so the link table is not shuffled each round;
+    above that they are shuffle joins. Scores are checkpointed every round to keep the lineage short.
     """
     edges = links.select(node, group).where(F.col(node).isNotNull() & F.col(group).isNotNull()).distinct()
-    sizes = edges.groupBy(group).agg(F.count(F.lit(1)).alias("_k")).where(F.col("_k") > 1)
-    edges = edges.join(sizes, group).checkpoint()
+    sizes = edges.groupBy(group).agg(F.count(F.lit(1)).alias("_k")).where(F.col("_k") > 1).checkpoint()
+    n_groups = sizes.count()
+    edges = edges.join(_small(sizes, n_groups), group).checkpoint()
     nodes = (edges.groupBy(node)
              .agg(F.sum(F.col("_k") - 1).cast("double").alias("_wdeg"), F.count(F.lit(1)).alias("_groups"))
              .checkpoint())
@@ -92,8 +105,8 @@ def shared_group_rank(links: DataFrame, node: str, group: str, damping: float =
     scores = nodes.withColumn("score", F.lit(1.0 / n))
     for _ in range(max_rounds):
         x = scores.select(node, (F.col("score") / F.col("_wdeg")).alias("_x"))
-        group_sum = edges.join(x, node).groupBy(group).agg(F.sum("_x").alias("_s"))
-        reach = edges.join(group_sum, group).groupBy(node).agg(F.sum("_s").alias("_reach"))
+        group_sum = edges.join(_small(x, n), node).groupBy(group).agg(F.sum("_x").alias("_s"))
+        reach = edges.join(_small(group_sum, n_groups), group).groupBy(node).agg(F.sum("_s").alias("_reach"))
         new_score = ((1.0 - damping) / n
                      + damping * (F.col("_reach") - F.col("_groups") * F.col("score") / F.col("_wdeg")))
         new = (scores.join(reach, node)
