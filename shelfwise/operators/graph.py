@@ -11,18 +11,30 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 
+# Largest per-node or per-group table (an id and one value per row) that a walk or rank round broadcasts
+# to the tasks holding the link table; larger ones are joined with a shuffle instead.
+WALK_BROADCAST_ROWS = 2_000_000
+
+
+def _small(df: DataFrame, rows: int) -> DataFrame:
+    return F.broadcast(df) if rows <= WALK_BROADCAST_ROWS else df
+
+
 def connected_components(links: DataFrame, node: str, group: str, max_rounds: int = 100) -> DataFrame:
     """Per node: ``component`` = smallest node id reachable through shared groups, and ``size``.
 
     Min-label propagation on the bipartite graph: a group takes the smallest label of its nodes, a node
-    the smallest label of its groups. Stops when no label changes (one count per round).
+    the smallest label of its groups. Stops when no label changes (one count per round). Labels are
+    broadcast to the link table when their row counts allow (see ``WALK_BROADCAST_ROWS``).
     """
     edges = links.select(node, group).where(F.col(node).isNotNull() & F.col(group).isNotNull()).distinct()
     edges = edges.checkpoint()
-    labels = edges.select(node).distinct().withColumn("label", F.col(node))
+    labels = edges.select(node).distinct().withColumn("label", F.col(node)).checkpoint()
+    n_nodes, n_groups = labels.count(), edges.select(group).distinct().count()
     for _ in range(max_rounds):
-        group_label = edges.join(labels, node).groupBy(group).agg(F.min("label").alias("glabel"))
-        new = (edges.join(group_label, group).groupBy(node).agg(F.min("glabel").alias("nlabel"))
+        group_label = (edges.join(_small(labels, n_nodes), node)
+                       .groupBy(group).agg(F.min("label").alias("glabel")))
+        new = (edges.join(_small(group_label, n_groups), group).groupBy(node).agg(F.min("glabel").alias("nlabel"))
                .join(labels, node).select(node, F.least("label", "nlabel").alias("label"),
                                           (F.col("nlabel") < F.col("label")).alias("_changed")))
         new = new.checkpoint()
@@ -62,15 +74,6 @@ def hop_distances(links: DataFrame, node: str, group: str, sources: DataFrame, m
     return seen.select(node, F.col("hops").cast("int").alias("hops"))
 
 
-# Largest per-node or per-group table (id and one double per row) that a rank round broadcasts to the
-# tasks holding the link table; larger ones are joined with a shuffle instead.
-RANK_BROADCAST_ROWS = 2_000_000
-
-
-def _small(df: DataFrame, rows: int) -> DataFrame:
-    return F.broadcast(df) if rows <= RANK_BROADCAST_ROWS else df
-
-
 def shared_group_rank(links: DataFrame, node: str, group: str, damping: float = 0.85,
                       tol: float = 1e-10, max_rounds: int = 1000) -> DataFrame:
     """PageRank of the nodes linked through shared groups, each link weighted by its shared groups.
@@ -88,7 +91,7 @@ def shared_group_rank(links: DataFrame, node: str, group: str, damping: float =
     A group of k nodes costs k rows per round, never k * k node pairs. Each round is two aggregations
     (partial sums per task first, so a huge group or a node in many groups is not one task's work) and a
     scalar change check. The per-node and per-group sums are broadcast to the link table when their row
-    counts, known exactly, are at most RANK_BROADCAST_ROWS, so the link table is not shuffled each round;
+    counts, known exactly, are at most WALK_BROADCAST_ROWS, so the link table is not shuffled each round;
     above that they are shuffle joins. Scores are checkpointed every round to keep the lineage short.
     """
     edges = links.select(node, group).where(F.col(node).isNotNull() & F.col(group).isNotNull()).distinct()
