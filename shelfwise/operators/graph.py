@@ -90,9 +90,9 @@ def shared_group_rank(links: DataFrame, node: str, group: str, damping: float =
     sum of x over group g, sum_u w(u, v) * x(u) = sum over v's groups of S_g, minus x(v) once per group.
     A group of k nodes costs k rows per round, never k * k node pairs. Each round is two aggregations
     (partial sums per task first, so a huge group or a node in many groups is not one task's work) and a
-    scalar change check. The per-node and per-group sums are broadcast to the link table when their row
-    counts, known exactly, are at most WALK_BROADCAST_ROWS, so the link table is not shuffled each round;
-    above that they are shuffle joins. Scores are checkpointed every round to keep the lineage short.
+    scalar change check. The per-node scores and per-group sums are broadcast to the link table when their
+    row counts, known exactly, are at most WALK_BROADCAST_ROWS, so the link table is not shuffled each
+    round; above that they are shuffle joins. Scores are checkpointed every round to keep the lineage short.
     """
     edges = links.select(node, group).where(F.col(node).isNotNull() & F.col(group).isNotNull()).distinct()
     sizes = edges.groupBy(group).agg(F.count(F.lit(1)).alias("_k")).where(F.col("_k") > 1).checkpoint()
@@ -107,13 +107,16 @@ def shared_group_rank(links: DataFrame, node: str, group: str, damping: float =
     edges = edges.select(node, group)
     scores = nodes.withColumn("score", F.lit(1.0 / n))
     for _ in range(max_rounds):
-        x = scores.select(node, (F.col("score") / F.col("_wdeg")).alias("_x"))
-        group_sum = edges.join(_small(x, n), node).groupBy(group).agg(F.sum("_x").alias("_s"))
-        reach = edges.join(_small(group_sum, n_groups), group).groupBy(node).agg(F.sum("_s").alias("_reach"))
+        # Each link row carries its node's score and degrees, so the per-node sum below yields the new
+        # score directly, with no join back to the score table.
+        linked = edges.join(_small(scores, n), node).withColumn("_x", F.col("score") / F.col("_wdeg"))
+        group_sum = linked.groupBy(group).agg(F.sum("_x").alias("_s"))
+        reach = (linked.join(_small(group_sum, n_groups), group).groupBy(node)
+                 .agg(F.sum("_s").alias("_reach"), F.first("_wdeg").alias("_wdeg"),
+                      F.first("_groups").alias("_groups"), F.first("score").alias("_old")))
         new_score = ((1.0 - damping) / n
-                     + damping * (F.col("_reach") - F.col("_groups") * F.col("score") / F.col("_wdeg")))
-        new = (scores.join(reach, node)
-               .select(node, "_wdeg", "_groups", new_score.alias("score"), F.col("score").alias("_old"))
+                     + damping * (F.col("_reach") - F.col("_groups") * F.col("_old") / F.col("_wdeg")))
+        new = (reach.select(node, "_wdeg", "_groups", new_score.alias("score"), "_old")
                .withColumn("_change", F.abs(F.col("score") - F.col("_old"))).drop("_old")
                .checkpoint())
         change = new.agg(F.sum("_change")).first()[0]
