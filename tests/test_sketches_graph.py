@@ -156,3 +156,13 @@ def test_rank_against_brute_force(spark, request, which):
     fa = read_table(spark, root, "film_actor")
     rows = [(r.actor_id, r.film_id) for r in fa.select("actor_id", "film_id").collect()]
     _assert_rank(costar.costar_rank_job(spark, root), _rank_brute_force(rows))
+
+
+def test_a_long_chain_is_one_component_and_walked_to_its_end(spark):
+    chain = [(actor, actor + step) for actor in range(300) for step in (0, 1)]
+    shuffled = [((a * 7919) % 3001, film) for a, film in chain]
+    links = spark.createDataFrame(shuffled, "actor_id long, film_id long")
+    got = costar.costar_components(links).collect()
+    assert {(r.component, r.size) for r in got} == {(0, 300)}
+    short = spark.createDataFrame(chain[:24], "actor_id long, film_id long")
+    assert max(r.hops for r in costar.costar_distance(short, source=0).collect()) == 11
