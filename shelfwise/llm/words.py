@@ -38,31 +38,43 @@ def mixed(x: np.ndarray) -> np.ndarray:
     return x ^ (x >> np.uint64(32))
 
 
-def word_hashes(texts: pa.Array, codes: np.ndarray = ALNUM) -> tuple[np.ndarray, np.ndarray]:
-    """64-bit hashes of all words in order, and where each text's words begin (one more entry than texts).
+class Words:
+    """All words of some texts: ``first`` and ``last`` byte of each in ``data``, and where each text's words begin.
 
-    A null text has no words. Equal words have equal hashes in every process.
+    ``starts`` has one more entry than there are texts; ``offsets`` are the texts' places in ``data``. A null text
+    has no words.
     """
-    texts = pc.fill_null(texts.cast(pa.binary()), b"") if texts.null_count else texts.cast(pa.binary())
-    offsets = np.frombuffer(texts.buffers()[1], np.int32)[texts.offset:texts.offset + len(texts) + 1].astype(np.int64)
-    data = texts.buffers()[2]
-    if not len(texts) or offsets[-1] == offsets[0]:
-        return np.zeros(0, np.uint64), np.zeros(len(texts) + 1, np.int64)
-    code = codes[np.frombuffer(data, np.uint8)[offsets[0]:offsets[-1]]]
-    offsets -= offsets[0]
-    size = len(code)
-    inside = np.zeros(size + 1, bool)
-    np.greater(code, 0, out=inside[:size])
-    begins = inside.copy()
-    begins[1:] &= ~inside[:-1]
-    begins[offsets] = inside[offsets]
-    ends = inside.copy()
-    ends[:-1] &= ~inside[1:] | begins[1:]
-    first, last = np.flatnonzero(begins), np.flatnonzero(ends)
-    room = 1 << max(22, (size - 1).bit_length())
-    total = np.zeros(size + 1, np.uint64)
-    np.cumsum(code * _powers(_BASE, room)[:size], out=total[1:])
-    return mixed((total[last + 1] - total[first]) * _powers(_INVERSE, room)[first]), np.searchsorted(first, offsets)
+
+    def __init__(self, texts: pa.Array, codes: np.ndarray = ALNUM):
+        texts = pc.fill_null(texts.cast(pa.binary()), b"") if texts.null_count else texts.cast(pa.binary())
+        offsets = np.frombuffer(texts.buffers()[1], np.int32) if len(texts) else np.zeros(1, np.int32)
+        offsets = offsets[texts.offset:texts.offset + len(texts) + 1].astype(np.int64)
+        empty = offsets[-1] == offsets[0]
+        self.data = np.frombuffer(b"" if empty else texts.buffers()[2], np.uint8)[offsets[0]:offsets[-1]]
+        self.offsets = offsets - offsets[0]
+        code = codes[self.data]
+        inside = np.append(code > 0, False)
+        begins = inside.copy()
+        begins[1:] &= ~inside[:-1]
+        begins[self.offsets] = inside[self.offsets]
+        ends = inside.copy()
+        ends[:-1] &= ~inside[1:] | begins[1:]
+        self.first, self.last = np.flatnonzero(begins), np.flatnonzero(ends)
+        self.starts = np.searchsorted(self.first, self.offsets)
+        self._room = 1 << max(22, len(code).bit_length())
+        self._total = np.zeros(len(code) + 1, np.uint64)
+        np.cumsum(code * _powers(_BASE, self._room)[:len(code)], out=self._total[1:])
+
+    def hashes(self, longest: int | None = None) -> np.ndarray:
+        """64-bit hashes of all words in order, or of their first ``longest`` bytes; the same in every process."""
+        end = self.last if longest is None else np.minimum(self.last, self.first + longest - 1)
+        return mixed((self._total[end + 1] - self._total[self.first]) * _powers(_INVERSE, self._room)[self.first])
+
+
+def word_hashes(texts: pa.Array, codes: np.ndarray = ALNUM) -> tuple[np.ndarray, np.ndarray]:
+    """Hashes of all words in order, and where each text's words begin."""
+    words = Words(texts, codes)
+    return words.hashes(), words.starts
 
 
 def shingle_hashes(words: np.ndarray, starts: np.ndarray, size: int) -> tuple[np.ndarray, np.ndarray]:
