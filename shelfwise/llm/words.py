@@ -13,15 +13,15 @@ _INVERSE = pow(_BASE, -1, 1 << 64)
 
 
 def _codes(keeps: bytes) -> np.ndarray:
-    return np.array([0 if chr(c).encode("latin-1") not in keeps else c + 32 if 65 <= c <= 90 else c for c in range(256)],
-                    np.uint8)
+    """A code for each byte: 0 separates words. A zero byte in a word has the code of a space, which is in none."""
+    return np.array([0 if c not in keeps else c + 32 if 65 <= c <= 90 else c or 32 for c in range(256)], np.uint8)
 
 
 _BYTES = bytes(range(256))
 #: A-Z in lower case, digits and all characters beyond ASCII make words.
 ALNUM = _codes(bytes(c for c in _BYTES if c >= 128 or chr(c).isalnum()))
-#: Everything but ASCII white space makes words (a zero byte counts as white space).
-VISIBLE = _codes(bytes(c for c in _BYTES if c not in b" \t\n\v\f\r\0"))
+#: Everything but ASCII white space makes words.
+VISIBLE = _codes(bytes(c for c in _BYTES if c not in b" \t\n\v\f\r"))
 
 
 @lru_cache(maxsize=4)
