@@ -24,6 +24,7 @@ SAMPLE_CLEAN = 3000
 _BEGINNINGS = (4, 5, 6)
 _LEAST_DOCUMENTS = 5
 _STEPS = 250
+_STEP_TEXTS = 200
 _SENTENCE_END = np.isin(np.arange(256), list(b".!?\n"))
 
 
@@ -57,23 +58,44 @@ def _softplus(z: np.ndarray) -> np.ndarray:
     return np.logaddexp(0, z)
 
 
+def _common_features(texts: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
+    """Features of at least five texts, the places and sentences where they occur, and the text of each sentence.
+
+    A feature counts once a sentence. Texts are taken a few at a time, so only distinct occurrences are held.
+    """
+    features, sentences, documents, names, often = [], [], [], [], []
+    count = 0
+    for start in range(0, len(texts), _STEP_TEXTS):
+        found = Sentences(texts.slice(start, _STEP_TEXTS))
+        document = np.searchsorted(found.first, np.arange(found.count), side="right") - 1
+        own, feature = np.unique(found.features, return_inverse=True)
+        pairs = np.unique(feature * np.int64(found.count) + found.sentence)
+        feature, sentence = pairs // found.count, pairs % found.count
+        owners = np.unique(feature * np.int64(_STEP_TEXTS) + document[sentence]) // _STEP_TEXTS
+        names.append(own)
+        often.append(np.bincount(owners, minlength=len(own)))
+        features.append(own[feature])
+        sentences.append((sentence + count).astype(np.int32))
+        documents.append(document + start)
+        count += found.count
+    kept, place = np.unique(np.concatenate(names), return_inverse=True)
+    kept = kept[np.bincount(place, np.concatenate(often), len(kept)) >= _LEAST_DOCUMENTS]
+    for number, own in enumerate(features):
+        place = np.minimum(np.searchsorted(kept, own), max(0, len(kept) - 1))
+        some = kept[place] == own if len(kept) else np.zeros(len(own), bool)
+        features[number], sentences[number] = place[some], sentences[number][some]
+    return kept, np.concatenate(features), np.concatenate(sentences).astype(np.int64), np.concatenate(documents)
+
+
 def fit_sentence_model(texts: pa.Array, toxic: np.ndarray, weight: np.ndarray) -> tuple[np.ndarray, np.ndarray, float]:
     """Features, their weights, and the bias, by gradient steps on the likelihood of the document labels."""
-    found = Sentences(texts)
-    document = np.searchsorted(found.first, np.arange(found.count), side="right") - 1
-    names, feature = np.unique(found.features, return_inverse=True)
-    pairs = np.unique(feature * np.int64(found.count) + found.sentence)  # a feature counts once a sentence
-    feature, sentence = pairs // found.count, pairs % found.count
-    owners = np.unique(feature * np.int64(len(toxic)) + document[sentence]) // len(toxic)
-    common = np.bincount(owners, minlength=len(names)) >= _LEAST_DOCUMENTS
-    number = np.cumsum(common) - 1
-    kept = common[feature]
-    feature, sentence = number[feature[kept]], sentence[kept]
-    w, w_speed = np.zeros(int(common.sum())), np.full(int(common.sum()), 1e-6)
+    names, feature, sentence, document = _common_features(texts)
+    count = len(document)
+    w, w_speed = np.zeros(len(names)), np.full(len(names), 1e-6)
     sentences_each = np.bincount(document, minlength=len(toxic)).mean()
     bias, b_speed = float(np.log(0.1 / sentences_each)), 1e-6
     for _ in range(_STEPS):
-        z = bias + np.bincount(sentence, w[feature], found.count)
+        z = bias + np.bincount(sentence, w[feature], count)
         total = np.maximum(np.bincount(document, _softplus(z), len(toxic)), 1e-9)
         slope = weight * np.where(toxic, -1 / np.expm1(np.minimum(total, 500)), 1.0) / weight.sum()
         by_sentence = slope[document] / (1 + np.exp(-z))
@@ -84,7 +106,7 @@ def fit_sentence_model(texts: pa.Array, toxic: np.ndarray, weight: np.ndarray) -
         w = w - pace * gradient
         w = np.sign(w) * np.maximum(np.abs(w) - pace * 1e-4, 0)  # rare, chance features fall to zero
         bias -= 0.3 * by_sentence.sum() / np.sqrt(b_speed)
-    return names[common][w != 0], w[w != 0], bias
+    return names[w != 0], w[w != 0], bias
 
 
 def fit_toxicity(docs: DataFrame, labels: DataFrame) -> tuple[np.ndarray, np.ndarray, float] | None:
