@@ -10,7 +10,7 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql.types import StructType
 
-BATCH_BYTES = 2 << 20
+BATCH_BYTES = 1 << 20
 
 # ASCII letters in lower case and digits stay, as do all bytes of other characters; the rest separates words.
 _ALNUM_WORDS = bytes(c + 32 if 65 <= c <= 90 else c if c >= 128 or chr(c).isalnum() else 32 for c in range(256))
@@ -27,7 +27,7 @@ def blank_words(text: bytes | None) -> list[bytes]:
 
 
 def small_batches(batches: Iterable[pa.RecordBatch], column: str) -> Iterator[pa.RecordBatch]:
-    """The same rows in batches of about 2 MB of the given text column, or one row if it is longer."""
+    """The same rows in batches of about 1 MB of the given text column, or one row if it is longer."""
     for batch in batches:
         sizes = pc.fill_null(pc.binary_length(batch.column(column)), 0).to_numpy(zero_copy_only=False)
         part = np.cumsum(sizes, dtype=np.int64) // BATCH_BYTES

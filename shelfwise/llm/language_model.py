@@ -26,10 +26,29 @@ from shelfwise.llm.words import VISIBLE, mixed, word_hashes
 
 #: Pairs seen more often than this are not discounted.
 MOST_DISCOUNTED = 5
-_BLOCK_TOKENS = 2_000_000
+_BLOCK_TOKENS = 500_000
 _END = np.uint64(0x5DEECE66D1234567)  # ends a document, and stands before the next one's first word
 
 
+def _packed(numbers: np.ndarray) -> bytes:
+    """The first bytes of all numbers, then the second ones and so on, which compresses far better."""
+    return np.ascontiguousarray(numbers).view(np.uint8).reshape(-1, numbers.itemsize).T.tobytes()
+
+
+def _unpacked(data: bytes, kind: type) -> np.ndarray:
+    size = np.dtype(kind).itemsize
+    return np.ascontiguousarray(np.frombuffer(data, np.uint8).reshape(size, -1).T).view(kind).ravel()
+
+
+def _packed_keys(keys: np.ndarray) -> bytes:
+    """Sorted keys by their differences."""
+    return _packed(np.diff(keys, prepend=np.uint64(0)))
+
+
+def _unpacked_keys(data: bytes) -> np.ndarray:
+    return np.cumsum(_unpacked(data, np.uint64), dtype=np.uint64)
+
+
 def _token_blocks(docs: DataFrame) -> DataFrame:
     """Documents (doc_id, text, train) as blocks: their distinct words as sorted hashes, and tokens as places there."""
     def block(docs: list[pa.RecordBatch], tokens: list[np.ndarray], lengths: list[np.ndarray], number: int) -> pa.RecordBatch:
@@ -39,7 +58,7 @@ def _token_blocks(docs: DataFrame) -> DataFrame:
             pa.array([number]), pa.array([rows["doc_id"].to_pylist()], pa.list_(pa.int64())),
             pa.array([rows["train"].to_pylist()], pa.list_(pa.bool_())),
             pa.array([np.concatenate(lengths).astype("<i8").tobytes()], pa.binary()),
-            pa.array([words.tobytes()], pa.binary()), pa.array([places.astype("<u4").tobytes()], pa.binary()),
+            pa.array([_packed_keys(words)], pa.binary()), pa.array([_packed(places.astype(np.uint32))], pa.binary()),
             pa.array([len(places)]),
         ], ["block", "doc_ids", "train", "lengths", "words", "tokens", "size"])
 
@@ -67,8 +86,8 @@ class Block:
     """One row of token blocks as arrays, with its distinct pairs of words."""
 
     def __init__(self, row: dict):
-        self.words = np.frombuffer(row["words"], np.uint64)
-        self.tokens = np.frombuffer(row["tokens"], np.uint32)
+        self.words = _unpacked_keys(row["words"])
+        self.tokens = _unpacked(row["tokens"], np.uint32)
         self.lengths = np.frombuffer(row["lengths"], np.int64)
         self.starts = np.cumsum(self.lengths) - self.lengths
         self.train = np.array([bool(x) for x in row["train"]])
@@ -117,14 +136,14 @@ def _ask(blocks: DataFrame, entries: Callable[[dict], tuple[np.ndarray, np.ndarr
             found = [(part, a, b) for part, (a, b) in enumerate(zip(cuts, cuts[1:], strict=False)) if b > a]
             yield pa.record_batch([
                 pa.array([part for part, _, _ in found], pa.int32()), pa.array([row["block"]] * len(found), pa.int64()),
-                pa.array([keys[a:b].tobytes() for _, a, b in found], pa.binary()),
-                pa.array([values[a:b].tobytes() for _, a, b in found], pa.binary())], ["part", "block", "keys", "values"])
+                pa.array([_packed_keys(keys[a:b]) for _, a, b in found], pa.binary()),
+                pa.array([_packed(values[a:b]) for _, a, b in found], pa.binary())], ["part", "block", "keys", "values"])
 
     def reply(rows: pa.Table) -> pa.Table:
-        keys = [np.frombuffer(x.as_buffer(), np.uint64) for x in rows["keys"]]
+        keys = [_unpacked_keys(x.as_buffer()) for x in rows["keys"]]
         cuts = np.cumsum([0, *map(len, keys)]).tolist()
         keys = np.concatenate(keys)
-        values = np.concatenate([np.frombuffer(x.as_buffer(), kind) for x in rows["values"]]).reshape(len(keys), -1)
+        values = np.concatenate([_unpacked(x.as_buffer(), kind) for x in rows["values"]]).reshape(len(keys), -1)
         order = np.argsort(keys, kind="stable")
         first = np.concatenate([[True], np.diff(keys[order]) > 0])
         sums = np.add.reduceat(values[order], np.flatnonzero(first), axis=0)
@@ -133,7 +152,7 @@ def _ask(blocks: DataFrame, entries: Callable[[dict], tuple[np.ndarray, np.ndarr
         out[order] = found
         return pa.table({
             "block": rows["block"], "part": rows["part"],
-            "reply": pa.array([out[a:b].tobytes() for a, b in zip(cuts, cuts[1:], strict=False)], pa.binary()),
+            "reply": pa.array([_packed(out[a:b]) for a, b in zip(cuts, cuts[1:], strict=False)], pa.binary()),
             "stats": pa.array([stats] + [None] * (len(rows) - 1), pa.list_(pa.int64()))})
 
     return blocks.mapInArrow(split, "part int, block long, keys binary, values binary").groupBy("part").applyInArrow(
@@ -157,8 +176,8 @@ def _replies(answers: DataFrame, name: str) -> DataFrame:
     return answers.groupBy("block").agg(F.array_sort(F.collect_list(F.struct("part", "reply"))).alias(name))
 
 
-def _joined(replies: list[dict], kind: type) -> np.ndarray:
-    return np.concatenate([np.frombuffer(x["reply"], kind) for x in replies])
+def _joined(replies: list[dict] | None, kind: type) -> np.ndarray:
+    return np.concatenate([np.zeros(0, kind), *(_unpacked(x["reply"], kind) for x in replies or [])])
 
 
 def good_turing(often: list[int]) -> np.ndarray:
@@ -192,18 +211,21 @@ def _scored(row: dict, total: int, distinct: int, discounts: np.ndarray) -> dict
                      np.bincount(block.before[own], single[block.after[own]], len(known))], axis=1)
     by_pair = np.log10(np.where(often > 0, seen, single[block.after]))
     unseen = np.flatnonzero(often[block.pair] == 0)
+    backing_off = block.before[block.pair[unseen]]
+    asked = np.union1d(np.flatnonzero(sums[:, 0]), backing_off)
     return {
         "n_tokens": block.lengths,
         "n_known": np.add.reduceat((known[block.tokens] > 0).astype(np.int64), block.starts),
         "base_score": np.add.reduceat(np.log10(single)[block.tokens], block.starts),
-        "partial": np.add.reduceat(by_pair[block.pair], block.starts), "sums": sums.tobytes(),
-        "unseen_docs": (np.searchsorted(block.starts, unseen, side="right") - 1).astype("<u4").tobytes(),
-        "unseen_words": block.before[block.pair[unseen]].astype("<u4").tobytes()}
+        "partial": np.add.reduceat(by_pair[block.pair], block.starts), "words": _packed_keys(block.words[asked]),
+        "sums": _packed(sums[asked]),
+        "unseen_docs": _packed((np.searchsorted(block.starts, unseen, side="right") - 1).astype(np.uint32)),
+        "unseen_words": _packed(np.searchsorted(asked, backing_off).astype(np.uint32))}
 
 
 _SCORED = [("n_tokens", pa.list_(pa.int64())), ("n_known", pa.list_(pa.int64())), ("base_score", pa.list_(pa.float64())),
-           ("partial", pa.list_(pa.float64())), ("sums", pa.binary()), ("unseen_docs", pa.binary()),
-           ("unseen_words", pa.binary())]
+           ("partial", pa.list_(pa.float64())), ("words", pa.binary()), ("sums", pa.binary()),
+           ("unseen_docs", pa.binary()), ("unseen_words", pa.binary())]
 
 
 def score_documents(docs: DataFrame, train: Column) -> DataFrame:
@@ -230,30 +252,31 @@ def score_documents(docs: DataFrame, train: Column) -> DataFrame:
             found = _scored(row, total, distinct, discounts)
             yield pa.record_batch([
                 pa.array([row["block"]]), pa.array([row["doc_ids"]], pa.list_(pa.int64())),
-                pa.array([row["train"]], pa.list_(pa.bool_())), pa.array([row["words"]], pa.binary()),
+                pa.array([row["train"]], pa.list_(pa.bool_())),
                 *(pa.array([found[name]], kind) for name, kind in _SCORED)],
-                ["block", "doc_ids", "train", "words", *(name for name, _ in _SCORED)])
+                ["block", "doc_ids", "train", *(name for name, _ in _SCORED)])
 
     scored = stored(blocks.join(_replies(words, "word_counts"), "block").join(
         _replies(pairs, "pair_counts"), "block").mapInArrow(
-        score, "block long, doc_ids array<long>, train array<boolean>, words binary, n_tokens array<long>, "
-               "n_known array<long>, base_score array<double>, partial array<double>, sums binary, "
-               "unseen_docs binary, unseen_words binary"), "block_scores")
+        score, "block long, doc_ids array<long>, train array<boolean>, n_tokens array<long>, n_known array<long>, "
+               "base_score array<double>, partial array<double>, words binary, sums binary, unseen_docs binary, "
+               "unseen_words binary"), "block_scores")
     weights = _ask(scored.select("block", "words", "sums"), lambda row: (
-        np.frombuffer(row["words"], np.uint64), np.frombuffer(row["sums"], np.float64).reshape(-1, 2)), parts,
+        _unpacked_keys(row["words"]), _unpacked(row["sums"], np.float64).reshape(-1, 2)), parts,
         np.float64, _backoff_weights)
 
     def finish(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for row in _rows(batches):
             weight = np.log10(_joined(row["weights"], np.float64))
-            docs = np.frombuffer(row["unseen_docs"], np.uint32)
-            more = np.bincount(docs, weight[np.frombuffer(row["unseen_words"], np.uint32)], len(row["doc_ids"]))
+            docs, words = _unpacked(row["unseen_docs"], np.uint32), _unpacked(row["unseen_words"], np.uint32)
+            more = np.bincount(docs, weight[words], len(row["doc_ids"]))
             yield pa.record_batch([
                 pa.array(row["doc_ids"], pa.int64()), pa.array(row["train"], pa.bool_()), pa.array(row["n_tokens"]),
                 pa.array(row["n_known"]), pa.array(row["base_score"]), pa.array(np.array(row["partial"]) + more)],
                 ["doc_id", "train", "n_tokens", "n_known", "base_score", "score"])
 
-    return scored.drop("words", "sums").join(_replies(weights, "weights"), "block").mapInArrow(
+    # A block whose pairs all occur in others before it, and in training, asks for no weight.
+    return scored.drop("words", "sums").join(_replies(weights, "weights"), "block", "left").mapInArrow(
         finish, "doc_id long, train boolean, n_tokens long, n_known long, base_score double, score double").select(
         "doc_id", "train", "n_tokens", "n_known", F.lit(total).cast("long").alias("train_tokens"), "base_score", "score")
 

@@ -6,17 +6,44 @@ repeated task, not the job.
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+from contextlib import contextmanager
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shelfwise.session import run_dir
 
 
+_SETTINGS = {
+    # A query's shuffle files go when it ends, not when the driver collects its garbage.
+    "spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true",
+    # Texts and arrays are long rows: batches for Python are bounded by their size, not only by their rows.
+    "spark.sql.execution.arrow.maxBytesPerBatch": "4m",
+}
+
+
+@contextmanager
+def _settings_for_long_rows(spark: SparkSession) -> Iterator[None]:
+    before = {key: spark.conf.get(key, None) for key in _SETTINGS}
+    for key, value in _SETTINGS.items():
+        spark.conf.set(key, value)
+    try:
+        yield
+    finally:
+        for key, value in before.items():
+            if value is None:
+                spark.conf.unset(key)
+            else:
+                spark.conf.set(key, value)
+
+
 def stored(df: DataFrame, job: str) -> DataFrame:
     """Write ``df`` as Parquet and read it back: it is computed once, and its lineage ends here."""
     spark = df.sparkSession
     path = run_dir(spark, job)
-    df.write.parquet(path)
+    with _settings_for_long_rows(spark):
+        df.write.parquet(path)
     return spark.read.schema(df.schema).parquet(path)
 
 

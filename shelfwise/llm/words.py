@@ -61,7 +61,7 @@ class Words:
         ends[:-1] &= ~inside[1:] | begins[1:]
         self.first, self.last = np.flatnonzero(begins), np.flatnonzero(ends)
         self.starts = np.searchsorted(self.first, self.offsets)
-        self._room = 1 << max(22, len(code).bit_length())
+        self._room = 1 << max(21, len(code).bit_length())
         self._total = np.zeros(len(code) + 1, np.uint64)
         np.cumsum(code * _powers(_BASE, self._room)[:len(code)], out=self._total[1:])
 

@@ -50,7 +50,7 @@ def made_up(seed, count):
     return [" ".join(words[int(rng.random() ** 3 * 60)] for _ in range(rng.randrange(30))) for _ in range(count)]
 
 
-@pytest.mark.parametrize("block_tokens", [150, 2_000_000])
+@pytest.mark.parametrize("block_tokens", [150, 500_000])
 def test_equals_a_model_by_dictionaries(spark, monkeypatch, block_tokens):
     monkeypatch.setattr(language_model, "_BLOCK_TOKENS", block_tokens)
     learnt = made_up(1, 120) + ["W1 w2 w3\x0bw1 \x00 Ä", "", None, "w1 " * 300]
@@ -72,6 +72,13 @@ def test_equals_a_model_by_dictionaries(spark, monkeypatch, block_tokens):
         assert isclose(sum(model.probability(before, w) for w in [*model.words, "never seen"]), 1, rel_tol=1e-9)
 
 
+def test_copies_in_other_blocks_are_scored(spark, monkeypatch):
+    monkeypatch.setattr(language_model, "_BLOCK_TOKENS", 1)
+    docs = spark.createDataFrame([(i, "a b c") for i in range(6)], "doc_id long, text string").repartition(3)
+    found = score_documents(docs, F.lit(True)).collect()
+    assert len(found) == 6 and len({r.score for r in found}) == 1
+
+
 def test_without_training_or_documents(spark):
     docs = spark.createDataFrame([(1, "a b"), (2, None)], "doc_id long, text string")
     assert {(r.doc_id, r.n_tokens, r.score) for r in score_documents(docs, F.lit(False)).collect()} == {(1, 3, 0), (2, 1, 0)}
