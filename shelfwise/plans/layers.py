@@ -197,6 +197,12 @@ def silver_film_actor_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     return refine(read_table(spark, tables_dir, "film_actor"), run_dir(spark, "silver") + "/film_actor")
 
 
+def silver_product_job(spark: SparkSession, tables_dir: str, batch_date=DEFAULT_BATCH_DATE) -> DataFrame:
+    """Land the products of a batch date in bronze, then refine that date to silver."""
+    path = land_table(read_table(spark, tables_dir, "product"), run_dir(spark, "bronze"), "product", batch_date)
+    return refine_bronze_date(spark, path, "product", batch_date, run_dir(spark, "silver") + "/product")
+
+
 def shop_order_to_bronze_job(spark: SparkSession, tables_dir: str, batch_date=DEFAULT_BATCH_DATE) -> DataFrame:
     root = run_dir(spark, "bronze")
     path = land_table(read_table(spark, tables_dir, "shop_order"), root, "shop_order", batch_date)
@@ -278,6 +284,7 @@ def csv_read_inferred_types_job(spark: SparkSession, tables_dir: str) -> DataFra
 SILVER_RENTAL_SQL = "SELECT DISTINCT * FROM rental"
 SILVER_PAYMENT_SQL = "SELECT DISTINCT * FROM payment"
 SILVER_FILM_ACTOR_SQL = "SELECT DISTINCT * FROM film_actor"
+SILVER_PRODUCT_SQL = "SELECT DISTINCT * FROM product"
 SILVER_SHOP_ORDER_SQL = "SELECT DISTINCT * FROM shop_order"
 SHOP_ORDER_TO_BRONZE_SQL = "SELECT *, DATE '2026-01-01' AS dt FROM shop_order"
 PRODUCT_TO_BRONZE_SQL = "SELECT *, DATE '2026-01-01' AS dt FROM product"

@@ -112,8 +112,7 @@ def store_monthly_revenue(payment: DataFrame, rental: DataFrame, inventory: Data
     """Payment revenue and number of payments per store and calendar month of payment."""
     return (payment_stores(payment, rental, inventory)
             .groupBy("store_id", month_start("payment_date").alias("month"))
-            .agg(F.sum("amount").cast("decimal(20,2)").alias("revenue"),
-                 F.count_distinct("payment_id").alias("payments")))
+            .agg(F.sum("amount").cast("decimal(20,2)").alias("revenue"), F.count("payment_id").alias("payments")))
 
 
 STORE_MONTHLY_REVENUE_SQL = """

@@ -3,7 +3,7 @@
 A database ``COPY ... CSV HEADER`` export quotes fields with double quotes and escapes an inner quote by
 doubling it; fields may hold commas, backslashes and line breaks. Spark's defaults would shift columns
 (backslash escape), merge NULL with the empty string, trim blanks on write and keep only milliseconds of
-a timestamp. The option sets below avoid all of that: NULL is written as ``\\N``, the empty string as
+a timestamp. The option sets below avoid all of that: NULL is written as an empty field, the empty string as
 ``""``, and line breaks are read as part of quoted fields.
 """
 
@@ -19,7 +19,7 @@ COPY_OPTIONS = {
     "header": "true",
     "quote": '"',
     "escape": '"',
-    "nullValue": "\\N",
+    "nullValue": "",
     "emptyValue": '""',
     "dateFormat": DATE_FORMAT,
     "timestampFormat": TIMESTAMP_FORMAT,
@@ -28,7 +28,8 @@ COPY_OPTIONS = {
     "ignoreTrailingWhiteSpace": "false",
 }
 
-COPY_READ_OPTIONS = {**COPY_OPTIONS, "multiLine": "true", "mode": "FAILFAST", "emptyValue": ""}
+# An unquoted empty field reads as the NULL marker; a zero character is in no database text, so no value equals it.
+COPY_READ_OPTIONS = {**COPY_OPTIONS, "multiLine": "true", "mode": "FAILFAST", "emptyValue": "", "nullValue": "\0"}
 
 
 def write_copy_csv(df: DataFrame, path: str, partition_by=None, mode: str = "overwrite",

@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-ITEM_SCHEMA = "array<struct<product_id:string,date:string>>"
+ITEM_SCHEMA = "struct<product_id:string,date:string>"
 OK = 200
 UNAUTHORIZED = 401
 
@@ -39,9 +39,10 @@ def classify_body(body) -> tuple:
 def parsed_items(body) -> "F.Column":
     """The body as an array of (product_id BIGINT, date DATE); NULL if the body is not a JSON array.
 
-    A quoted number becomes that integer, NULL or non-numeric product ids stay NULL.
+    A quoted number becomes that integer, NULL or non-numeric product ids stay NULL. Elements are parsed one by
+    one, so one that is no object gives an item of NULLs and leaves the others as they are.
     """
-    arr = F.from_json(body, ITEM_SCHEMA)
+    arr = F.transform(F.from_json(body, "array<string>"), lambda e: F.from_json(e, ITEM_SCHEMA))
     typed = F.transform(arr, lambda e: F.struct(
         e["product_id"].try_cast("bigint").alias("product_id"),
         e["date"].try_cast("date").alias("date")))
