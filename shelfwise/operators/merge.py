@@ -1,28 +1,46 @@
 """Keyed upsert into a Parquet table split into hash buckets.
 
-The table lives under ``bucket=<k>`` folders (k = hash of the key modulo ``buckets``). Merging a batch
-rewrites only the buckets the batch touches: their current rows and the batch are unioned, one row per
-key is kept (latest ``order_col``, the batch winning ties), the result is materialised with a reliable
-checkpoint and written back with dynamic partition overwrite, so each bucket is replaced atomically at
-commit. Merging the same batch again gives the same table.
+A key lives in bucket ``hash modulo buckets``. Merging a batch reads only the buckets it touches, keeps one row per
+key (latest ``order_col``, the batch winning ties) and writes these buckets as a new version beside the old one. One
+log entry then switches all of them (see ``operators.versions``): a merge stopped anywhere before leaves the table as
+it was, and merging the same batch again gives the same table.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+import uuid
+
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import IntegerType
 
-from shelfwise.operators.writes import overwrite_partitions
+from shelfwise.operators.versions import current_parts, make_current
 
 BUCKET = "bucket"
 
 
-def _exists(spark, path: str) -> bool:
-    jvm = spark.sparkContext._jvm
-    p = jvm.org.apache.hadoop.fs.Path(path)
-    fs = p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-    return fs.exists(p)
+def _write_merged(batch: DataFrame, target_path: str, key: str, order_col: str, buckets: int,
+                  batch_order: str | None) -> tuple[str, set[int]]:
+    """Write the touched buckets, merged with ``batch``, to a new folder; returns it and their numbers."""
+    spark = batch.sparkSession
+    cols = [c for c in batch.columns if c != batch_order]
+    rank = F.col(batch_order) if batch_order else F.lit(0)
+    rank_type = batch.schema[batch_order].dataType if batch_order else IntegerType()
+    bucket = F.pmod(F.xxhash64(key), F.lit(buckets)).cast("int").alias(BUCKET)
+    # precedence among rows of one key with equal order_col: batch rows over stored rows, later batches first
+    rows = batch.select(*cols, bucket, F.struct(F.lit(1).alias("new"), rank.alias("rank")).alias("_src"))
+    touched = {r[BUCKET] for r in rows.select(BUCKET).distinct().collect()}
+    stored = [f"{folder}/{BUCKET}={part}" for part, folder in current_parts(spark, target_path).items()
+              if part in touched]
+    if stored:
+        source = F.struct(F.lit(0).alias("new"), F.lit(None).cast(rank_type).alias("rank"))
+        old = spark.read.schema(batch.select(*cols).schema).parquet(*stored)
+        rows = rows.unionByName(old.select(*cols, bucket, source.alias("_src")))
+    latest = Window.partitionBy(key).orderBy(F.col(order_col).desc_nulls_last(), F.col("_src").desc())
+    merged = rows.withColumn("_rn", F.row_number().over(latest)).where("_rn = 1").drop("_rn", "_src")
+    folder = uuid.uuid4().hex
+    merged.hint("rebalance", BUCKET).write.partitionBy(BUCKET).parquet(f"{target_path}/{folder}")
+    return folder, touched
 
 
 def upsert(batch: DataFrame, target_path: str, key: str, order_col: str, buckets: int = 16,
@@ -33,26 +51,12 @@ def upsert(batch: DataFrame, target_path: str, key: str, order_col: str, buckets
     column of ``batch`` that orders several change batches merged at once (a later batch wins a tie), so
     merging batches together gives the same table as merging them one after another.
     """
-    spark = batch.sparkSession
-    cols = [c for c in batch.columns if c != batch_order]
-    rank = F.col(batch_order) if batch_order else F.lit(0)
-    rank_type = batch.schema[batch_order].dataType if batch_order else IntegerType()
-    # precedence among rows of one key with equal order_col: batch rows over stored rows, later batches first
-    new = (batch.withColumn("_src", F.struct(F.lit(1).alias("new"), rank.alias("rank")))
-           .select(*cols, "_src").withColumn(BUCKET, F.pmod(F.xxhash64(key), F.lit(buckets))))
-    stored = F.struct(F.lit(0).alias("new"), F.lit(None).cast(rank_type).alias("rank"))
-    if _exists(spark, target_path):
-        touched = new.select(BUCKET).distinct()
-        old = (spark.read.parquet(target_path).join(touched, BUCKET, "left_semi")
-               .select(*cols, BUCKET).withColumn("_src", stored))
-        both = old.unionByName(new)
-    else:
-        both = new
-    w = Window.partitionBy(key).orderBy(F.col(order_col).desc_nulls_last(), F.col("_src").desc())
-    merged = (both.withColumn("_rn", F.row_number().over(w)).where("_rn = 1").drop("_rn", "_src"))
-    merged = merged.checkpoint()  # cut the read of target_path before overwriting it
-    overwrite_partitions(merged, target_path, [BUCKET])
-
-
-def read_keyed(spark, target_path: str) -> DataFrame:
-    return spark.read.parquet(target_path).drop(BUCKET)
+    folder, touched = _write_merged(batch, target_path, key, order_col, buckets, batch_order)
+    if touched:
+        make_current(batch.sparkSession, target_path, folder, touched)
+
+
+def read_keyed(spark: SparkSession, target_path: str) -> DataFrame:
+    """The current rows of the keyed table."""
+    return spark.read.parquet(*[f"{folder}/{BUCKET}={part}"
+                                for part, folder in current_parts(spark, target_path).items()])

@@ -23,8 +23,9 @@ from pyspark.sql.types import DateType, StructField, StructType
 
 from shelfwise.operators.dedup import dedup
 from shelfwise.operators.merge import upsert
-from shelfwise.operators.writes import overwrite_partitions, write_snapshot
-from shelfwise.session import run_dir
+from shelfwise.operators.versions import replace_table
+from shelfwise.operators.writes import overwrite_partitions
+from shelfwise.session import lasting_dir, run_dir
 from shelfwise.sources import stock_api
 from shelfwise.sources.csv import COPY_OPTIONS, read_copy_csv, read_csv_inferred, write_copy_csv
 from shelfwise.sources.tables import TABLES, load_tables, read_table
@@ -91,9 +92,8 @@ def landing_summary(spark: SparkSession, path: str) -> DataFrame:
 # ---- silver --------------------------------------------------------------------------------------------
 
 def refine(df: DataFrame, silver_path: str) -> DataFrame:
-    """Silver snapshot: each distinct row once (NULLs equal), written as Parquet replacing the last run."""
-    write_snapshot(dedup(df), silver_path)
-    return df.sparkSession.read.parquet(silver_path)
+    """Silver snapshot: each distinct row once (NULLs equal), written as the current version of the table."""
+    return df.sparkSession.read.parquet(replace_table(dedup(df), silver_path))
 
 
 def refine_bronze_date(spark: SparkSession, bronze_path: str, table: str, batch_date, silver_path: str) -> DataFrame:
@@ -146,8 +146,7 @@ def read_stock_items(spark: SparkSession, items_path: str, outcomes_path: str, d
 
 def stock_silver_snapshot(items: DataFrame, silver_path: str) -> DataFrame:
     """Silver snapshot of one batch: item dates dropped, distinct (feed_id, product_id)."""
-    write_snapshot(items.select("feed_id", "product_id").distinct(), silver_path)
-    return items.sparkSession.read.parquet(silver_path)
+    return refine(items.select("feed_id", "product_id"), silver_path)
 
 
 def stock_silver_history(items: DataFrame, history_path: str) -> DataFrame:
@@ -186,21 +185,21 @@ DEFAULT_ORDER_DATE = dt.date(2025, 6, 30)
 # ---- jobs ----------------------------------------------------------------------------------------------
 
 def silver_rental_job(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return refine(read_table(spark, tables_dir, "rental"), run_dir(spark, "silver") + "/rental")
+    return refine(read_table(spark, tables_dir, "rental"), lasting_dir(spark, tables_dir) + "/silver/rental")
 
 
 def silver_payment_job(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return refine(read_table(spark, tables_dir, "payment"), run_dir(spark, "silver") + "/payment")
+    return refine(read_table(spark, tables_dir, "payment"), lasting_dir(spark, tables_dir) + "/silver/payment")
 
 
 def silver_film_actor_job(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return refine(read_table(spark, tables_dir, "film_actor"), run_dir(spark, "silver") + "/film_actor")
+    return refine(read_table(spark, tables_dir, "film_actor"), lasting_dir(spark, tables_dir) + "/silver/film_actor")
 
 
 def silver_product_job(spark: SparkSession, tables_dir: str, batch_date=DEFAULT_BATCH_DATE) -> DataFrame:
     """Land the products of a batch date in bronze, then refine that date to silver."""
     path = land_table(read_table(spark, tables_dir, "product"), run_dir(spark, "bronze"), "product", batch_date)
-    return refine_bronze_date(spark, path, "product", batch_date, run_dir(spark, "silver") + "/product")
+    return refine_bronze_date(spark, path, "product", batch_date, lasting_dir(spark, tables_dir) + "/silver/product")
 
 
 def shop_order_to_bronze_job(spark: SparkSession, tables_dir: str, batch_date=DEFAULT_BATCH_DATE) -> DataFrame:
@@ -240,7 +239,8 @@ def daily_orders_extract_job(spark: SparkSession, tables_dir: str, order_date=DE
 def silver_shop_order_job(spark: SparkSession, tables_dir: str, batch_date=DEFAULT_BATCH_DATE) -> DataFrame:
     root = run_dir(spark, "layers")
     bronze = land_table(read_table(spark, tables_dir, "shop_order"), root + "/bronze", "shop_order", batch_date)
-    return refine_bronze_date(spark, bronze, "shop_order", batch_date, root + "/silver/shop_order")
+    return refine_bronze_date(spark, bronze, "shop_order", batch_date,
+                              lasting_dir(spark, tables_dir) + "/silver/shop_order")
 
 
 def stock_feed_to_bronze_job(spark: SparkSession, tables_dir: str, dates=None) -> DataFrame:
@@ -257,7 +257,7 @@ def stock_bronze_to_silver_job(spark: SparkSession, tables_dir: str, batch_date=
     root = run_dir(spark, "layers")
     paths = land_stock_feed(feed, root, [batch_date])
     items = read_stock_items(spark, paths["items"], paths["outcomes"], [batch_date])
-    return stock_silver_snapshot(items, root + "/silver/stock")
+    return stock_silver_snapshot(items, lasting_dir(spark, tables_dir) + "/silver/stock")
 
 
 def stock_silver_history_job(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -186,7 +186,7 @@ def feed_coverage_gaps(stock_feed: DataFrame) -> DataFrame:
 
 
 # DuckDB statements over the feed: the accepted fetch, then its items
-_STOCK_ACCEPTED_CTE = """
+STOCK_ACCEPTED_CTE = """
 acc AS (SELECT feed_id, batch_date, arg_max(fetch_id, (fetched_at, fetch_id)) AS fetch_id
         FROM stock_feed WHERE status = 200 GROUP BY 1, 2),
 accb AS (SELECT a.feed_id, a.batch_date, a.fetch_id, s.body,
@@ -198,7 +198,7 @@ items AS (SELECT feed_id, batch_date, TRY_CAST(e.product_id AS BIGINT) AS produc
                 FROM accb WHERE n IS NOT NULL))
 """
 
-STOCK_FETCH_OUTCOMES_SQL = "WITH " + _STOCK_ACCEPTED_CTE + """,
+STOCK_FETCH_OUTCOMES_SQL = "WITH " + STOCK_ACCEPTED_CTE + """,
 att AS (SELECT feed_id, batch_date, count(*) AS attempts, count(*) FILTER (WHERE status = 401) AS unauthorized
         FROM stock_feed GROUP BY 1, 2)
 SELECT t.feed_id, t.batch_date, t.attempts, t.unauthorized, b.fetch_id AS accepted_fetch_id,
@@ -207,22 +207,22 @@ SELECT t.feed_id, t.batch_date, t.attempts, t.unauthorized, b.fetch_id AS accept
 FROM att t LEFT JOIN accb b USING (feed_id, batch_date)
 """
 
-STOCK_ITEMS_SQL = "WITH " + _STOCK_ACCEPTED_CTE + "SELECT feed_id, batch_date, product_id, item_date FROM items"
+STOCK_ITEMS_SQL = "WITH " + STOCK_ACCEPTED_CTE + "SELECT feed_id, batch_date, product_id, item_date FROM items"
 
-PRODUCT_STOCKOUT_DAYS_SQL = "WITH " + _STOCK_ACCEPTED_CTE + """
+PRODUCT_STOCKOUT_DAYS_SQL = "WITH " + STOCK_ACCEPTED_CTE + """
 SELECT i.product_id, count(DISTINCT batch_date) AS days, count(DISTINCT feed_id) AS feeds,
        min(batch_date) AS first_day, max(batch_date) AS last_day,
        i.product_id IN (SELECT product_id FROM product) AS known
 FROM items i WHERE i.product_id IS NOT NULL GROUP BY i.product_id
 """
 
-ORDERS_DURING_STOCKOUT_SQL = "WITH " + _STOCK_ACCEPTED_CTE + """,
+ORDERS_DURING_STOCKOUT_SQL = "WITH " + STOCK_ACCEPTED_CTE + """,
 rep AS (SELECT product_id, batch_date, count(DISTINCT feed_id) AS feeds FROM items WHERE product_id IS NOT NULL GROUP BY 1, 2)
 SELECT o.order_id, o.order_date, o.product_id, o.quantity, r.feeds
 FROM (SELECT DISTINCT * FROM shop_order) o JOIN rep r ON r.product_id = o.product_id AND r.batch_date = o.order_date
 """
 
-FEED_COVERAGE_GAPS_SQL = "WITH " + _STOCK_ACCEPTED_CTE + """,
+FEED_COVERAGE_GAPS_SQL = "WITH " + STOCK_ACCEPTED_CTE + """,
 cal AS (SELECT CAST(d AS DATE) AS d FROM range((SELECT min(batch_date) FROM stock_feed),
                                                (SELECT max(batch_date) FROM stock_feed) + INTERVAL 1 DAY, INTERVAL 1 DAY) t(d)),
 f AS (SELECT DISTINCT feed_id FROM stock_feed),

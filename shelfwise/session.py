@@ -7,6 +7,7 @@ it from the session and never fall back to a machine-local temporary folder.
 
 from __future__ import annotations
 
+import hashlib
 import uuid
 
 from pyspark.sql import SparkSession
@@ -54,3 +55,9 @@ def shared_dir(spark: SparkSession) -> str:
 def run_dir(spark: SparkSession, job: str) -> str:
     """A fresh folder for one run of ``job`` below the shared folder."""
     return f"{shared_dir(spark)}/shelfwise/{job}/{uuid.uuid4().hex}"
+
+
+def lasting_dir(spark: SparkSession, tables_dir: str) -> str:
+    """The folder below the shared one where the tables made from ``tables_dir`` stay from run to run."""
+    source = hashlib.sha256(tables_dir.rstrip("/").encode()).hexdigest()[:16]
+    return f"{shared_dir(spark)}/shelfwise/tables/{source}"

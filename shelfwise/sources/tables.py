@@ -79,6 +79,9 @@ TABLES: dict[str, TableSpec] = {
             ("order_id",),
             notes="rows equal in order_id are copies",
         ),
+        TableSpec("client", "client_id BIGINT, full_name STRING, email STRING", ("client_id",)),
+        TableSpec("aisle", "aisle_id BIGINT, aisle STRING", ("aisle_id",)),
+        TableSpec("department", "department_id BIGINT, department STRING", ("department_id",)),
         TableSpec(
             "stock_feed",
             "fetch_id BIGINT, feed_id BIGINT, batch_date DATE, fetched_at TIMESTAMP_NTZ, status INT, body STRING",

@@ -10,7 +10,7 @@ import duckdb
 import pandas as pd
 
 TABLES = ["category", "film", "film_category", "actor", "film_actor", "inventory", "patron", "rental", "payment",
-          "product", "shop_order", "stock_feed"]
+          "product", "shop_order", "client", "aisle", "department", "stock_feed"]
 
 
 def duck(tables_dir: str) -> duckdb.DuckDBPyConnection:

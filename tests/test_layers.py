@@ -34,7 +34,7 @@ def test_layer_job_matches_sql(spark, request, which, job, sql):
 def test_stock_silver_snapshot_and_history(spark, odd):
     con = duck(odd)
     d = con.sql("SELECT max(batch_date) FROM stock_feed").fetchall()[0][0]
-    items = "WITH " + shop._STOCK_ACCEPTED_CTE + " SELECT * FROM items"
+    items = "WITH " + shop.STOCK_ACCEPTED_CTE + " SELECT * FROM items"
     assert_same(m.stock_bronze_to_silver_job(spark, odd), con,
                 f"SELECT DISTINCT feed_id, product_id FROM ({items}) WHERE batch_date = DATE '{d}'")
     assert_same(m.stock_silver_history_job(spark, odd), con,
@@ -124,3 +124,22 @@ def test_inferred_csv_types(spark):
 def _root(spark):
     import os
     return os.path.join(os.environ["TEST_DATA_DIR"], "sf0.001")
+
+
+def test_a_merge_stopped_before_the_switch_leaves_the_table_whole(spark, monkeypatch):
+    from shelfwise.operators import merge
+    target, ddl = run_dir(spark, "test"), "k long, v string, ts int"
+    merge.upsert(spark.createDataFrame([(k, "old", 1) for k in range(50)], ddl), target, "k", "ts", 4)
+    later = spark.createDataFrame([(k, "new", 2) for k in range(20, 70)], ddl)
+
+    def stop(*_):
+        raise RuntimeError("stopped")
+
+    with monkeypatch.context() as m:
+        m.setattr(merge, "make_current", stop)
+        with pytest.raises(RuntimeError, match="stopped"):
+            merge.upsert(later, target, "k", "ts", 4)
+    assert merge.read_keyed(spark, target).where("v = 'old'").count() == 50
+    merge.upsert(later, target, "k", "ts", 4)
+    assert sorted((r.v, r["count"]) for r in merge.read_keyed(spark, target).groupBy("v").count().collect()) == [
+        ("new", 50), ("old", 20)]

@@ -44,10 +44,10 @@ def test_items_json_parses_back_to_landed_items(spark, request, which):
     assert_same(back, duck(root), m.STOCK_ITEMS_SQL)
     # every accepted array body is present, empty ones included
     con = duck(root)
-    n_arrays = con.sql("WITH " + m._STOCK_ACCEPTED_CTE + " SELECT count(*) FROM accb WHERE n IS NOT NULL").fetchall()[0][0]
+    n_arrays = con.sql("WITH " + m.STOCK_ACCEPTED_CTE + " SELECT count(*) FROM accb WHERE n IS NOT NULL").fetchall()[0][0]
     assert enc.count() == n_arrays
     assert enc.where("n_items = 0 AND items_json = '[]'").count() == \
-        con.sql("WITH " + m._STOCK_ACCEPTED_CTE + " SELECT count(*) FROM accb WHERE n = 0").fetchall()[0][0]
+        con.sql("WITH " + m.STOCK_ACCEPTED_CTE + " SELECT count(*) FROM accb WHERE n = 0").fetchall()[0][0]
 
 
 def test_body_parsing_edge_cases(spark):
