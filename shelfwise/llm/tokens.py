@@ -21,7 +21,8 @@ _OTHER_BLANK = re.compile(r"[^\S \n]")  # tabs, no-break spaces and the like: su
 _MEMORY_WORDS = 1_000_000
 _LONGEST_KEPT = 100
 _STEP_CHARS = 4_000_000
-_WORDS_A_CALL = 500
+_WORDS_A_TEXT, _TEXTS_A_CALL = 500, 10
+_SEPARATOR = " \0"  # stands apart from the words beside it; words that hold a zero character are encoded alone
 
 
 def tokenizer_file(name: str, folder: str | None = None) -> str:
@@ -40,6 +41,8 @@ class WordEncoder:
         self._tokenizer = Tokenizer.from_file(tokenizer_path)
         self._tokenizer.no_truncation()
         self._tokenizer.no_padding()
+        self._separator = self._tokenizer.encode(_SEPARATOR, add_special_tokens=False).ids
+        self._separator_bytes = len(self._separator) * ID_BYTES
         self._ids: dict[str, bytes] = {}
 
     def encode(self, texts: Iterable[str | None]) -> Iterator[bytes]:
@@ -69,22 +72,26 @@ class WordEncoder:
         self._ids.update((word, ids) for word, ids in new.items() if len(word) <= _LONGEST_KEPT)
 
     def _encode_words(self, words: set[str]) -> dict[str, bytes]:
-        """Words led by one blank are encoded joined, many a call, and cut apart by the tokens' places."""
-        joined = [word for word in words if word[:1] in " \n" and word[1:2] not in " \n"]
+        """Words led by one blank are encoded joined, many a call, and cut apart at the separator's ids."""
+        joined = [word for word in words if word[:1] in " \n" and word[1:2] not in " \n" and "\0" not in word]
         alone = list(words.difference(joined))
+        parts = [joined[i:i + _WORDS_A_TEXT] for i in range(0, len(joined), _WORDS_A_TEXT)]
         out = {}
-        for start in range(0, len(alone), _WORDS_A_CALL):
-            part = alone[start:start + _WORDS_A_CALL]
+        for start in range(0, len(parts), _TEXTS_A_CALL):
+            call = parts[start:start + _TEXTS_A_CALL]
+            found = self._tokenizer.encode_batch_fast([_SEPARATOR.join([*part, ""]) for part in call],
+                                                      add_special_tokens=False)
+            for part, encoding in zip(call, found, strict=True):
+                ids = np.array(encoding.ids, dtype="<u4")
+                ends = (np.flatnonzero(ids == self._separator[-1]) + 1) * ID_BYTES
+                data, at = ids.tobytes(), 0
+                for word, end in zip(part, ends.tolist(), strict=True):
+                    out[word] = data[at:end - self._separator_bytes]
+                    at = end
+        for start in range(0, len(alone), _WORDS_A_TEXT):
+            part = alone[start:start + _WORDS_A_TEXT]
             found = self._tokenizer.encode_batch_fast(part, add_special_tokens=False)
             out.update((word, _as_bytes(x.ids)) for word, x in zip(part, found, strict=True))
-        parts = [joined[i:i + _WORDS_A_CALL] for i in range(0, len(joined), _WORDS_A_CALL)]
-        for part in parts:
-            found = self._tokenizer.encode("".join(part), add_special_tokens=False)
-            ids = _as_bytes(found.ids)
-            places = np.fromiter((place[0] for place in found.offsets), dtype=np.int64, count=len(found.offsets))
-            ends = np.cumsum(np.fromiter(map(len, part), dtype=np.int64, count=len(part)))
-            cuts = (np.searchsorted(places, ends) * ID_BYTES).tolist()
-            out.update((word, ids[a:b]) for word, a, b in zip(part, [0, *cuts], cuts, strict=False))
         return out
 
 
