@@ -18,9 +18,10 @@ from pyspark.sql import functions as F
 _LOG_DDL = "number BIGINT, folder STRING, parts ARRAY<INT>"
 
 
-def _log(spark: SparkSession, path: str) -> DataFrame | None:
+def read_if_written(spark: SparkSession, path: str, schema: str) -> DataFrame | None:
+    """The Parquet files at ``path``, or None if there is no such path yet."""
     try:
-        return spark.read.schema(_LOG_DDL).parquet(f"{path}/log")
+        return spark.read.schema(schema).parquet(path)
     except AnalysisException as e:
         if e.getCondition() != "PATH_NOT_FOUND":
             raise
@@ -29,7 +30,7 @@ def _log(spark: SparkSession, path: str) -> DataFrame | None:
 
 def current_parts(spark: SparkSession, path: str) -> dict[int, str]:
     """The current folder of each part of the table at ``path``; empty if nothing was written yet."""
-    log = _log(spark, path)
+    log = read_if_written(spark, f"{path}/log", _LOG_DDL)
     if log is None:
         return {}
     newest = (log.select("number", "folder", F.explode("parts").alias("part"))
@@ -39,7 +40,7 @@ def current_parts(spark: SparkSession, path: str) -> dict[int, str]:
 
 def make_current(spark: SparkSession, path: str, folder: str, parts: Iterable[int] = (0,)) -> None:
     """Switch the named parts to ``folder``, a complete folder below ``path``, by one new log file."""
-    log = _log(spark, path)
+    log = read_if_written(spark, f"{path}/log", _LOG_DDL)
     last = 0 if log is None else log.agg(F.max("number")).first()[0]
     entry = spark.createDataFrame([(last + 1, folder, sorted(parts))], _LOG_DDL)
     entry.coalesce(1).write.mode("append").parquet(f"{path}/log")

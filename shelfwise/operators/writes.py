@@ -43,3 +43,16 @@ def overwrite_partitions(df: DataFrame, path: str, by: Sequence[str], fmt: str =
     df = cluster_for_partitions(df, by, spread_by, files_per_partition)
     (df.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").options(**(options or {}))
      .partitionBy(*by).format(fmt).save(path))
+
+
+def overwrite_json_dates(df: DataFrame, dates: DataFrame, path: str, date_col: str = "batch_date") -> None:
+    """Replace the partitions of all ``dates`` by the rows of ``df`` as JSON lines, one object a row.
+
+    A date without rows must lose its old ones too, but only partitions that are written get replaced. So each
+    date also gets a blank line, which JSON readers skip.
+    """
+    fields = F.struct(*[c for c in df.columns if c != date_col])
+    lines = df.select(F.to_json(fields, {"dateFormat": "yyyy-MM-dd", "ignoreNullFields": "false"}).alias("value"),
+                      date_col)
+    blank = dates.select(F.lit("").alias("value"), date_col).distinct()
+    overwrite_partitions(lines.union(blank), path, [date_col], fmt="text")

@@ -3,9 +3,9 @@
 Layout below a root folder::
 
     bronze/<source>/<table>/dt=<yyyy-mm-dd>/part-*.csv      whole-table or day-slice copies, header row
-    bronze/stock_api/items/batch_date=<d>/part-*.json         landed API items
+    bronze/stock_api/items/batch_date=<d>/part-*.txt          landed API items, as JSON lines
     bronze/stock_api/outcomes/batch_date=<d>/part-*.parquet   one row per feed and date: how the fetch went
-    quarantine/<name>/...                                      rejected rows with a reason
+    quarantine/stock_api/batch_date=<d>/part-*.txt            rejected responses with a reason, as JSON lines
     silver/<table>/                                            current snapshot, replaced on every run
     silver/<table>_history/<date col>=<d>/                     every batch kept, one partition per date
 
@@ -23,8 +23,8 @@ from pyspark.sql.types import DateType, StructField, StructType
 
 from shelfwise.operators.dedup import dedup
 from shelfwise.operators.merge import upsert
-from shelfwise.operators.versions import replace_table
-from shelfwise.operators.writes import overwrite_partitions
+from shelfwise.operators.versions import read_if_written, replace_table
+from shelfwise.operators.writes import overwrite_json_dates, overwrite_partitions
 from shelfwise.session import lasting_dir, run_dir
 from shelfwise.sources import stock_api
 from shelfwise.sources.csv import COPY_OPTIONS, read_copy_csv, read_csv_inferred, write_copy_csv
@@ -33,6 +33,7 @@ from shelfwise.sources.tables import TABLES, load_tables, read_table
 ITEM_DDL = "feed_id BIGINT, product_id BIGINT, item_date DATE"
 OUTCOME_DDL = ("feed_id BIGINT, attempts BIGINT, unauthorized BIGINT, accepted_fetch_id BIGINT, outcome STRING, "
                "n_items BIGINT")
+QUARANTINE_DDL = "feed_id BIGINT, accepted_fetch_id BIGINT, reason STRING, body STRING"
 
 
 def as_date(batch_date) -> dt.date:
@@ -117,25 +118,29 @@ def land_stock_feed(stock_feed: DataFrame, root: str, dates=None) -> dict[str, s
     """Land accepted API items per batch date, with a per feed-date outcome log and a quarantine.
 
     ``dates``: list of batch dates (default all) or a Column. Rerunning a date replaces only that date in
-    all three areas. A date whose bodies are all ``[]`` still has its outcome rows ('empty'), so the
-    landed date exists and reads as an empty, typed set of items.
+    all three areas, also where it has no items or no rejected responses any more: such a date exists and
+    reads as an empty, typed set of rows.
     """
     feed = _date_filter(stock_feed, dates)
     paths = {"items": f"{root}/bronze/stock_api/items", "outcomes": f"{root}/bronze/stock_api/outcomes",
              "quarantine": f"{root}/quarantine/stock_api"}
-    items = stock_api.landed_items(feed)
-    overwrite_partitions(items, paths["items"], ["batch_date"], fmt="json",
-                         options={"dateFormat": "yyyy-MM-dd", "ignoreNullFields": "false"})
+    landed = feed.select("batch_date")
+    overwrite_json_dates(stock_api.landed_items(feed), landed, paths["items"])
     outcomes = stock_api.fetch_outcomes(feed)
     overwrite_partitions(outcomes, paths["outcomes"], ["batch_date"])
     bad = (outcomes.where(F.col("outcome").isin("error", "failed"))
            .join(feed.select(F.col("fetch_id").alias("accepted_fetch_id"), "body"), "accepted_fetch_id", "left")
            .withColumn("reason", F.when(F.col("outcome") == "error", "error_body").otherwise("no_accepted_fetch")))
-    overwrite_partitions(bad.select("feed_id", "batch_date", "accepted_fetch_id", "reason", "body"),
-                         paths["quarantine"], ["batch_date"])
+    overwrite_json_dates(bad.select("feed_id", "batch_date", "accepted_fetch_id", "reason", "body"), landed,
+                         paths["quarantine"])
     return paths
 
 
+def read_stock_quarantine(spark: SparkSession, path: str) -> DataFrame:
+    """Responses rejected at their date's last landing: feed_id, accepted_fetch_id, reason, body, batch_date."""
+    return spark.read.schema(QUARANTINE_DDL + ", batch_date DATE").json(path)
+
+
 def read_stock_items(spark: SparkSession, items_path: str, outcomes_path: str, dates=None) -> DataFrame:
     """Landed items (feed_id, batch_date, product_id, item_date) of the landed dates."""
     items = spark.read.schema(ITEM_DDL + ", batch_date DATE").option("dateFormat", "yyyy-MM-dd").json(items_path)
@@ -339,11 +344,8 @@ def merge_pending_batches(spark: SparkSession, batches_path: str, schema: Struct
         .parquet(batches_path)
     if dates is not None:
         batches = batches.where(F.col("batch_date").isin([as_date(d) for d in dates]))
-    try:
-        done = spark.read.schema(MERGE_LOG_DDL).parquet(log_path).select("batch_date")
-        pending = batches.join(done, "batch_date", "left_anti")
-    except Exception:  # no log yet: nothing merged so far
-        pending = batches
+    done = read_if_written(spark, log_path, MERGE_LOG_DDL)
+    pending = batches if done is None else batches.join(done.select("batch_date"), "batch_date", "left_anti")
     merged = pending.groupBy("batch_date").agg(F.count(F.lit(1)).alias("rows")).checkpoint()
     n = merged.count()
     if n == 0:
@@ -356,10 +358,11 @@ def merge_pending_batches(spark: SparkSession, batches_path: str, schema: Struct
 def land_api_dates(spark: SparkSession, source_name: str, dates, root: str) -> str:
     """Fetch the given dates from a registered API data source and land them as dated bronze JSON.
 
-    The fetch runs on the executors (one partition per date); a rerun of a date replaces only that date.
+    The fetch runs on the executors (one partition per date); a rerun of a date replaces only that date, also
+    where it has no items any more.
     """
-    ds = ",".join(str(as_date(d)) for d in dates)
-    items = spark.read.format(source_name).option("dates", ds).load()
+    ds = [as_date(d) for d in dates]
+    items = spark.read.format(source_name).option("dates", ",".join(map(str, ds))).load()
     path = f"{root}/bronze/api/{source_name}"
-    overwrite_partitions(items, path, ["batch_date"], fmt="json", options={"dateFormat": "yyyy-MM-dd"})
+    overwrite_json_dates(items, spark.createDataFrame([(d,) for d in ds], "batch_date date"), path)
     return path

@@ -65,6 +65,9 @@ def test_land_api_dates_replaces_only_rerun_dates(spark):
     back = spark.read.schema("product_id BIGINT, date DATE, batch_date DATE").json(path)
     assert back.count() == 3
     assert {str(r.batch_date) for r in back.collect()} == {"2024-01-01"}
+    spark.dataSource.register(make_api_source(lambda date, token: (200, "[]"), Auth(), "stock_api_land"))
+    land_api_dates(spark, "stock_api_land", ["2024-01-01"], root)
+    assert spark.read.schema(back.schema).json(path).count() == 0
 
 
 def test_jdbc_reader_argument_checks(spark):

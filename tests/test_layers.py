@@ -70,11 +70,28 @@ def test_stock_rerun_and_empty_date(spark, odd):
         items = m.read_stock_items(spark, paths["items"], paths["outcomes"], [empty.batch_date])
         assert items.dtypes == [("feed_id", "bigint"), ("batch_date", "date"), ("product_id", "bigint"),
                                 ("item_date", "date")]
-    q = spark.read.parquet(paths["quarantine"])
+    q = m.read_stock_quarantine(spark, paths["quarantine"])
     assert set(r.reason for r in q.select("reason").distinct().collect()) <= {"error_body", "no_accepted_fetch"}
     assert q.count() == out.where("outcome IN ('error', 'failed')").count()
 
 
+def test_a_rerun_date_loses_its_old_items_and_rejected_responses(spark):
+    # made-up responses for the test: the first date loses its items, the second date's error is mended
+    ddl = "fetch_id long, feed_id long, batch_date date, fetched_at timestamp_ntz, status int, body string"
+    at, days = dt.datetime(2025, 1, 9), [dt.date(2025, 1, d) for d in (1, 2, 3)]
+    item = '[{"product_id": 8, "date": "2025-01-01"}]'
+
+    def land(*bodies):
+        feed = [(i, 1, day, at, 200, body) for i, (day, body) in enumerate(zip(days, bodies))]
+        paths = m.land_stock_feed(spark.createDataFrame(feed, ddl), root)
+        return (sorted(r.batch_date.day for r in m.read_stock_items(spark, paths["items"], paths["outcomes"]).collect()),
+                sorted(r.batch_date.day for r in m.read_stock_quarantine(spark, paths["quarantine"]).collect()))
+
+    root = run_dir(spark, "test-stock")
+    assert land(item, '{"message": "down"}', item) == ([1, 3], [2])
+    assert land("[]", item) == ([2, 3], [])
+
+
 def test_copy_csv_keeps_every_value(spark):
     # made-up values for the test: quotes, commas, backslashes, line breaks, blanks, NULL vs empty
     rows = [(1, 'he said "hi", ok', "a\\b", "", None, "01234", "line1\nline2", " x "),
