@@ -17,7 +17,7 @@ def _by_document(pieces):
 
 def test_word_memory_gives_the_ids_of_whole_texts():
     # made up for the test: blanks of several kinds, control strings, accents
-    texts = ["a  b   c \n\n d\n \ne\t f  g", "  x", "x  ", "", "\n", "Don't  stop <|endoftext|> ok", "É é ́ x", None,
+    texts = ["a\0b c", " \0 x", "x \0", "a  b   c \n\n d\n \ne\t f  g", "  x", "x  ", "", "\n", "Don't  stop <|endoftext|> ok", "É é ́ x", None,
              "a\x1cb !\x1c! x", "ΣΑΣ ΟΔΟΣ Ｆｏｏ", "one two one two", "one\ntwo\none"] * 2
     for name in ("byte_bpe_50k.json", "word_bpe_49k.json"):
         path = tokenizer_file(name)
