@@ -1,7 +1,8 @@
 """URL filter: listed rules first, then templates of each host's paths, learnt from judged URLs.
 
-Sites make most of their addresses from a few templates. Per host, path segments that vary become wildcards; the
-branches below one parent that are judged alike are merged. A template is rejected if too few of its judged URLs
+Sites make most of their addresses from a few templates. The paths of a host form a tree, which is walked from the
+root: below each parent, segments that vary become wildcards, and what lies below these is taken together. Then, from
+the deepest level up, branches that are judged alike are merged. A template is rejected if too few of its judged URLs
 are clean. All steps are DataFrame operations on counts, so a host with very many pages is summed in every task
 before its counts meet.
 """
@@ -10,9 +11,11 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from shelfwise.llm.storage import stored
+
 #: Host, path and verdict: a rule fits its host and all subdomains where the path starts with the rule's path.
 RULES = (
     ("net", "/", "block"),
@@ -26,6 +29,9 @@ PRIOR_PURITY = 0.8
 LEAST_PURITY = 0.5
 #: Standard errors by which two branches may differ and still be merged.
 ALIKE = 2.0
+#: Segments vary if at least so many below one parent lead to fewer than ``OWN_PATHS`` paths each.
+VARIED = 8
+OWN_PATHS = 5
 
 _PARTS = r"(?s)^.*?://([^/?#]*)([^?#]*)"
 _UPPER, _LOWER = "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz"
@@ -60,34 +66,83 @@ def path_template(path: Column) -> Column:
     return F.regexp_replace(plain, r"(?<=/)(?:[^/]*[0-9][^/]*?|[^/]{25,}?)(\.[A-Za-z]{2,5})?(?=/|$)", "*$1")
 
 
+def learnt_templates(forms: DataFrame) -> DataFrame:
+    """Add the column template to ``forms``: host, form (a result of `path_template`), paths (their number) and others.
+
+    The tree of each host is walked level by level. Segments that vary below their parent become wildcards, which
+    keep their ending; the next level counts everything below these together. A walk ends where too few forms are
+    left for any segment to vary.
+    """
+    cut = F.split("form", "/")
+    walked = stored(forms.withColumns({"template": F.lit(""), "rest": F.slice(cut, 2, F.size(cut))}), "url_tree")
+    done, open_ = walked.where("size(rest) = 0"), walked.where("size(rest) > 0")
+    while not open_.isEmpty():
+        open_ = open_.withColumn("segment", F.col("rest")[0])
+        children = open_.groupBy("host", "template", "segment").agg(
+            F.sum("paths").alias("below"), F.count(F.lit(1)).alias("forms"))
+        rare = (F.col("below") < OWN_PATHS) & (F.col("segment") != "") & ~F.col("segment").startswith("*")
+        parents = children.groupBy("host", "template").agg(
+            F.sum("forms").alias("all_forms"), F.count(F.when(rare, True)).alias("rare"))
+        nodes = children.join(parents, ["host", "template"]).select(
+            "host", "template", "segment", (F.col("all_forms") < VARIED).alias("last"),
+            F.when(rare & (parents["rare"] >= VARIED),
+                   F.concat(F.lit("*"), F.regexp_extract("segment", r"\.[A-Za-z]{2,5}$", 0)))
+            .otherwise(F.col("segment")).alias("name"))
+        walked = stored(open_.join(nodes, ["host", "template", "segment"]).select(
+            *forms.columns,
+            F.concat_ws("/", "template", F.when(F.col("last"), F.col("rest")).otherwise(F.array("name"))).alias("template"),
+            F.when(F.col("last"), F.slice("rest", 1, 0)).otherwise(F.slice("rest", 2, F.size("rest"))).alias("rest")),
+            "url_tree")
+        done, open_ = done.unionByName(walked.where("size(rest) = 0")), walked.where("size(rest) > 0")
+    return done.drop("rest")
+
+
+def _merged_branches(nodes: DataFrame, level: int) -> DataFrame:
+    """Give branches that differ at ``level`` only, and are judged alike, one key."""
+    pool = F.when(F.size("key") >= level, F.transform("key", lambda x, i: F.when(i == level - 1, "/").otherwise(x)))
+    one, all_ = Window.partitionBy("host", "key"), Window.partitionBy("host", "pool")
+    own = F.col("own_good") + F.col("own_bad")
+    nodes = nodes.withColumns({
+        "pool": F.coalesce(pool, "key"), "own_good": F.sum("good").over(one), "own_bad": F.sum("bad").over(one)}).withColumns({
+        "own": own, "share": F.when(own > 0, F.col("own_good") / own)})
+    known = F.when(F.col("own") > 0, F.col("key"))
+    nodes = nodes.withColumns({
+        "mean": F.try_divide(F.sum("good").over(all_), F.sum(F.col("good") + F.col("bad")).over(all_)),
+        "agree": (F.min(known).over(all_) != F.max(known).over(all_))
+        & (F.max("share").over(all_) - F.min("share").over(all_) <= 1 - LEAST_PURITY)})
+    error = F.sqrt(F.col("mean") * (1 - F.col("mean")) / F.col("own"))
+    target = F.when(F.col("own") > 0, F.when(F.abs(F.col("share") - F.col("mean")) <= ALIKE * error, F.col("pool"))
+                    .otherwise(F.col("key")))
+    nodes = nodes.withColumn("target", target)
+    best = F.max(F.when(F.col("own") > 0, F.struct("own", "target"))).over(all_)
+    key = F.coalesce("target", F.when(F.col("agree"), best["target"]), "key")
+    return nodes.select("host", "template", "good", "bad", key.alias("key"))
+
+
 def rejected_templates(judged: DataFrame) -> DataFrame:
-    """Templates to reject, from ``judged`` (host, template, clean, n): host, template and purity.
+    """Templates to reject, from ``judged`` (host, template, good, bad): host, template and purity.
 
-    ``clean`` is true or false for judged URLs and null for others; ``n`` counts URLs. Branches are templates of
-    one host that differ in their first segment only. A branch takes the counts of all its siblings together if
-    its own share of clean URLs lies within two standard errors of theirs. Branches without judged URLs are taken
-    together with their siblings only if two or more of these were judged, and alike.
+    ``good`` and ``bad`` count judged URLs. At every level, the deepest first, templates of one host that differ in
+    that segment only are branches of each other. Those whose share of clean URLs lies within two standard errors of
+    that of all branches are merged and judged together. A branch without judged URLs goes with the one that has
+    most, if two or more were judged, and alike.
     """
-    rest = F.regexp_replace("template", r"^/[^/]*", "/*")
-    nodes = judged.groupBy("host", "template").agg(
-        F.sum(F.when(F.col("clean"), F.col("n")).otherwise(0)).alias("good"),
-        F.sum(F.when(~F.col("clean"), F.col("n")).otherwise(0)).alias("bad")).withColumn("parent", rest)
-    own = F.col("good") + F.col("bad")
-    share = F.col("good") / own
-    parents = nodes.groupBy("host", "parent").agg(
-        F.sum("good").alias("all_good"), F.sum("bad").alias("all_bad"),
-        F.count(F.when(own > 0, True)).alias("branches"), F.min(F.when(own > 0, share)).alias("least"),
-        F.max(F.when(own > 0, share)).alias("most"))
-    everything = F.col("all_good") + F.col("all_bad")
-    mean = F.col("all_good") / everything
-    error = F.sqrt(mean * (1 - mean) / own)
-    alike = F.when(own > 0, F.abs(share - mean) <= ALIKE * error).otherwise(
-        (F.col("branches") > 1) & (F.col("most") - F.col("least") <= 1 - LEAST_PURITY))
-    merged = nodes.join(parents, ["host", "parent"]).withColumn("alike", F.coalesce(alike, F.lit(False)))
-    good = F.when(F.col("alike"), F.col("all_good")).otherwise(F.col("good"))
-    bad = F.when(F.col("alike"), F.col("all_bad")).otherwise(F.col("bad"))
-    purity = (good + PRIOR_URLS * PRIOR_PURITY) / (good + bad + PRIOR_URLS)
-    return merged.select("host", "template", purity.alias("purity")).where(F.col("purity") < LEAST_PURITY)
+    def purity(good: Column | float, bad: Column) -> Column:
+        return (good + F.lit(PRIOR_URLS * PRIOR_PURITY)) / (good + bad + F.lit(PRIOR_URLS))
+
+    nodes = judged.groupBy("host", "template").agg(F.sum("good").alias("good"), F.sum("bad").alias("bad"))
+    hosts = nodes.groupBy("host").agg(F.sum("bad").alias("bad")).where(purity(F.lit(0), F.col("bad")) < LEAST_PURITY)
+    cut = F.split("template", "/")
+    nodes = stored(nodes.join(hosts.select("host"), "host", "left_semi").withColumn(
+        "key", F.slice(cut, 2, F.size(cut))), "url_branches")
+    levels = nodes.select("host", F.size("key").alias("depth"), F.posexplode("key").alias("level", "segment")).groupBy(
+        "host", "depth", "level").agg(F.min("segment").alias("a"), F.max("segment").alias("b")).where("a != b").select(
+        "level").distinct().collect()  # at most the segments of the longest path
+    for level in sorted((r["level"] + 1 for r in levels), reverse=True):
+        nodes = stored(_merged_branches(nodes, level), "url_branches")
+    one = Window.partitionBy("host", "key")
+    return nodes.select("host", "template", purity(F.sum("good").over(one), F.sum("bad").over(one)).alias("purity")).where(
+        F.col("purity") < LEAST_PURITY)
 
 
 def judge_urls(pages: DataFrame, rules: Sequence[tuple[str, str, str]] = RULES,
@@ -104,16 +159,20 @@ def judge_urls(pages: DataFrame, rules: Sequence[tuple[str, str, str]] = RULES,
     split = pages.drop(*added).withColumns({"host": url_host(), "path": url_path()}).withColumn(
         "listed", longest_rule(F.col("host"), F.col("path"), rules)).withColumn(
         "template", path_template(F.col("path")))
-    counts = split.groupBy("host", "template", (F.col("listed.verdict") == "allow").alias("clean")).agg(
-        F.count(F.lit(1)).alias("n"))
+    clean = split.select("host", "path", (F.col("listed.verdict") == "allow").alias("clean"))
     if judged is not None:
-        counts = counts.unionByName(judged.where("clean is not null").select(
-            url_host().alias("host"), path_template(url_path()).alias("template"), F.col("clean").cast("boolean"),
-            F.lit(1).cast("long").alias("n")))
-    found = split.join(rejected_templates(counts), ["host", "template"], "left")
-    verdict = F.coalesce("listed.verdict", F.when(F.col("purity").isNotNull(), "block").otherwise("allow"))
-    return found.select(*pages.drop(*added).columns, "host", "path", F.col("listed.rule").alias("rule"), "template",
-                        "purity", verdict.alias("verdict"))
+        clean = clean.unionByName(judged.where("clean is not null").select(
+            url_host().alias("host"), url_path().alias("path"), F.col("clean").cast("boolean")))
+    paths = clean.groupBy("host", "path").agg(
+        F.count(F.when(F.col("clean"), True)).alias("good"), F.count(F.when(~F.col("clean"), True)).alias("bad"))
+    forms = learnt_templates(paths.groupBy("host", path_template(F.col("path")).alias("form")).agg(
+        F.count(F.lit(1)).alias("paths"), F.sum("good").alias("good"), F.sum("bad").alias("bad")))
+    learnt = forms.join(rejected_templates(forms), ["host", "template"], "left").select(
+        "host", F.col("form").alias("template"), F.struct("template", "purity").alias("purity"))
+    found = split.join(learnt, ["host", "template"], "left")
+    verdict = F.coalesce("listed.verdict", F.when(F.col("purity.purity").isNotNull(), "block").otherwise("allow"))
+    return found.select(*pages.drop(*added).columns, "host", "path", F.col("listed.rule").alias("rule"),
+                        "purity.template", "purity.purity", verdict.alias("verdict"))
 
 
 def page_verdicts(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -40,3 +40,28 @@ def test_judged_urls_teach_templates(spark):
     pages = spark.createDataFrame([(u,) for u in urls], "url string")
     found = judge_urls(pages, judged=spark.createDataFrame(judged, "url string, clean boolean")).collect()
     assert {r.url: r.verdict for r in found} == urls
+
+
+def test_short_words_that_vary_are_one_template(spark):
+    # Made up for the test: addresses end in short words, so only their variety shows the template.
+    words = [a + b for a in ("red", "blue", "old", "new", "big") for b in ("hat", "cup", "pen", "bag")]
+    judged = [(f"http://shop.test/offers/{w}", False) for w in words] + [(f"http://shop.test/news/{w}", True) for w in words]
+    judged += [(f"http://deep.test/x/{w}/{part}.html", part == "info") for w in words for part in ("info", "win")]
+    urls = {"http://shop.test/offers/lamp": ("/offers/*", "block"), "http://shop.test/news/lamp": ("/news/*", "allow"),
+            "http://shop.test/about": ("/about", "allow"), "http://deep.test/x/lamp/win.html": ("/x/*/win.html", "block"),
+            "http://deep.test/x/lamp/info.html": ("/x/*/info.html", "allow"), "http://other.test/offers/lamp":
+            ("/offers/lamp", "allow")}
+    pages = spark.createDataFrame([(u,) for u in urls], "url string")
+    found = judge_urls(pages, judged=spark.createDataFrame(judged, "url string, clean boolean")).collect()
+    assert {r.url: (r.template, r.verdict) for r in found} == urls
+
+
+def test_branches_judged_alike_are_merged_at_every_level(spark):
+    # Made up for the test: few branches, each with too few judged URLs to be rejected alone.
+    judged = [(f"http://shop.test/{part}/{kind}/{i}", part == "news") for part in ("news", "offers")
+              for kind in ("hats", "cups", "pens") for i in range(3)]
+    urls = {"http://shop.test/offers/hats/9": "block", "http://shop.test/offers/bags/9": "block",
+            "http://shop.test/news/bags/9": "allow", "http://shop.test/jobs/bags/9": "allow"}
+    pages = spark.createDataFrame([(u,) for u in urls], "url string")
+    found = judge_urls(pages, judged=spark.createDataFrame(judged, "url string, clean boolean")).collect()
+    assert {r.url: r.verdict for r in found} == urls
