@@ -3,7 +3,8 @@
 Each tree halves the space by random directions until its cells hold few vectors. A query walks all trees through
 one priority queue: cells whose borders are nearest come first. The vectors of the cells it visits are compared
 with it exactly. How many cells a query visits is measured: sample queries are answered by brute force, and the
-least number that finds the wished share of their neighbours holds for all.
+least number that finds the wished share of their neighbours holds for all. A query whose cells hold too few vectors
+goes on until those it visited in one tree hold enough.
 
 Vectors are shuffled to their cells, and queries to the cells they visit; large cells are split, so copies of one
 vector, which no direction separates, are spread over many tasks.
@@ -65,12 +66,16 @@ class Forest:
             out[:, tree] = node - inner + (tree << self.levels)
         return out
 
-    def visits(self, query: np.ndarray, most: int) -> list[int]:
-        """The first ``most`` cells by the largest distance to a border that had to be crossed."""
+    def visits(self, query: np.ndarray, most: int, sizes: np.ndarray | None = None, least: int = 0) -> list[int]:
+        """The first ``most`` cells by the largest distance to a border that had to be crossed.
+
+        With the ``sizes`` of all cells, more are visited until those of one tree hold ``least`` vectors.
+        """
         inner, out = (1 << self.levels) - 1, []
         places = self.directions @ query - self.thresholds
         queue = [(0.0, tree, 0) for tree in range(self.trees)]
-        while queue and len(out) < most:
+        held = [0] * self.trees
+        while queue and (len(out) < most or sizes is not None and max(held) < least):
             crossed, tree, node = heapq.heappop(queue)
             while node < inner:
                 place = places[tree, node]
@@ -78,6 +83,8 @@ class Forest:
                 heapq.heappush(queue, (max(crossed, abs(place)), tree, 4 * node + 3 - near))
                 node = near
             out.append(node - inner + (tree << self.levels))
+            if sizes is not None:
+                held[tree] += int(sizes[out[-1]])
         return out
 
 
@@ -203,12 +210,12 @@ def nearest_neighbours(vectors: DataFrame, queries: DataFrame, k: int = 10, tree
 def _searched(rows: DataFrame, asked: DataFrame, forest: Forest, most: int, k: int) -> DataFrame:
     shared = rows.sparkSession.sparkContext.broadcast(forest)  # at most 4,095 directions a tree
 
-    def with_cells(frame: DataFrame, visits: int) -> DataFrame:
+    def with_cells(frame: DataFrame, visits: int, sizes: np.ndarray | None = None) -> DataFrame:
         def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             for batch in batches:
                 points = _matrix(batch.column(1))
                 if batch.num_rows:
-                    cells = ([shared.value.visits(x, visits) for x in points] if visits
+                    cells = ([shared.value.visits(x, visits, sizes, k + 1) for x in points] if visits
                              else shared.value.cells(points).tolist())
                     yield pa.record_batch([*batch.columns, pa.array(cells, pa.list_(pa.int64()))],
                                           ["vec_id", "vector", "cells"])
@@ -216,12 +223,15 @@ def _searched(rows: DataFrame, asked: DataFrame, forest: Forest, most: int, k: i
         return frame.mapInArrow(run, "vec_id long, vector array<double>, cells array<long>")
 
     placed = stored(with_cells(rows, 0), "vector_cells").select("vec_id", "vector", F.explode("cells").alias("cell"))
-    parts = stored(placed.groupBy("cell").agg(F.ceil(F.count(F.lit(1)) / _PART_VECTORS).cast("int").alias("parts")),
-                   "cell_parts")  # a row for each cell: at most 4,096 a tree
-    parts = F.broadcast(parts)
+    counts = stored(placed.groupBy("cell").agg(F.count(F.lit(1)).alias("size")),
+                    "cell_sizes")  # a row for each cell: at most 4,096 a tree
+    sizes = np.zeros(forest.trees << forest.levels, np.int64)
+    for cell, size in counts.collect():
+        sizes[cell] = size
+    parts = F.broadcast(counts.select("cell", F.ceil(F.col("size") / _PART_VECTORS).cast("int").alias("parts")))
     indexed = placed.join(parts, "cell").select(
         "cell", F.pmod(F.xxhash64("vec_id"), "parts").cast("int").alias("part"), F.lit(0).alias("asks"), "vec_id", "vector")
-    visiting = with_cells(asked, most).select("vec_id", "vector", F.explode("cells").alias("cell")).join(
+    visiting = with_cells(asked, most, sizes).select("vec_id", "vector", F.explode("cells").alias("cell")).join(
         parts, "cell").select("cell", F.explode(F.sequence(F.lit(0), F.col("parts") - 1)).alias("part"),
                               F.lit(1).alias("asks"), "vec_id", "vector")
 

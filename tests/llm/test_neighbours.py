@@ -1,5 +1,6 @@
 import numpy as np
 
+from shelfwise.llm import neighbours
 from shelfwise.llm.neighbours import nearest_neighbours
 
 
@@ -45,3 +46,11 @@ def test_forest_finds_most_neighbours_among_many_copies(spark):
         if query >= 6000 or query == 0:
             assert found[query] == true
     assert hits >= 0.9 * 900
+
+
+def test_rare_vectors_among_copies_get_all_their_neighbours(spark, monkeypatch):
+    monkeypatch.setattr(neighbours, "_CELL_VECTORS", 50)
+    points = np.random.default_rng(5).standard_normal((3000, 8)).astype(np.float32)
+    points[30:] = points[30]
+    found = searched(spark, [(i, p.tolist(), "x") for i, p in enumerate(points)], ", ".join(map(str, [*range(5), *range(30, 1000)])))
+    assert [len(found[query]) for query in (*range(5), 30, 999)] == [10] * 7
