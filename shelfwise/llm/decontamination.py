@@ -190,7 +190,7 @@ def find_benchmark_passages(docs: DataFrame, items: DataFrame, window: int = WIN
     ids are one item, and repeated documents are judged one by one. Columns of ``docs`` named like an added
     one are replaced. Without items or documents, nothing is hit.
     """
-    parts = stored(_item_parts(items, window), "benchmark_parts")
+    parts = stored(_item_parts(items, window).distinct(), "benchmark_parts")  # copies would meet in one block
     words = parts.agg(F.sum(F.length("words"))).first()[0] or 0
     blocks = max(1, -(-words // (6 * _BLOCK_WORDS)))
     struct = "array<struct<start: bigint, end: bigint>>"

@@ -79,3 +79,13 @@ def test_table_of_hits(spark, sf0001):
         n, hit, found = brute_force(docs[r.doc_id], items)
         digest = hashlib.sha256(",".join(sorted(map(str, found))).encode()).hexdigest()
         assert (r.n_words, r.n_hit, r.n_items, r.items_sha256) == (n, hit, len(found), digest)
+
+
+def test_repeated_items_do_not_fill_a_block(spark, monkeypatch):
+    sizes, build = [], decontamination.BenchmarkBlock.__init__
+    monkeypatch.setattr(decontamination.BenchmarkBlock, "__init__",
+                        lambda self, parts, window: sizes.append(len(parts)) or build(self, parts, window))
+    monkeypatch.setattr(decontamination, "_BLOCK_WORDS", 1000)
+    text = "one two three four five six seven eight nine ten"
+    check(spark, [(1, text), (2, "one two")], [(1, text)] * 500 + [(2, "other words")])
+    assert sum(sizes) == 2
