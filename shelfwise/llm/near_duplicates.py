@@ -36,6 +36,18 @@ def bands_and_rows(similarity: float, recall: float) -> tuple[int, int]:
     return max((f for f in fits if f[0] * f[1] <= _MOST_HASHES), key=lambda f: f[1])
 
 
+def _fingerprints(words: np.ndarray, starts: np.ndarray) -> np.ndarray:
+    """A hash of each text's words in order; 0 without words."""
+    counts = np.diff(starts)
+    place = (np.arange(len(words)) - np.repeat(starts[:-1], counts)).astype(np.uint64)
+    some = np.flatnonzero(counts)
+    prints = np.zeros(len(counts), np.uint64)
+    if len(some):
+        factor = mixed(np.array([1 << 20], np.uint64)) | np.uint64(1)
+        prints[some] = np.add.reduceat(mixed(words + place * factor), starts[some])
+    return prints.view(np.int64)
+
+
 def _signatures(docs: DataFrame, ngram: int, bands: int, rows: int) -> DataFrame:
     """Per document: a fingerprint of its words in order, their number, and its band hashes."""
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -43,19 +55,16 @@ def _signatures(docs: DataFrame, ngram: int, bands: int, rows: int) -> DataFrame
         for batch in small_batches(batches, "text"):
             words, starts = word_hashes(batch.column("text"))
             counts = np.diff(starts)
-            place = (np.arange(len(words)) - np.repeat(starts[:-1], counts)).astype(np.uint64)
             grams, begins = shingle_hashes(words, starts, ngram)
             some = np.flatnonzero(counts)
             found = np.zeros((bands, len(counts)), np.uint64)
-            prints = np.zeros(len(counts), np.uint64)
             if len(some):
-                prints[some] = np.add.reduceat(mixed(words + place * seeds[0]), starts[some])
                 for number in range(bands * rows):
                     least = np.minimum.reduceat(grams * seeds[2 * number] + seeds[2 * number + 1], begins[some])
                     found[number // rows, some] = mixed(found[number // rows, some] + least)
             flat = pa.array(found.T.ravel().view(np.int64))
             yield pa.record_batch([
-                batch.column("doc_id"), pa.array(prints.view(np.int64)), pa.array(counts),
+                batch.column("doc_id"), pa.array(_fingerprints(words, starts)), pa.array(counts),
                 pa.ListArray.from_arrays(pa.array(np.arange(len(counts) + 1, dtype=np.int32) * bands), flat),
             ], ["doc_id", "print", "n_words", "bands"])
 
@@ -64,15 +73,22 @@ def _signatures(docs: DataFrame, ngram: int, bands: int, rows: int) -> DataFrame
 
 
 def _with_ngrams(texts: DataFrame, ngram: int) -> DataFrame:
-    """Replace the text by its sorted, distinct n-gram hashes as bytes."""
-    names = [c for c in texts.columns if c != "text"]
+    """Replace the text by its sorted, distinct n-gram hashes as bytes.
+
+    Rows whose text is not the one that ``print`` and ``n_words`` stand for are left out, as are these columns.
+    """
+    names = [c for c in texts.columns if c not in ("text", "print", "n_words")]
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in small_batches(batches, "text"):
-            grams, begins = shingle_hashes(*word_hashes(batch.column("text")), ngram)
+            words, starts = word_hashes(batch.column("text"))
+            same = ((_fingerprints(words, starts) == batch.column("print").to_numpy())
+                    & (np.diff(starts) == batch.column("n_words").to_numpy()))
+            grams, begins = shingle_hashes(words, starts, ngram)
             sets = [np.unique(grams[a:b]).tobytes() for a, b in zip(begins[:-1], begins[1:], strict=True)]
             yield pa.RecordBatch.from_arrays(
-                [*(batch.column(c) for c in names), pa.array(sets, pa.binary())], names=[*names, "grams"])
+                [*(batch.column(c) for c in names), pa.array(sets, pa.binary())], names=[*names, "grams"]).filter(
+                    pa.array(same))
 
     schema = texts.select(*names, F.lit(b"").alias("grams")).schema
     return texts.mapInArrow(run, schema)
@@ -161,13 +177,14 @@ def near_duplicate_classes(docs: DataFrame, similarity: float = SIMILARITY, ngra
     a text of fewer words is one n-gram. class_id is the smallest doc_id among all rows connected by links,
     n_links the number of rows linked to this one; a pair at exactly ``similarity`` is found with probability
     ``recall``, closer ones more surely. Texts without words (null, empty) have no links and are a class of
-    their own. Repeated rows are copies of each other. If rows of one id differ in text,
-    one of the texts stands for them all in comparisons. Rows with a null doc_id are left out, as are other columns.
+    their own. Repeated rows are copies of each other; rows of one id that differ in text are compared each by its
+    own. Rows with a null doc_id are left out, as are other columns.
     """
     bands, rows = bands_and_rows(similarity, recall)
     signatures = stored(_signatures(docs, ngram, bands, rows), "text_signatures")
     texts = stored(signatures.where("n_words > 0").groupBy("print", "n_words").agg(
-        F.min("doc_id").alias("text_id"), F.count(F.lit(1)).alias("copies"), F.min("bands").alias("bands")), "texts")
+        F.min("doc_id").alias("doc_id"), F.count(F.lit(1)).alias("copies"), F.min("bands").alias("bands")).withColumn(
+        "text_id", F.monotonically_increasing_id()), "texts")
 
     buckets = texts.select("text_id", F.posexplode("bands").alias("band", "bucket"))
     alike = buckets.groupBy("band", "bucket").agg(
@@ -180,16 +197,19 @@ def near_duplicate_classes(docs: DataFrame, similarity: float = SIMILARITY, ngra
         F.collect_list(F.struct("band", "bucket", "parts", "part")).alias("places")), "bucket_members")
     candidates = stored(places.join(texts, "text_id"), "candidates")
 
-    found = docs.select(F.col("doc_id").alias("text_id"), "text").join(candidates, "text_id")
+    found = docs.select("doc_id", "text").join(candidates, "doc_id").drop("doc_id")
     members = (_with_ngrams(found, ngram).select("*", F.explode("places").alias("at")).drop("places")
                .select("*", "at.*", F.explode(F.sequence(F.lit(0), F.col("at.parts") - 1)).alias("other")).drop("at")
                .withColumns({"part_a": F.least("part", "other"), "part_b": F.greatest("part", "other"),
                              "side": (F.col("part") > F.col("other")).cast("long")}))
     linked = stored(_compared(members, similarity), "text_links")
     counts = linked.groupBy("text_id").agg(F.sum("links").alias("links"))
-    classes = linked_components(linked, "text_id", "least").select(F.col("node").alias("text_id"), "component")
+    components = stored(linked_components(linked, "text_id", "least").select(
+        F.col("node").alias("text_id"), "component").join(texts.select("text_id", "doc_id"), "text_id"), "components")
+    classes = components.join(components.groupBy("component").agg(F.min("doc_id").alias("class_id")), "component").select(
+        "text_id", "class_id")
     result = stored(texts.join(counts, "text_id", "left").join(classes, "text_id", "left").select(
-        "print", "n_words", F.coalesce("component", "text_id").alias("class_id"),
+        "print", "n_words", F.coalesce("class_id", "doc_id").alias("class_id"),
         (F.coalesce("links", F.lit(0)) + F.col("copies") - 1).alias("n_links")), "text_classes")
     return signatures.join(result, ["print", "n_words"], "left").select(
         "doc_id", F.coalesce("class_id", "doc_id").alias("class_id"), F.coalesce("n_links", F.lit(0)).alias("n_links"))

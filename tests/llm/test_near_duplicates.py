@@ -72,3 +72,9 @@ def test_table_of_classes(spark, sf0001):
     docs = [(r.doc_id, r.text) for r in spark.read.parquet(f"{sf0001}/documents.parquet").collect()]
     want = brute_force(docs)
     assert sum((Counter(map(tuple, rows)) & want).values()) >= 0.98 * len(docs)
+
+
+def test_texts_of_one_id_are_compared_each_by_its_own(spark):
+    long = [" ".join(f"{letter}{i}" for i in range(60)) for letter in "abc"]
+    check(spark, [(5, long[0]), (5, long[1]), (5, long[2]), (7, long[0] + " end"), (8, long[1] + " end"), (3, long[2] + " end"),
+                  (9, long[1])])
