@@ -5,8 +5,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from shelfwise.functions import sum_when
 from shelfwise.plans.rental import distinct_rentals
-from shelfwise.plans.shop import STOCK_ACCEPTED_CTE, stock_reports
+from shelfwise.plans.shop import STOCK_ACCEPTED_CTE, distinct_orders, stock_reports
 from shelfwise.sources import stock_api
 from shelfwise.sources.tables import load_tables
 
@@ -83,6 +84,54 @@ FROM g GROUP BY feed_id, product_id, spell
 """
 
 
+SUBSTITUTES = 3
+
+
+def stockout_substitutes(stock_feed: DataFrame, shop_order: DataFrame, product: DataFrame) -> DataFrame:
+    """Per out-of-stock spell, the products of the department whose orders rose most against as many days before.
+
+    Orders are summed a product and day first. Spells of one department with the same days share one ranking, whatever
+    feed or product they are about; it holds one product more than needed, as each spell leaves its own out.
+    """
+    departments = product.select("product_id", "department_id")
+    spells = (stockout_spells(stock_feed).select("feed_id", "product_id", "first_day", "last_day")
+              .join(departments, "product_id"))
+    daily = (distinct_orders(shop_order).groupBy("product_id", F.col("order_date").alias("day"))
+             .agg(F.sum("quantity").alias("ordered")).join(departments, "product_id")
+             .select("department_id", "day", F.col("product_id").alias("substitute_id"), "ordered"))
+    period = ["department_id", "first_day", "last_day"]
+    length = F.datediff("last_day", "first_day") + 1
+    days = spells.select(*period).distinct().select(
+        *period, F.explode(F.sequence(F.date_sub("first_day", length), F.col("last_day"))).alias("day"))
+    meanwhile = F.col("day") >= F.col("first_day")
+    sums = (days.join(daily, ["department_id", "day"]).groupBy(*period, "substitute_id")
+            .agg(sum_when(meanwhile, F.col("ordered")).alias("quantity"), sum_when(~meanwhile, F.col("ordered")).alias("before")))
+    rise = (F.col("quantity") - F.col("before")).desc()
+    best = (sums.where("quantity > before")
+            .withColumn("place", F.row_number().over(Window.partitionBy(*period).orderBy(rise, "substitute_id")))
+            .where(F.col("place") <= SUBSTITUTES + 1))
+    by_spell = Window.partitionBy("feed_id", "product_id", "first_day").orderBy("place")
+    return (spells.join(best, period).where("substitute_id != product_id").withColumn("rank", F.row_number().over(by_spell))
+            .where(F.col("rank") <= SUBSTITUTES)
+            .select("feed_id", "product_id", "first_day", "last_day", "rank", "substitute_id", "quantity", "before"))
+
+
+STOCKOUT_SUBSTITUTES_SQL = "WITH s AS (" + STOCKOUT_SPELLS_SQL + """),
+o AS (SELECT DISTINCT order_id, order_date, product_id, quantity FROM shop_order),
+q AS (SELECT s.feed_id, s.product_id, s.first_day, s.last_day, o.product_id AS substitute_id,
+             CAST(coalesce(sum(o.quantity) FILTER (WHERE o.order_date >= s.first_day), 0) AS BIGINT) AS quantity,
+             CAST(coalesce(sum(o.quantity) FILTER (WHERE o.order_date < s.first_day), 0) AS BIGINT) AS before
+      FROM s JOIN product p ON p.product_id = s.product_id
+           JOIN product other ON other.department_id = p.department_id AND other.product_id <> p.product_id
+           JOIN o ON o.product_id = other.product_id AND o.order_date <= s.last_day
+                     AND o.order_date >= s.first_day - CAST(s.last_day - s.first_day + 1 AS INTEGER)
+      GROUP BY ALL),
+r AS (SELECT *, row_number() OVER (PARTITION BY feed_id, product_id, first_day ORDER BY quantity - before DESC, substitute_id) AS rank
+      FROM q WHERE quantity > before)
+SELECT feed_id, product_id, first_day, last_day, rank, substitute_id, quantity, before FROM r WHERE rank <= 3
+"""
+
+
 def film_peak_demand_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     t = load_tables(spark, tables_dir, ["film", "inventory", "rental"])
     return film_peak_demand(t["film"], t["inventory"], t["rental"])
@@ -90,3 +139,8 @@ def film_peak_demand_job(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def stockout_spells_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     return stockout_spells(load_tables(spark, tables_dir, ["stock_feed"])["stock_feed"])
+
+
+def stockout_substitutes_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    t = load_tables(spark, tables_dir, ["stock_feed", "shop_order", "product"])
+    return stockout_substitutes(t["stock_feed"], t["shop_order"], t["product"])

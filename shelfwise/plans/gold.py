@@ -11,6 +11,7 @@ from shelfwise.operators.dedup import dedup
 from shelfwise.operators.versions import replace_table
 from shelfwise.plans.layers import DEFAULT_BATCH_DATE, as_date
 from shelfwise.plans.rental import distinct_payments, distinct_rentals
+from shelfwise.plans.shop import STOCK_ACCEPTED_CTE, distinct_orders, stock_reports
 from shelfwise.session import lasting_dir
 from shelfwise.sources.csv import COPY_OPTIONS, read_copy_csv
 from shelfwise.sources.tables import TABLES, load_tables
@@ -52,6 +53,41 @@ def rental_fact_table_job(spark: SparkSession, tables_dir: str, root: str | None
     return spark.read.parquet(replace_table(facts, f"{root or lasting_dir(spark, tables_dir)}/gold/rental_fact"))
 
 
+def order_facts(shop_order: DataFrame, client: DataFrame, product: DataFrame, aisle: DataFrame, department: DataFrame,
+                stock_feed: DataFrame) -> DataFrame:
+    """One wide row per order: its client, product, aisle and department, and how many feeds lacked the product that day.
+
+    No order is dropped; where a key is NULL or unknown, the columns it leads to are NULL.
+    """
+    out = (stock_reports(stock_feed).groupBy("product_id", F.col("batch_date").alias("order_date"))
+           .agg(F.count(F.lit(1)).alias("feeds_out")))
+    products = (product.select("product_id", "product_name", "aisle_id", "department_id")
+                .join(aisle.select("aisle_id", "aisle"), "aisle_id", "left")
+                .join(department.select("department_id", "department"), "department_id", "left"))
+    return (distinct_orders(shop_order).join(products, "product_id", "left").join(out, ["product_id", "order_date"], "left")
+            .join(client.select("client_id", "full_name"), "client_id", "left")
+            .select("order_id", "order_date", "client_id", "full_name", "product_id", "product_name", "aisle_id", "aisle",
+                    "department_id", "department", "quantity", F.coalesce("feeds_out", F.lit(0)).cast("bigint").alias("feeds_out")))
+
+
+ORDER_FACTS_SQL = "WITH " + STOCK_ACCEPTED_CTE + """,
+s AS (SELECT product_id, batch_date, count(DISTINCT feed_id) AS feeds_out FROM items WHERE product_id IS NOT NULL GROUP BY 1, 2)
+SELECT o.order_id, o.order_date, o.client_id, c.full_name, o.product_id, p.product_name, p.aisle_id, a.aisle, p.department_id,
+       d.department, o.quantity, coalesce(s.feeds_out, 0) AS feeds_out
+FROM (SELECT DISTINCT * FROM shop_order) o LEFT JOIN client c ON c.client_id = o.client_id
+     LEFT JOIN product p ON p.product_id = o.product_id LEFT JOIN aisle a ON a.aisle_id = p.aisle_id
+     LEFT JOIN department d ON d.department_id = p.department_id
+     LEFT JOIN s ON s.product_id = o.product_id AND s.batch_date = o.order_date
+"""
+
+
+def order_fact_table_job(spark: SparkSession, tables_dir: str, root: str | None = None) -> DataFrame:
+    """Write the order facts as the current gold table below ``root`` and read it back."""
+    t = load_tables(spark, tables_dir, [*SHOP_DATABASE, "stock_feed"])
+    facts = order_facts(t["shop_order"], t["client"], t["product"], t["aisle"], t["department"], t["stock_feed"])
+    return spark.read.parquet(replace_table(facts, f"{root or lasting_dir(spark, tables_dir)}/gold/order_fact"))
+
+
 def shop_tables_to_silver(spark: SparkSession, tables: dict[str, DataFrame], batch_date, root: str) -> DataFrame:
     """Copy each table whole to the batch date's bronze, refine that copy to silver, and count the rows of both.
 

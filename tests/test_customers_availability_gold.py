@@ -11,6 +11,8 @@ CASES = [
     (customers.products_ordered_together_job, customers.PRODUCTS_ORDERED_TOGETHER_SQL),
     (availability.film_peak_demand_job, availability.FILM_PEAK_DEMAND_SQL),
     (availability.stockout_spells_job, availability.STOCKOUT_SPELLS_SQL),
+    (availability.stockout_substitutes_job, availability.STOCKOUT_SUBSTITUTES_SQL),
+    (gold.order_fact_table_job, gold.ORDER_FACTS_SQL),
     (gold.rental_fact_table_job, gold.RENTAL_FACTS_SQL),
     (gold.shop_tables_to_silver_job, gold.SHOP_TABLES_TO_SILVER_SQL),
 ]
