@@ -1,4 +1,4 @@
-"""Join operators: bridge (M:N) joins, anti joins with and without SQL NULL semantics, semi joins.
+"""Join operators: anti joins with and without SQL NULL semantics, semi joins.
 
 All are equi-joins; Catalyst and adaptive execution choose broadcast or shuffle from the measured sizes,
 so no side is broadcast here unless its size is bounded by construction.
@@ -10,11 +10,6 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 
-def bridge_join(left: DataFrame, bridge: DataFrame, right: DataFrame, left_key: str, right_key: str) -> DataFrame:
-    """``left ⋈ bridge ⋈ right`` through an M:N link table; every bridge row counts as it stands."""
-    return bridge.join(left, left_key, "inner").join(right, right_key, "inner")
-
-
 def semi_join(left: DataFrame, right: DataFrame, on) -> DataFrame:
     """Rows of ``left`` with at least one match in ``right`` (``IN``/``EXISTS``), each left row once."""
     return left.join(right, on, "left_semi")

@@ -2,7 +2,7 @@
 
 Readers follow the log, so they find the old table or the new one, whole, wherever a job stops. A table may have
 numbered parts (hash buckets, say); an entry then replaces only the parts it names. Nothing is overwritten or
-removed here: folders that are no longer current stay until the store's own retention rules drop them.
+removed here; :func:`outdated_folders` names what whoever tidies the store may drop.
 One job at a time may write a table.
 """
 
@@ -38,6 +38,20 @@ def current_parts(spark: SparkSession, path: str) -> dict[int, str]:
     return {r.part: f"{path}/{r.folder}" for r in newest.collect()}
 
 
+def outdated_folders(spark: SparkSession, path: str) -> list[str]:
+    """Folders of the table at ``path`` that were current once and hold no current part any more, oldest first.
+
+    Age says nothing here: a table that is rarely written has an old folder that is current. Readers that started before
+    the last switch may still use its predecessor.
+    """
+    log = read_if_written(spark, f"{path}/log", _LOG_DDL)
+    if log is None:
+        return []
+    current = set(current_parts(spark, path).values())
+    folders = [f"{path}/{r.folder}" for r in log.select("number", "folder").orderBy("number").collect()]
+    return [folder for folder in folders if folder not in current]
+
+
 def make_current(spark: SparkSession, path: str, folder: str, parts: Iterable[int] = (0,)) -> None:
     """Switch the named parts to ``folder``, a complete folder below ``path``, by one new log file."""
     log = read_if_written(spark, f"{path}/log", _LOG_DDL)

@@ -9,9 +9,10 @@
 
 from __future__ import annotations
 
+import datetime as dt
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
 
 
@@ -45,7 +46,25 @@ def overwrite_partitions(df: DataFrame, path: str, by: Sequence[str], fmt: str =
      .partitionBy(*by).format(fmt).save(path))
 
 
-def overwrite_json_dates(df: DataFrame, dates: DataFrame, path: str, date_col: str = "batch_date") -> None:
+def overwrite_dates(df: DataFrame, dates: Sequence[dt.date], path: str, date_col: str = "batch_date") -> None:
+    """Replace the partitions of all ``dates`` in the Parquet table at ``path`` by the rows of ``df``.
+
+    Writing replaces only partitions that get rows. A date that has none any more then gets an empty file in place of its
+    old ones.
+    """
+    written = Observation()
+    overwrite_partitions(df.observe(written, F.array_join(F.collect_set(F.col(date_col).cast("string")), ",").alias("dates")),
+                         path, [date_col])
+    left = {str(day) for day in dates} - set((written.get["dates"] or "").split(","))
+    if not left:
+        return
+    spark = df.sparkSession
+    stored = spark.read.schema(df.schema).parquet(path).select(F.col(date_col).cast("string").alias("day")).distinct()
+    for day in sorted(left & {r.day for r in stored.collect()}):
+        spark.createDataFrame([], df.drop(date_col).schema).write.mode("overwrite").parquet(f"{path}/{date_col}={day}")
+
+
+def overwrite_json_dates(df: DataFrame, dates: Sequence[dt.date], path: str, date_col: str = "batch_date") -> None:
     """Replace the partitions of all ``dates`` by the rows of ``df`` as JSON lines, one object a row.
 
     A date without rows must lose its old ones too, but only partitions that are written get replaced. So each
@@ -54,5 +73,5 @@ def overwrite_json_dates(df: DataFrame, dates: DataFrame, path: str, date_col: s
     fields = F.struct(*[c for c in df.columns if c != date_col])
     lines = df.select(F.to_json(fields, {"dateFormat": "yyyy-MM-dd", "ignoreNullFields": "false"}).alias("value"),
                       date_col)
-    blank = dates.select(F.lit("").alias("value"), date_col).distinct()
+    blank = df.sparkSession.createDataFrame([("", day) for day in dates], f"value string, {date_col} date")
     overwrite_partitions(lines.union(blank), path, [date_col], fmt="text")

@@ -7,14 +7,12 @@ from functools import reduce
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shelfwise.operators.dedup import dedup
 from shelfwise.operators.versions import replace_table
-from shelfwise.plans.layers import DEFAULT_BATCH_DATE, as_date
+from shelfwise.plans.layers import DEFAULT_BATCH_DATE, copy_to_bronze, read_bronze_copy, refine_bronze_date
 from shelfwise.plans.rental import distinct_payments, distinct_rentals
 from shelfwise.plans.shop import STOCK_ACCEPTED_CTE, distinct_orders, stock_reports
 from shelfwise.session import lasting_dir
-from shelfwise.sources.csv import COPY_OPTIONS, read_copy_csv
-from shelfwise.sources.tables import TABLES, load_tables
+from shelfwise.sources.tables import load_tables
 
 SHOP_DATABASE = ("shop_order", "product", "client", "aisle", "department")
 
@@ -94,12 +92,11 @@ def shop_tables_to_silver(spark: SparkSession, tables: dict[str, DataFrame], bat
     Bronze is CSV with a header row at ``<root>/bronze/<table>/dt=<date>``, silver each distinct row once as Parquet at
     ``<root>/silver/<table>``; ``operators.versions`` finds the current folder of either.
     """
-    day = as_date(batch_date)
     counts = []
     for name, table in tables.items():
-        folder = replace_table(table, f"{root}/bronze/{name}/dt={day}", "csv", COPY_OPTIONS)
-        copy = read_copy_csv(spark, folder, TABLES[name].schema)
-        silver = spark.read.parquet(replace_table(dedup(copy), f"{root}/silver/{name}"))
+        copy_to_bronze(table, root, name, batch_date)
+        copy = read_bronze_copy(spark, root, name, batch_date)
+        silver = refine_bronze_date(spark, root, name, batch_date)
         counts.append(copy.agg(F.count(F.lit(1)).alias("bronze_rows"))
                       .select(F.lit(name).alias("table_name"), "bronze_rows",
                               silver.select(F.count(F.lit(1))).scalar().alias("silver_rows")))

@@ -2,14 +2,16 @@
 
 Layout below a root folder::
 
-    bronze/<source>/<table>/dt=<yyyy-mm-dd>/part-*.csv      whole-table or day-slice copies, header row
+    bronze/<table>/dt=<yyyy-mm-dd>/<version>/part-*.csv       whole-table copies of a date, header row
+    extracts/<name>/dt=<yyyy-mm-dd>/<version>/part-*.csv      results for other systems, header row
     bronze/stock_api/items/batch_date=<d>/part-*.txt          landed API items, as JSON lines
     bronze/stock_api/outcomes/batch_date=<d>/part-*.parquet   one row per feed and date: how the fetch went
     quarantine/stock_api/batch_date=<d>/part-*.txt            rejected responses with a reason, as JSON lines
-    silver/<table>/                                            current snapshot, replaced on every run
-    silver/<table>_history/<date col>=<d>/                     every batch kept, one partition per date
+    silver/<table>/<version>/                                  snapshot, replaced on every run
+    silver/stock_history/batch_date=<d>/                       every batch kept, one partition per date
 
-The batch date is always an argument, never the clock, so backfills and reruns are repeatable.
+The batch date is always an argument, never the clock, so backfills and reruns are repeatable: they replace their own
+date and leave others. ``operators.versions`` finds the current version of a folder that has them.
 """
 
 from __future__ import annotations
@@ -17,16 +19,17 @@ from __future__ import annotations
 import datetime as dt
 from collections.abc import Iterable
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import DateType, StructField, StructType
 
 from shelfwise.operators.dedup import dedup
 from shelfwise.operators.merge import upsert
-from shelfwise.operators.versions import read_if_written, replace_table
-from shelfwise.operators.writes import overwrite_json_dates, overwrite_partitions
+from shelfwise.operators.versions import current_parts, read_if_written, replace_table
+from shelfwise.operators.writes import overwrite_dates, overwrite_json_dates
 from shelfwise.session import lasting_dir, run_dir
 from shelfwise.sources import stock_api
+from shelfwise.sources.api_source import recorded_answers
 from shelfwise.sources.csv import COPY_OPTIONS, read_copy_csv, read_csv_inferred, write_copy_csv
 from shelfwise.sources.tables import TABLES, load_tables, read_table
 
@@ -53,6 +56,18 @@ def _with_dt(schema: StructType, col: str = "dt") -> StructType:
 
 # ---- bronze: database copies ---------------------------------------------------------------------------
 
+def copy_to_bronze(df: DataFrame, root: str, table: str, batch_date) -> None:
+    """Copy a whole table to the bronze of a batch date; a rerun replaces that date, also by an empty table."""
+    replace_table(df, f"{root}/bronze/{table}/dt={as_date(batch_date)}", "csv", COPY_OPTIONS)
+
+
+def read_bronze_copy(spark: SparkSession, root: str, table: str, batch_date) -> DataFrame:
+    """The current copy of a table for a batch date, read with the registry schema (never inferred), with its date as dt."""
+    day = as_date(batch_date)
+    folder = current_parts(spark, f"{root}/bronze/{table}/dt={day}")[0]
+    return read_copy_csv(spark, folder, TABLES[table].schema).withColumn("dt", F.lit(day))
+
+
 def land_table(df: DataFrame, bronze_root: str, table: str, batch_date) -> str:
     """Copy a whole table into ``bronze/<table>/dt=<batch_date>`` as COPY-style CSV; rerun replaces that date."""
     d = as_date(batch_date)
@@ -97,41 +112,41 @@ def refine(df: DataFrame, silver_path: str) -> DataFrame:
     return df.sparkSession.read.parquet(replace_table(dedup(df), silver_path))
 
 
-def refine_bronze_date(spark: SparkSession, bronze_path: str, table: str, batch_date, silver_path: str) -> DataFrame:
-    """Bronze CSV of one date, read with the registry schema (never inferred), to a silver snapshot."""
-    schema = TABLES[table].schema
-    raw = read_bronze(spark, bronze_path, schema, batch_date).select(*schema.fieldNames())
-    return refine(raw, silver_path)
+def refine_bronze_date(spark: SparkSession, root: str, table: str, batch_date) -> DataFrame:
+    """The bronze copy of one date to the table's silver snapshot."""
+    return refine(read_bronze_copy(spark, root, table, batch_date).drop("dt"), f"{root}/silver/{table}")
 
 
 # ---- bronze: out-of-stock API --------------------------------------------------------------------------
 
-def _date_filter(df: DataFrame, dates) -> DataFrame:
+def _days(feed: DataFrame, dates) -> list[dt.date]:
+    """The given batch dates, or all in the feed."""
     if dates is None:
-        return df
-    if isinstance(dates, Column):
-        return df.where(F.col("batch_date") == dates)
-    return df.where(F.col("batch_date").isin([as_date(d) for d in dates]))
+        return [r.batch_date for r in feed.select("batch_date").distinct().collect()]
+    return sorted({as_date(d) for d in dates})
+
+
+def _date_filter(df: DataFrame, dates) -> DataFrame:
+    return df if dates is None else df.where(F.col("batch_date").isin([as_date(d) for d in dates]))
 
 
 def land_stock_feed(stock_feed: DataFrame, root: str, dates=None) -> dict[str, str]:
     """Land accepted API items per batch date, with a per feed-date outcome log and a quarantine.
 
-    ``dates``: list of batch dates (default all) or a Column. Rerunning a date replaces only that date in
-    all three areas, also where it has no items or no rejected responses any more: such a date exists and
-    reads as an empty, typed set of rows.
+    ``dates``: batch dates, by default all in the feed. Rerunning a date replaces only that date in all three areas, also
+    where it has no items, no rejected responses or no fetch at all any more: it then reads as an empty, typed set of rows.
     """
     feed = _date_filter(stock_feed, dates)
+    days = _days(feed, dates)
     paths = {"items": f"{root}/bronze/stock_api/items", "outcomes": f"{root}/bronze/stock_api/outcomes",
              "quarantine": f"{root}/quarantine/stock_api"}
-    landed = feed.select("batch_date")
-    overwrite_json_dates(stock_api.landed_items(feed), landed, paths["items"])
+    overwrite_json_dates(stock_api.landed_items(feed), days, paths["items"])
     outcomes = stock_api.fetch_outcomes(feed)
-    overwrite_partitions(outcomes, paths["outcomes"], ["batch_date"])
+    overwrite_dates(outcomes, days, paths["outcomes"])
     bad = (outcomes.where(F.col("outcome").isin("error", "failed"))
            .join(feed.select(F.col("fetch_id").alias("accepted_fetch_id"), "body"), "accepted_fetch_id", "left")
            .withColumn("reason", F.when(F.col("outcome") == "error", "error_body").otherwise("no_accepted_fetch")))
-    overwrite_json_dates(bad.select("feed_id", "batch_date", "accepted_fetch_id", "reason", "body"), landed,
+    overwrite_json_dates(bad.select("feed_id", "batch_date", "accepted_fetch_id", "reason", "body"), days,
                          paths["quarantine"])
     return paths
 
@@ -154,10 +169,14 @@ def stock_silver_snapshot(items: DataFrame, silver_path: str) -> DataFrame:
     return refine(items.select("feed_id", "product_id"), silver_path)
 
 
-def stock_silver_history(items: DataFrame, history_path: str) -> DataFrame:
-    """Silver history: distinct (feed_id, batch_date, product_id), one partition per batch date."""
-    overwrite_partitions(items.select("feed_id", "batch_date", "product_id").distinct(), history_path,
-                         ["batch_date"])
+def stock_silver_history(items: DataFrame, dates: Iterable, history_path: str) -> DataFrame:
+    """Silver history: distinct (feed_id, batch_date, product_id), one partition per batch date.
+
+    Each of ``dates`` is replaced by what ``items`` holds of it, though that be nothing; other dates stay.
+    """
+    days = [as_date(d) for d in dates]
+    rows = items.select("feed_id", "batch_date", "product_id").where(F.col("batch_date").isin(days)).distinct()
+    overwrite_dates(rows, days, history_path)
     return (items.sparkSession.read.schema("feed_id BIGINT, product_id BIGINT, batch_date DATE")
             .parquet(history_path).select("feed_id", "batch_date", "product_id"))
 
@@ -201,22 +220,35 @@ def silver_film_actor_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     return refine(read_table(spark, tables_dir, "film_actor"), lasting_dir(spark, tables_dir) + "/silver/film_actor")
 
 
-def silver_product_job(spark: SparkSession, tables_dir: str, batch_date=DEFAULT_BATCH_DATE) -> DataFrame:
-    """Land the products of a batch date in bronze, then refine that date to silver."""
-    path = land_table(read_table(spark, tables_dir, "product"), run_dir(spark, "bronze"), "product", batch_date)
-    return refine_bronze_date(spark, path, "product", batch_date, lasting_dir(spark, tables_dir) + "/silver/product")
+def _bronze_job(spark: SparkSession, tables_dir: str, table: str, batch_date, root: str | None) -> DataFrame:
+    root = root or lasting_dir(spark, tables_dir)
+    copy_to_bronze(read_table(spark, tables_dir, table), root, table, batch_date)
+    return read_bronze_copy(spark, root, table, batch_date)
+
 
+def shop_order_to_bronze_job(spark: SparkSession, tables_dir: str, batch_date=DEFAULT_BATCH_DATE,
+                             root: str | None = None) -> DataFrame:
+    return _bronze_job(spark, tables_dir, "shop_order", batch_date, root)
 
-def shop_order_to_bronze_job(spark: SparkSession, tables_dir: str, batch_date=DEFAULT_BATCH_DATE) -> DataFrame:
-    root = run_dir(spark, "bronze")
-    path = land_table(read_table(spark, tables_dir, "shop_order"), root, "shop_order", batch_date)
-    return read_bronze(spark, path, TABLES["shop_order"].schema, batch_date)
 
+def product_to_bronze_job(spark: SparkSession, tables_dir: str, batch_date=DEFAULT_BATCH_DATE,
+                          root: str | None = None) -> DataFrame:
+    return _bronze_job(spark, tables_dir, "product", batch_date, root)
 
-def product_to_bronze_job(spark: SparkSession, tables_dir: str, batch_date=DEFAULT_BATCH_DATE) -> DataFrame:
-    root = run_dir(spark, "bronze")
-    path = land_table(read_table(spark, tables_dir, "product"), root, "product", batch_date)
-    return read_bronze(spark, path, TABLES["product"].schema, batch_date)
+
+def _silver_job(spark: SparkSession, tables_dir: str, table: str, batch_date) -> DataFrame:
+    """Copy the table to the bronze of a batch date, then refine that date to silver."""
+    root = lasting_dir(spark, tables_dir)
+    copy_to_bronze(read_table(spark, tables_dir, table), root, table, batch_date)
+    return refine_bronze_date(spark, root, table, batch_date)
+
+
+def silver_product_job(spark: SparkSession, tables_dir: str, batch_date=DEFAULT_BATCH_DATE) -> DataFrame:
+    return _silver_job(spark, tables_dir, "product", batch_date)
+
+
+def silver_shop_order_job(spark: SparkSession, tables_dir: str, batch_date=DEFAULT_BATCH_DATE) -> DataFrame:
+    return _silver_job(spark, tables_dir, "shop_order", batch_date)
 
 
 def initial_full_load_job(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -231,27 +263,22 @@ def initial_full_load_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     return parts[0].unionByName(parts[1])
 
 
-def daily_orders_extract_job(spark: SparkSession, tables_dir: str, order_date=DEFAULT_ORDER_DATE) -> DataFrame:
+def daily_orders_extract_job(spark: SparkSession, tables_dir: str, order_date=DEFAULT_ORDER_DATE,
+                             root: str | None = None) -> DataFrame:
     t = load_tables(spark, tables_dir, ["shop_order", "product"])
-    out = daily_orders(t["shop_order"], t["product"], order_date)
-    path = run_dir(spark, "extracts") + "/daily_orders"
-    write_copy_csv(out.withColumn("dt", F.col("order_date")), path, partition_by=["dt"], spread_by="order_id",
-                   files_per_partition=8)
-    schema = StructType.fromDDL(DAILY_ORDERS_SCHEMA)
-    return read_bronze(spark, path, schema, order_date).select(*schema.fieldNames())
+    path = f"{root or lasting_dir(spark, tables_dir)}/extracts/daily_orders/dt={as_date(order_date)}"
+    folder = replace_table(daily_orders(t["shop_order"], t["product"], order_date), path, "csv", COPY_OPTIONS)
+    return read_copy_csv(spark, folder, DAILY_ORDERS_SCHEMA)
 
 
-def silver_shop_order_job(spark: SparkSession, tables_dir: str, batch_date=DEFAULT_BATCH_DATE) -> DataFrame:
-    root = run_dir(spark, "layers")
-    bronze = land_table(read_table(spark, tables_dir, "shop_order"), root + "/bronze", "shop_order", batch_date)
-    return refine_bronze_date(spark, bronze, "shop_order", batch_date,
-                              lasting_dir(spark, tables_dir) + "/silver/shop_order")
+def stock_feed_to_bronze_job(spark: SparkSession, tables_dir: str, dates=None, root: str | None = None) -> DataFrame:
+    paths = land_stock_feed(read_table(spark, tables_dir, "stock_feed"), root or lasting_dir(spark, tables_dir), dates)
+    return read_stock_items(spark, paths["items"], paths["outcomes"], dates)
 
 
-def stock_feed_to_bronze_job(spark: SparkSession, tables_dir: str, dates=None) -> DataFrame:
-    root = run_dir(spark, "layers")
-    paths = land_stock_feed(read_table(spark, tables_dir, "stock_feed"), root, dates)
-    return read_stock_items(spark, paths["items"], paths["outcomes"], dates)
+def stock_api_extract_job(spark: SparkSession, tables_dir: str, dates=None) -> DataFrame:
+    """The API's answer for every feed and each of the dates (default: all), asked with one renewal of an expired token."""
+    return recorded_answers(_date_filter(read_table(spark, tables_dir, "stock_feed"), dates))
 
 
 def stock_bronze_to_silver_job(spark: SparkSession, tables_dir: str, batch_date=None) -> DataFrame:
@@ -259,17 +286,19 @@ def stock_bronze_to_silver_job(spark: SparkSession, tables_dir: str, batch_date=
     feed = read_table(spark, tables_dir, "stock_feed")
     if batch_date is None:
         batch_date = feed.select(F.max("batch_date")).first()[0]
-    root = run_dir(spark, "layers")
+    root = lasting_dir(spark, tables_dir)
     paths = land_stock_feed(feed, root, [batch_date])
     items = read_stock_items(spark, paths["items"], paths["outcomes"], [batch_date])
-    return stock_silver_snapshot(items, lasting_dir(spark, tables_dir) + "/silver/stock")
+    return stock_silver_snapshot(items, root + "/silver/stock")
 
 
-def stock_silver_history_job(spark: SparkSession, tables_dir: str) -> DataFrame:
-    root = run_dir(spark, "layers")
-    paths = land_stock_feed(read_table(spark, tables_dir, "stock_feed"), root)
-    items = read_stock_items(spark, paths["items"], paths["outcomes"])
-    return stock_silver_history(items, root + "/silver/stock_history")
+def stock_silver_history_job(spark: SparkSession, tables_dir: str, dates=None, root: str | None = None) -> DataFrame:
+    """Land the given batch dates (default: all in the feed) and bring their part of the history up to date."""
+    feed = read_table(spark, tables_dir, "stock_feed")
+    root, days = root or lasting_dir(spark, tables_dir), _days(feed, dates)
+    paths = land_stock_feed(feed, root, days)
+    items = read_stock_items(spark, paths["items"], paths["outcomes"], days)
+    return stock_silver_history(items, days, root + "/silver/stock_history")
 
 
 def copy_csv_roundtrip_patron_job(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -315,6 +344,13 @@ WITH acc AS (SELECT feed_id, batch_date, arg_max(fetch_id, (fetched_at, fetch_id
 STOCK_BRONZE_TO_SILVER_SQL = _LATEST_ITEMS + """
 SELECT DISTINCT feed_id, product_id FROM items WHERE batch_date = (SELECT max(batch_date) FROM stock_feed)
 """
+STOCK_API_EXTRACT_SQL = """
+WITH a AS (SELECT *, row_number() OVER w AS n, lead(fetch_id) OVER w AS next_id
+           FROM stock_feed WINDOW w AS (PARTITION BY feed_id, batch_date ORDER BY fetched_at, fetch_id)),
+     k AS (SELECT feed_id, batch_date, CASE WHEN status = 401 AND next_id IS NOT NULL THEN 2 ELSE 1 END AS requests FROM a WHERE n = 1)
+SELECT k.feed_id, k.batch_date, k.requests, a.fetch_id, a.status, CASE WHEN a.status < 400 THEN a.body END AS body
+FROM k JOIN a ON a.feed_id = k.feed_id AND a.batch_date = k.batch_date AND a.n = k.requests
+"""
 STOCK_SILVER_HISTORY_SQL = _LATEST_ITEMS + "SELECT DISTINCT feed_id, batch_date, product_id FROM items"
 
 
@@ -364,5 +400,5 @@ def land_api_dates(spark: SparkSession, source_name: str, dates, root: str) -> s
     ds = [as_date(d) for d in dates]
     items = spark.read.format(source_name).option("dates", ",".join(map(str, ds))).load()
     path = f"{root}/bronze/api/{source_name}"
-    overwrite_json_dates(items, spark.createDataFrame([(d,) for d in ds], "batch_date date"), path)
+    overwrite_json_dates(items, ds, path)
     return path

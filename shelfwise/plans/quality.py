@@ -7,8 +7,9 @@ from pyspark.sql import functions as F
 
 from shelfwise.functions import count_when, month_start, whole_days_between
 from shelfwise.operators.dedup import dedup, dedup_copies
+from shelfwise.operators.versions import replace_table
 from shelfwise.operators.writes import overwrite_partitions, write_snapshot
-from shelfwise.session import run_dir
+from shelfwise.session import lasting_dir, run_dir
 from shelfwise.sources.tables import TABLES, load_tables
 
 LATE_AFTER_DAYS = 30
@@ -83,14 +84,11 @@ def late_rental_arrivals_job(spark: SparkSession, tables_dir: str) -> DataFrame:
 def rental_validation_quarantine_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Valid rows to the silver rental table, invalid rows with their reason to a quarantine table."""
     t = load_tables(spark, tables_dir, ["rental", "inventory", "patron"])
-    root = run_dir(spark, "quality")
-    checked = validate_rentals(t["rental"], t["inventory"], t["patron"])
-    path = root + "/checked"
-    write_snapshot(checked, path)  # one evaluation feeds both tables
+    path = run_dir(spark, "quality") + "/checked"
+    write_snapshot(validate_rentals(t["rental"], t["inventory"], t["patron"]), path)  # one evaluation feeds both tables
     checked = spark.read.parquet(path)
-    write_snapshot(checked.where("valid").select(*TABLES["rental"].columns), root + "/silver/rental")
-    write_snapshot(checked.where("NOT valid").drop("valid"), root + "/quarantine/rental")
-    main = spark.read.parquet(root + "/silver/rental").select("rental_id", F.lit(True).alias("valid"),
-                                                              F.lit(None).cast("string").alias("reason"))
-    bad = spark.read.parquet(root + "/quarantine/rental").select("rental_id", F.lit(False).alias("valid"), "reason")
-    return main.unionByName(bad)
+    root = lasting_dir(spark, tables_dir)
+    good = spark.read.parquet(replace_table(checked.where("valid").select(*TABLES["rental"].columns), root + "/silver/rental"))
+    bad = spark.read.parquet(replace_table(checked.where("NOT valid").drop("valid"), root + "/quarantine/rental"))
+    return (good.select("rental_id", F.lit(True).alias("valid"), F.lit(None).cast("string").alias("reason"))
+            .unionByName(bad.select("rental_id", F.lit(False).alias("valid"), "reason")))

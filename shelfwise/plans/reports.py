@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shelfwise.functions import contains_text, count_when, starts_with_ci
+from shelfwise.operators.dedup import union_branches
 from shelfwise.operators.joins import anti_join, semi_join
 from shelfwise.operators.ranking import arg_max, top_k_with_ties, top_n
 from shelfwise.sources.tables import load_tables
@@ -224,8 +225,8 @@ def top_category_in_city_groups(tables: dict[str, DataFrame]) -> DataFrame:
                .join(t["category"].select("category_id", "name"), "category_id", "inner"))
     branch_a = arg_max(per_cat.withColumnRenamed("a_amount", "amount"), "amount", ["name", "category_id"])
     branch_d = arg_max(per_cat.withColumnRenamed("dash_amount", "amount"), "amount", ["name", "category_id"])
-    return (branch_a.select("name", "amount", F.lit(A_GROUP).alias("details"))
-            .unionByName(branch_d.select("name", "amount", F.lit(DASH_GROUP).alias("details"))))
+    return union_branches(branch_a.select("name", "amount", F.lit(A_GROUP).alias("details")),
+                          branch_d.select("name", "amount", F.lit(DASH_GROUP).alias("details")), distinct=True)
 
 
 TOP_CATEGORY_IN_CITY_GROUPS_SQL = """

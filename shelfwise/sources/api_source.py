@@ -13,7 +13,12 @@ from __future__ import annotations
 
 import datetime as dt
 import json
+from collections.abc import Iterator
+from itertools import count
 
+import pandas as pd
+from pyspark.sql import DataFrame, Window
+from pyspark.sql import functions as F
 from pyspark.sql.datasource import DataSource, DataSourceReader, InputPartition
 
 SCHEMA = "product_id BIGINT, date DATE, batch_date DATE"
@@ -42,12 +47,51 @@ def _as_date(v):
         return None
 
 
-def fetch_with_retry(fetch, auth, date: str):
-    """(status, body) after at most one re-authentication on 401."""
-    status, body = fetch(date, auth())
-    if status == 401:
-        status, body = fetch(date, auth())
-    return status, body
+def fetch_with_retry(fetch, auth, request):
+    """The answer to a request, (status, body, ...), after at most one re-authentication on 401.
+
+    If the repeated request gets no answer at all (None), the first one stands.
+    """
+    answer = fetch(request, auth())
+    if answer[0] == 401:
+        answer = fetch(request, auth()) or answer
+    return answer
+
+
+ANSWER_DDL = "feed_id BIGINT, batch_date DATE, requests INT, fetch_id BIGINT, status INT, body STRING"
+
+
+def recorded_answers(stock_feed: DataFrame) -> DataFrame:
+    """Run the requests for each feed and date of a recorded API again: what each got, and with how many requests.
+
+    A feed's recorded answers for a date are given out in the order in which they came. Later ones than a request and its
+    one repetition are never asked for, so they are dropped before the answers of a date are put together. The body of a
+    failed request (status 400 or more) is NULL.
+    """
+    in_order = Window.partitionBy("feed_id", "batch_date").orderBy("fetched_at", "fetch_id")
+    asked = stock_feed.withColumn("number", F.row_number().over(in_order)).where(F.col("number") <= 2)
+    answers = asked.groupBy("feed_id", "batch_date").agg(
+        F.sort_array(F.collect_list(F.struct("number", "status", "body", "fetch_id"))).alias("answers"))
+
+    def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for batch in batches:
+            rows = []
+            for feed_id, batch_date, recorded in batch.itertuples(index=False):
+                left, tokens = iter(recorded), count(1)
+                given = []
+
+                def fetch(request, token, left=left, given=given):
+                    answer = next(left, None)
+                    if answer is None:
+                        return None
+                    given.append(token)
+                    return answer["status"], answer["body"], answer["fetch_id"]
+
+                status, body, fetch_id = fetch_with_retry(fetch, tokens.__next__, (feed_id, batch_date))
+                rows.append((feed_id, batch_date, len(given), fetch_id, status, body if status < 400 else None))
+            yield pd.DataFrame(rows, columns=["feed_id", "batch_date", "requests", "fetch_id", "status", "body"])
+
+    return answers.mapInPandas(run, ANSWER_DDL)
 
 
 def parse_items(body: str, batch_date: dt.date):

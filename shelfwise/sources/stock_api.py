@@ -64,19 +64,13 @@ def fetch_outcomes(stock_feed: DataFrame) -> DataFrame:
                     F.coalesce("n_items", F.lit(0)).cast("bigint").alias("n_items")))
 
 
-def landed_items(stock_feed: DataFrame, keep_position: bool = False) -> DataFrame:
+def landed_items(stock_feed: DataFrame) -> DataFrame:
     """Item rows of the accepted array bodies: feed_id, batch_date, product_id, item_date.
 
     Repeated elements stay repeated; ``[]`` and error bodies give no rows.
     """
-    acc = accepted_fetches(stock_feed).select("feed_id", "batch_date", "fetch_id",
-                                              parsed_items(F.col("body")).alias("_items"))
-    exploded = acc.select("feed_id", "batch_date", "fetch_id", F.posexplode("_items").alias("pos", "_e"))
-    cols = [F.col("feed_id"), F.col("batch_date"), F.col("_e.product_id").alias("product_id"),
-            F.col("_e.date").alias("item_date")]
-    if keep_position:
-        cols += [F.col("fetch_id"), F.col("pos")]
-    return exploded.select(*cols)
+    items = accepted_fetches(stock_feed).select("feed_id", "batch_date", F.explode(parsed_items(F.col("body"))).alias("_e"))
+    return items.select("feed_id", "batch_date", F.col("_e.product_id").alias("product_id"), F.col("_e.date").alias("item_date"))
 
 
 def items_as_json(stock_feed: DataFrame) -> DataFrame:

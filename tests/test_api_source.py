@@ -1,6 +1,8 @@
+import datetime as dt
+
 import pytest
 
-from shelfwise.sources.api_source import fetch_with_retry, make_api_source
+from shelfwise.sources.api_source import fetch_with_retry, make_api_source, recorded_answers
 
 # made-up responses for the test: one date's item array, keyed by date
 BODIES = {
@@ -37,6 +39,15 @@ def test_retry_once_then_succeed():
     assert fetch_with_retry(always_401, Auth(), "2024-01-02")[0] == 401
 
 
+def test_recorded_answers_are_asked_for_at_most_twice(spark):
+    # made-up responses for the test: (feed, minute, status)
+    rows = [(1, 1, 200), (1, 2, 200), (2, 1, 401), (2, 2, 200), (3, 1, 401), (3, 2, 401), (3, 3, 200), (4, 1, 401), (5, 1, 500), (5, 2, 200)]
+    feed = spark.createDataFrame([(10 * f + i, f, dt.date(2025, 1, 1), dt.datetime(2025, 1, 1, 0, i), s, f'b{s} "') for f, i, s in rows],
+                                 "fetch_id long, feed_id long, batch_date date, fetched_at timestamp_ntz, status int, body string")
+    found = {r.feed_id: (r.requests, r.fetch_id, r.status, r.body) for r in recorded_answers(feed).collect()}
+    assert found == {1: (1, 11, 200, 'b200 "'), 2: (2, 22, 200, 'b200 "'), 3: (2, 32, 401, None), 4: (1, 41, 401, None), 5: (1, 51, 500, None)}
+
+
 def test_one_partition_per_date_with_reauth(spark):
     spark.dataSource.register(make_api_source(fetch, Auth(), "stock_api_test"))
     df = spark.read.format("stock_api_test").option("dates", "2024-01-01,2024-01-02").load()

@@ -3,6 +3,8 @@ import datetime as dt
 import pytest
 from pyspark.sql import functions as F
 
+from shelfwise.operators.dedup import union_branches
+from shelfwise.operators.versions import current_parts, make_current, outdated_folders
 from shelfwise.plans import layers as m
 from shelfwise.plans import shop
 from shelfwise.session import run_dir
@@ -21,6 +23,7 @@ CASES = [
     (m.daily_orders_extract_job, m.DAILY_ORDERS_EXTRACT_SQL),
     (m.copy_csv_roundtrip_patron_job, m.COPY_CSV_ROUNDTRIP_PATRON_SQL),
     (m.stock_feed_to_bronze_job, shop.STOCK_ITEMS_SQL),
+    (m.stock_api_extract_job, m.STOCK_API_EXTRACT_SQL),
 ]
 
 
@@ -92,6 +95,58 @@ def test_a_rerun_date_loses_its_old_items_and_rejected_responses(spark):
     assert land("[]", item) == ([2, 3], [])
 
 
+def test_history_dates_rerun_without_items_end_up_empty(spark):
+    ddl, root = "feed_id long, batch_date date, product_id long, item_date date", run_dir(spark, "test-history")
+    days = [dt.date(2025, 1, d) for d in (1, 2, 3)]
+
+    def update(items, dates):
+        rows = spark.createDataFrame([(1, day, product, day) for day, product in items], ddl)
+        return sorted((r.batch_date.day, r.product_id) for r in m.stock_silver_history(rows, dates, root).collect())
+
+    assert update([(days[0], 5), (days[0], 5), (days[1], 6), (days[2], 7)], days) == [(1, 5), (2, 6), (3, 7)]
+    assert update([], days[:1]) == [(2, 6), (3, 7)]
+    assert update([(days[2], 8)], days[1:]) == [(3, 8)]
+    assert update([(days[0], 9), (days[1], 9)], days[:1]) == [(1, 9), (3, 8)]
+
+
+def test_a_date_without_any_fetch_loses_its_old_rows(spark, odd):
+    feed, root = read_table(spark, odd, "stock_feed"), run_dir(spark, "test-stock")
+    day = feed.where("status = 200").select(F.max("batch_date")).first()[0]
+    paths = m.land_stock_feed(feed, root)
+    others = m.read_stock_items(spark, paths["items"], paths["outcomes"]).where(F.col("batch_date") != day).count()
+    m.land_stock_feed(feed.where(F.col("batch_date") != day), root, [day])
+    assert spark.read.parquet(paths["outcomes"]).where(F.col("batch_date") == day).count() == 0
+    assert m.read_stock_items(spark, paths["items"], paths["outcomes"]).count() == others
+
+
+def test_dated_jobs_keep_one_copy_a_date(spark, sf0001):
+    root = run_dir(spark, "test-bronze")
+    for job, path in [(m.shop_order_to_bronze_job, "bronze/shop_order"), (m.daily_orders_extract_job, "extracts/daily_orders")]:
+        first = job(spark, sf0001, "2025-06-29", root=root)
+        rows = first.count()
+        other = current_parts(spark, f"{root}/{path}/dt=2025-06-29")
+        assert job(spark, sf0001, "2025-06-30", root=root).count() == job(spark, sf0001, "2025-06-30", root=root).count()
+        assert current_parts(spark, f"{root}/{path}/dt=2025-06-29") == other and first.count() == rows
+        assert len(outdated_folders(spark, f"{root}/{path}/dt=2025-06-30")) == 1
+    counts = [m.stock_feed_to_bronze_job(spark, sf0001, root=root).count() for _ in range(2)]
+    assert counts[0] == counts[1]
+
+
+def test_outdated_folders_never_hold_a_current_part(spark):
+    path = run_dir(spark, "test-versions")
+    assert outdated_folders(spark, path) == []
+    for folder, parts in [("a", [0, 1, 2]), ("b", [1]), ("c", [0, 2]), ("d", [1])]:
+        make_current(spark, path, folder, parts)
+        assert not set(outdated_folders(spark, path)) & set(current_parts(spark, path).values())
+    assert outdated_folders(spark, path) == [f"{path}/a", f"{path}/b"]
+
+
+def test_union_of_branches(spark):
+    one = spark.createDataFrame([(1, None), (1, None), (2, "b")], "k long, v string")
+    assert union_branches(one, one.select("v", "k")).count() == 6
+    assert sorted(map(tuple, union_branches(one, one, distinct=True).collect())) == [(1, None), (2, "b")]
+
+
 def test_copy_csv_keeps_every_value(spark):
     # made-up values for the test: quotes, commas, backslashes, line breaks, blanks, NULL vs empty
     rows = [(1, 'he said "hi", ok', "a\\b", "", None, "01234", "line1\nline2", " x "),
