@@ -2,28 +2,61 @@
 
 A byte-pair vocabulary never merges across a border from a visible character to a following blank, so the
 ids of a text are those of its blank-led words, one after the other. Words repeat far more often than
-texts do: each distinct word goes through the tokenizer once, then comes from a dictionary.
+texts do: each distinct word goes through the tokenizer once, then comes from a dictionary. Arrow splits the texts, numbers
+their distinct words and puts the ids together, so Python handles a word once for some thousand texts.
+
+Most of a tokenizer's time goes into finding the pieces of a text (letters, digits, signs), not into merging them. Words of
+plain letters, digits and signs are therefore cut here and handed to its model directly; all others take the whole way.
 """
 
 from __future__ import annotations
 
+import json
 import os
 import re
-from collections.abc import Iterable, Iterator
+from array import array
+from collections.abc import Callable, Iterable, Iterator
 from functools import lru_cache
 
 import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
 from tokenizers import Tokenizer
 
 ID_BYTES = 4
-_WORD = re.compile(r"[ \n]*[^ \n]+|[ \n]+")
-_OTHER_BLANK = re.compile(r"[^\S \n]")  # tabs, no-break spaces and the like: such texts are encoded whole
-_MEMORY_WORDS = 1_000_000
+# Longer runs of blanks, which a tokenizer may join, other kinds of them, and zero characters: such texts are encoded whole.
+_ODD = r"[\t\v\f\r\x00\x1c-\x1f\x{85}\x{a0}\x{1680}\x{2000}-\x{200a}\x{2028}\x{2029}\x{202f}\x{205f}\x{3000}]|[ \n]{3}|[ \n]{2}\z"
+_MEMORY_WORDS = 500_000
 _LONGEST_KEPT = 100
-_STEP_CHARS = 4_000_000
+_STEP_CHARS = 8_000_000
 _WORDS_A_TEXT, _TEXTS_A_CALL = 500, 10
 _SEPARATOR = " \0"  # stands apart from the words beside it; words that hold a zero character are encoded alone
 
+_LETTERS, _SIGNS = "A-Za-zÀ-ÖØ-öø-ÿ", re.escape("!\"#$%&()*+,-./:;=>?@[\\]^_`{}~")  # no quotes of short forms, no marks of special tokens
+_PLAIN = re.compile(f"[ \n]?[{_LETTERS}0-9{_SIGNS}]+")
+#: How two kinds of tokenizer files cut a text, and what they do to a piece before its bytes are merged.
+_CUTS: dict[str, tuple[Callable[[str], list[str]], Callable[[str], str]]] = {
+    "ByteLevel": (re.compile(f" ?[{_LETTERS}]+| ?[0-9]+| ?[{_SIGNS}]+|\n").findall, str),
+    r"'s|'t|'re|'ve|'m|'ll|'d|[\p{L}]+|[\p{N}]|[^\s\p{L}\p{N}]+": (re.compile(f"[{_LETTERS}]+|[0-9]|[{_SIGNS}]+").findall, str.lower),
+}
+# A byte-level model reads each byte as a visible character: those that are stay, the others follow from 256 on.
+_VISIBLE = [*range(33, 127), *range(161, 173), *range(174, 256)]
+_BYTE_CHARACTERS = {byte: byte for byte in _VISIBLE} | {
+    byte: 256 + i for i, byte in enumerate(byte for byte in range(256) if byte not in _VISIBLE)}
+
+
+def _cut_of(tokenizer: Tokenizer) -> tuple[Callable[[str], list[str]], Callable[[str], str]] | None:
+    """The tokenizer's way to cut a text, if it is one of :data:`_CUTS`."""
+    config = json.loads(tokenizer.to_str())
+    cutter, changes = config["pre_tokenizer"] or {}, [x["type"] for x in (config["normalizer"] or {}).get("normalizers", [])]
+    if cutter.get("type") == "ByteLevel":
+        known = cutter["use_regex"] and not cutter["add_prefix_space"] and config["normalizer"] is None
+        return _CUTS["ByteLevel"] if known else None
+    steps = cutter.get("pretokenizers", [])
+    if [x["type"] for x in steps] == ["Split", "ByteLevel"] and changes == ["NFC", "Replace", "Lowercase"]:
+        return _CUTS.get(steps[0]["pattern"].get("Regex"))
+    return None
+
 
 def tokenizer_file(name: str, folder: str | None = None) -> str:
     """The path of a tokenizer file; without a folder, in the one that TOKENIZER_DIR names."""
@@ -43,35 +76,76 @@ class WordEncoder:
         self._tokenizer.no_padding()
         self._separator = self._tokenizer.encode(_SEPARATOR, add_special_tokens=False).ids
         self._separator_bytes = len(self._separator) * ID_BYTES
+        self._model, self._cut = self._tokenizer.model, _cut_of(self._tokenizer)
         self._ids: dict[str, bytes] = {}
+        self._older: dict[str, bytes] = {}
 
     def encode(self, texts: Iterable[str | None]) -> Iterator[bytes]:
         """The ids of each text as bytes, in order; a null text has none."""
-        waiting: list[list[str]] = []
+        waiting: list[str] = []
         chars = 0
         for text in texts:
-            text = text or ""
-            waiting.append([text] if _OTHER_BLANK.search(text) else _WORD.findall(text))
-            chars += len(text)
+            waiting.append(text or "")
+            chars += len(waiting[-1])
             if chars >= _STEP_CHARS:
                 yield from self._finish(waiting)
                 waiting, chars = [], 0
-        yield from self._finish(waiting)
-
-    def _finish(self, texts: list[list[str]]) -> Iterator[bytes]:
-        if len(self._ids) > _MEMORY_WORDS:
-            self._ids.clear()
-        known = [list(map(self._ids.get, words)) for words in texts]
-        missing = {word for words, ids in zip(texts, known, strict=True) if None in ids
-                   for word, found in zip(words, ids, strict=True) if found is None}
+        if waiting:
+            yield from self._finish(waiting)
+
+    def _finish(self, texts: list[str]) -> Iterator[bytes]:
+        plain = pa.array(texts, pa.large_string())
+        odd = pc.match_substring_regex(plain, _ODD)
+        whole = {i: texts[i] for i in np.flatnonzero(odd.to_numpy(zero_copy_only=False)).tolist()}
+        if whole:
+            plain = pc.if_else(odd, "", plain)
+        for blank in (" ", "\n"):  # a blank belongs to the word after it
+            plain = pc.replace_substring(plain, blank, "\0" + blank)
+        words = pc.split_pattern(plain, "\0")
+        numbered = words.flatten().dictionary_encode()
+        distinct = numbered.dictionary.to_numpy(zero_copy_only=False).tolist()
+        ids = pa.array(self._ids_of(distinct), pa.large_binary()).take(numbered.indices)
+        _, offsets, data = ids.buffers()
+        ends = np.frombuffer(offsets, "<i8")[words.offsets.to_numpy()].tolist()
+        view, found = memoryview(data) if data else b"", self._encode_whole(set(whole.values()))
+        for i, (start, end) in enumerate(zip(ends, ends[1:], strict=False)):
+            yield found[whole[i]] if i in whole else bytes(view[start:end])
+
+    def _ids_of(self, words: list[str]) -> list[bytes]:
+        if len(self._ids) > _MEMORY_WORDS:  # words still in use come back from the older half when they are met again
+            self._ids, self._older = {}, self._ids
+        known = list(map(self._ids.get, words))
+        missing = [word for word, ids in zip(words, known, strict=True) if ids is None]
         new = self._encode_words(missing)
-        for words, ids in zip(texts, known, strict=True):
-            if None in ids:
-                ids = [new[word] if found is None else found for word, found in zip(words, ids, strict=True)]
-            yield b"".join(ids)
-        self._ids.update((word, ids) for word, ids in new.items() if len(word) <= _LONGEST_KEPT)
-
-    def _encode_words(self, words: set[str]) -> dict[str, bytes]:
+        for word, ids in new.items():
+            if len(word) <= _LONGEST_KEPT:
+                self._ids[word] = ids
+        return [new[word] if ids is None else ids for word, ids in zip(words, known, strict=True)]
+
+    def _encode_words(self, words: list[str]) -> dict[str, bytes]:
+        """The ids of each word. Those of a plain word are those of its pieces, which are words too, and shared by many."""
+        new, others = {}, []
+        plain, (pieces_of, change), merge = _PLAIN.fullmatch, self._cut or (None, None), self._model.tokenize
+        for word in words:
+            ids = self._older.get(word)
+            if ids is not None:
+                new[word] = ids
+                continue
+            if pieces_of is None or not plain(word):
+                others.append(word)
+                continue
+            found = []
+            for piece in pieces_of(word):
+                piece = change(piece)
+                ids = new.get(piece) or self._ids.get(piece)
+                if ids is None:
+                    text = piece.encode().decode("latin-1").translate(_BYTE_CHARACTERS)
+                    ids = new[piece] = array("I", [token.id for token in merge(text)]).tobytes()
+                found.append(ids)
+            new[word] = b"".join(found)
+        return new | self._encode_whole(set(others))
+
+    def _encode_whole(self, words: set[str]) -> dict[str, bytes]:
         """Words led by one blank are encoded joined, many a call, and cut apart at the separator's ids."""
         joined = [word for word in words if word[:1] in " \n" and word[1:2] not in " \n" and "\0" not in word]
         alone = list(words.difference(joined))
