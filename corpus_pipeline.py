@@ -6,6 +6,8 @@ shared folder and read again, so a later failure repeats one stage at most.
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame, SparkSession
 
 from shelfwise.llm.decontamination import find_benchmark_passages
@@ -18,10 +20,19 @@ from shelfwise.llm.toxicity import fit_toxicity, score_toxicity
 TOXIC_FROM = 0.5
 
 
+def _judged(docs: DataFrame, judge: Callable[[DataFrame], DataFrame], condition: str) -> DataFrame:
+    """The rows of ``docs`` that ``judge`` adds columns to and ``condition`` then keeps.
+
+    All columns come out as they were, though they be named like those that are added.
+    """
+    names = [name if name in ("doc_id", "text") else f"own_{i}" for i, name in enumerate(docs.columns)]
+    return judge(docs.toDF(*names)).where(condition).select(*names).toDF(*docs.columns)
+
+
 def drop_toxic(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """Documents whose toxicity is below 0.5, by a model of the labelled documents."""
     model = fit_toxicity(docs, spark.read.parquet(f"{tables_dir}/labels.parquet"))
-    return score_toxicity(docs, model).where(f"toxicity < {TOXIC_FROM}").select(docs.columns)
+    return _judged(docs, lambda rows: score_toxicity(rows, model), f"toxicity < {TOXIC_FROM}")
 
 
 def keep_one_of_near_copies(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
@@ -37,7 +48,7 @@ def keep_one_of_near_copies(spark: SparkSession, docs: DataFrame, tables_dir: st
 def drop_contaminated(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """Documents that contain no passage of a benchmark item."""
     items = spark.read.parquet(f"{tables_dir}/benchmark.parquet")
-    return find_benchmark_passages(docs, items).where("size(hit_spans) = 0").select(docs.columns)
+    return _judged(docs, lambda rows: find_benchmark_passages(rows, items), "size(hit_spans) = 0")
 
 
 def pack(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:

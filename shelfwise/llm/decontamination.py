@@ -194,7 +194,9 @@ def find_benchmark_passages(docs: DataFrame, items: DataFrame, window: int = WIN
     words = parts.agg(F.sum(F.length("words"))).first()[0] or 0
     blocks = max(1, -(-words // (6 * _BLOCK_WORDS)))
     struct = "array<struct<start: bigint, end: bigint>>"
-    docs = docs.drop("n_words", "new_spans", "new_items").withColumns({
+    own = docs.drop("n_words", "hit_spans", "item_ids").columns
+    plain = ["text" if name == "text" else f"own_{i}" for i, name in enumerate(own)]  # no name of a column added below
+    docs = docs.select(own).toDF(*plain).withColumns({
         "n_words": F.lit(0).cast("long"), "hit_spans": F.array().cast(struct), "item_ids": F.array().cast("array<long>")})
     for number in range(blocks):
         rows = parts.where(F.pmod(F.xxhash64("item_id", "words"), F.lit(blocks)) == number).collect()  # bounded
@@ -212,7 +214,8 @@ def find_benchmark_passages(docs: DataFrame, items: DataFrame, window: int = WIN
                    concat(slice(done, 1, size(done) - 1), array(named_struct(
                        'start', element_at(done, -1).start, 'end', greatest(element_at(done, -1).end, x.end)))),
                    concat(done, array(x))))"""))
-    return docs
+    added = ["n_words", "hit_spans", "item_ids"]
+    return docs.select(*plain, *added).toDF(*own, *added)
 
 
 def benchmark_hits(spark: SparkSession, tables_dir: str) -> DataFrame:
