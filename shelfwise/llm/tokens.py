@@ -17,6 +17,7 @@ import re
 from array import array
 from collections.abc import Callable, Iterable, Iterator
 from functools import lru_cache
+from operator import attrgetter
 
 import numpy as np
 import pyarrow as pa
@@ -26,7 +27,7 @@ from tokenizers import Tokenizer
 ID_BYTES = 4
 # Longer runs of blanks, which a tokenizer may join, other kinds of them, and zero characters: such texts are encoded whole.
 _ODD = r"[\t\v\f\r\x00\x1c-\x1f\x{85}\x{a0}\x{1680}\x{2000}-\x{200a}\x{2028}\x{2029}\x{202f}\x{205f}\x{3000}]|[ \n]{3}|[ \n]{2}\z"
-_MEMORY_WORDS = 500_000
+_MEMORY_WORDS = 200_000
 _LONGEST_KEPT = 100
 _STEP_CHARS = 8_000_000
 _WORDS_A_TEXT, _TEXTS_A_CALL = 500, 10
@@ -39,6 +40,7 @@ _CUTS: dict[str, tuple[Callable[[str], list[str]], Callable[[str], str]]] = {
     "ByteLevel": (re.compile(f" ?[{_LETTERS}]+| ?[0-9]+| ?[{_SIGNS}]+|\n").findall, str),
     r"'s|'t|'re|'ve|'m|'ll|'d|[\p{L}]+|[\p{N}]|[^\s\p{L}\p{N}]+": (re.compile(f"[{_LETTERS}]+|[0-9]|[{_SIGNS}]+").findall, str.lower),
 }
+_TOKEN_ID = attrgetter("id")
 # A byte-level model reads each byte as a visible character: those that are stay, the others follow from 256 on.
 _VISIBLE = [*range(33, 127), *range(161, 173), *range(174, 256)]
 _BYTE_CHARACTERS = {byte: byte for byte in _VISIBLE} | {
@@ -89,24 +91,28 @@ class WordEncoder:
             chars += len(waiting[-1])
             if chars >= _STEP_CHARS:
                 yield from self._finish(waiting)
-                waiting, chars = [], 0
+                chars = 0
         if waiting:
             yield from self._finish(waiting)
+        pa.default_memory_pool().release_unused()
 
     def _finish(self, texts: list[str]) -> Iterator[bytes]:
         plain = pa.array(texts, pa.large_string())
         odd = pc.match_substring_regex(plain, _ODD)
         whole = {i: texts[i] for i in np.flatnonzero(odd.to_numpy(zero_copy_only=False)).tolist()}
+        texts.clear()  # long steps cost less a text: what a step no longer needs goes at once
         if whole:
             plain = pc.if_else(odd, "", plain)
         for blank in (" ", "\n"):  # a blank belongs to the word after it
             plain = pc.replace_substring(plain, blank, "\0" + blank)
         words = pc.split_pattern(plain, "\0")
-        numbered = words.flatten().dictionary_encode()
-        distinct = numbered.dictionary.to_numpy(zero_copy_only=False).tolist()
-        ids = pa.array(self._ids_of(distinct), pa.large_binary()).take(numbered.indices)
+        borders, numbered = words.offsets, words.flatten().dictionary_encode()
+        distinct, places = numbered.dictionary.to_numpy(zero_copy_only=False).tolist(), numbered.indices
+        del plain, words, numbered
+        ids = pa.array(self._ids_of(distinct), pa.large_binary()).take(places)
         _, offsets, data = ids.buffers()
-        ends = np.frombuffer(offsets, "<i8")[words.offsets.to_numpy()].tolist()
+        ends = np.frombuffer(offsets, "<i8")[borders.to_numpy()].tolist()
+        del distinct, places, borders
         view, found = memoryview(data) if data else b"", self._encode_whole(set(whole.values()))
         for i, (start, end) in enumerate(zip(ends, ends[1:], strict=False)):
             yield found[whole[i]] if i in whole else bytes(view[start:end])
@@ -139,10 +145,11 @@ class WordEncoder:
                 piece = change(piece)
                 ids = new.get(piece) or self._ids.get(piece)
                 if ids is None:
-                    text = piece.encode().decode("latin-1").translate(_BYTE_CHARACTERS)
-                    ids = new[piece] = array("I", [token.id for token in merge(text)]).tobytes()
+                    visible = piece.isascii() and piece[0] not in " \n"  # then each byte is read as itself
+                    text = piece if visible else piece.encode().decode("latin-1").translate(_BYTE_CHARACTERS)
+                    ids = new[piece] = array("I", map(_TOKEN_ID, merge(text))).tobytes()
                 found.append(ids)
-            new[word] = b"".join(found)
+            new[word] = found[0] if len(found) == 1 else b"".join(found)
         return new | self._encode_whole(set(others))
 
     def _encode_whole(self, words: set[str]) -> dict[str, bytes]:
