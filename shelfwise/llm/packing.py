@@ -146,6 +146,7 @@ def pack_documents(docs: DataFrame, tokenizer_path: str, sizes: tuple[int, ...]
                     packer.pack()
                 if len(packer.rows) >= 5000:
                     yield finished()
+        encoder(tokenizer_path).forget()
         packer.pack(last=True)
         if packer.rows:
             yield finished()

@@ -94,6 +94,10 @@ class WordEncoder:
                 chars = 0
         if waiting:
             yield from self._finish(waiting)
+
+    def forget(self) -> None:
+        """Give back the memory of words, so that a process that goes on to other work has room for it."""
+        self._ids, self._older = {}, {}
         pa.default_memory_pool().release_unused()
 
     def _finish(self, texts: list[str]) -> Iterator[bytes]:
@@ -178,5 +182,5 @@ class WordEncoder:
 
 @lru_cache(maxsize=2)
 def encoder(tokenizer_path: str) -> WordEncoder:
-    """One encoder a process, so that its memory of words outlives a task."""
+    """One encoder a process, as reading a tokenizer's file takes long; a task that is done makes it forget its words."""
     return WordEncoder(tokenizer_path)
