@@ -10,7 +10,7 @@ from __future__ import annotations
 import numpy as np
 
 #: Starts each block that belongs to the main text; a private character, so no text holds it by chance.
-MAIN = ""
+MAIN = "\ue000"
 
 _SYLLABLES = ("the an er ing on re ha to of in ti es th en und die ich sch ge ver ein le la que eau ment tion ou é è un de los ar "
               "ción para el ñ or ß ä ü ö st ed is at").split()
