@@ -2,7 +2,8 @@
 
 An ARC file begins with a version block, which tells the fields of the header lines that follow; each line ends
 with the length of its record. WARC identifiers, timestamps, types and digests are made from what the ARC holds.
-Files are gzip-compressed and are read and written by Spark.
+Files are gzip-compressed, WARC files with one gzip member a record, so that readers can enter them at any record.
+Spark reads and writes them.
 """
 
 from __future__ import annotations
@@ -10,7 +11,8 @@ from __future__ import annotations
 import gzip
 import hashlib
 import uuid
-from collections.abc import Callable, Iterator
+import zlib
+from collections.abc import Callable, Iterable, Iterator
 
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -26,6 +28,8 @@ ARC_FIELDS = {
     2: ("url", "ip", "archived", "mime", "result", "checksum", "location", "offset", "filename", "length"),
 }
 _FILES_BATCH_BYTES = 4 << 20
+_PARTS_A_FILE = 200  # of about as many bytes, for files that fit in memory
+_PIECE_BYTES = 16 << 10
 
 _ARC = pa.schema([(name, pa.string()) for name in ("record_id", "url", "ip", "archived", "mime", "sha1")]
                  + [("http_header", pa.binary()), ("payload", pa.binary())])
@@ -71,8 +75,29 @@ def parse_arc(data: bytes, name: str) -> Iterator[tuple]:
         at = end + 1 + len(block)
 
 
+def gzip_members(data: bytes | memoryview) -> Iterator[bytes]:
+    """What each gzip member of ``data`` holds, one by one; a member that is cut short raises ValueError."""
+    at = 0
+    while at < len(data):
+        member, parts = zlib.decompressobj(wbits=31), []
+        while not member.eof:
+            piece = data[at:at + _PIECE_BYTES]
+            if not piece:
+                raise ValueError("the last gzip member is cut short")
+            parts.append(member.decompress(piece))
+            at += len(piece) - len(member.unused_data)
+        yield b"".join(parts)
+
+
+def gzip_member(record: bytes) -> bytes:
+    """``record`` as a gzip member that ends with a zero byte, as the length at its end does below 16 MB; longer ones
+    are followed by an empty member."""
+    member = gzip.compress(record, 6, mtime=0)
+    return member if member[-1] == 0 else member + gzip.compress(b"", mtime=0)
+
+
 def parse_warc(data: bytes, name: str) -> Iterator[tuple]:
-    """Rows of the records of a WARC file; damaged records and payloads of another digest raise ValueError."""
+    """Rows of the WARC records in ``data``; damaged records and payloads of another digest raise ValueError."""
     at = 0
     while at < len(data):
         end = data.find(b"\r\n\r\n", at)
@@ -82,23 +107,24 @@ def parse_warc(data: bytes, name: str) -> Iterator[tuple]:
         fields = dict(line.split(": ", 1) for line in lines[1:])
         length = int(fields["Content-Length"])
         header, payload = split_http(data[end + 4:end + 4 + length])
-        digest = fields["WARC-Payload-Digest"].removeprefix("sha1:")
-        if fields["WARC-Type"] != "revisit" and hashlib.sha1(payload).hexdigest() != digest:
-            raise ValueError(f"{name}: the payload at byte {at} is damaged")
-        yield (fields["WARC-Record-ID"].strip("<>"), fields["WARC-Type"], fields["WARC-Target-URI"],
-               fields["WARC-Date"], digest, fields.get("WARC-Refers-To", "").strip("<>") or None, header, payload)
+        digest = fields.get("WARC-Payload-Digest", "").removeprefix("sha1:") or None
+        if digest and fields["WARC-Type"] != "revisit" and hashlib.sha1(payload).hexdigest() != digest:
+            raise ValueError(f"{name}: the payload of {fields.get('WARC-Record-ID')} is damaged")
+        yield (fields.get("WARC-Record-ID", "").strip("<>") or None, fields["WARC-Type"], fields.get("WARC-Target-URI"),
+               fields.get("WARC-Date"), digest, fields.get("WARC-Refers-To", "").strip("<>") or None, header, payload)
         at = end + 4 + length + 4
 
 
-def _records(spark: SparkSession, path: str, parse: Callable, schema: pa.Schema, ddl: str) -> DataFrame:
+def _records(spark: SparkSession, path: str, unpack: Callable[[memoryview], Iterable[bytes]], parse: Callable,
+             schema: pa.Schema, ddl: str) -> DataFrame:
     def batch(rows: list[tuple]) -> pa.RecordBatch:
         return pa.record_batch([pa.array(x, f.type) for x, f in zip(zip(*rows), schema, strict=True)], schema=schema)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for files in batches:
             for file, content in zip(files.column(0), files.column(1), strict=True):
-                rows, size = [], 0
-                for row in parse(gzip.decompress(content.as_buffer()), file.as_py().rsplit("/", 1)[-1]):
+                rows, size, name = [], 0, file.as_py().rsplit("/", 1)[-1]
+                for row in (row for data in unpack(memoryview(content.as_buffer())) for row in parse(data, name)):
                     rows.append(row)
                     size += len(row[-1])
                     if size > _FILES_BATCH_BYTES:
@@ -113,13 +139,30 @@ def _records(spark: SparkSession, path: str, parse: Callable, schema: pa.Schema,
 def read_arc(spark: SparkSession, path: str) -> DataFrame:
     """The records of the gzip-compressed ARC files below ``path``: record_id, url, ip, archived (14 digits),
     mime, sha1 of the payload in hex, http_header and payload. Version 1 and 2 files may be mixed."""
-    return _records(spark, path, parse_arc, _ARC, _ARC_DDL)
+    return _records(spark, path, lambda data: [gzip.decompress(data)], parse_arc, _ARC, _ARC_DDL)
 
 
 def read_warc(spark: SparkSession, path: str) -> DataFrame:
     """The records of the WARC files below ``path``: record_id, type, url, date, sha1, refers_to, http_header and
-    payload, which is empty for revisits."""
-    return _records(spark, path, parse_warc, _WARC, _WARC_DDL)
+    payload, which is empty for revisits. Fields that a record lacks are null."""
+    return _records(spark, path, gzip_members, parse_warc, _WARC, _WARC_DDL)
+
+
+def _members(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Gzip members of the records, some megabytes of them a row, without the zero byte at its end: the writer adds it."""
+    def row() -> pa.RecordBatch:
+        return pa.record_batch([pa.array([b"".join(members)[:-1]], pa.binary())], ["members"])
+
+    members, size = [], 0
+    for batch in batches:
+        for record in batch.column(0):
+            members.append(gzip_member(record.as_buffer()))
+            size += len(members[-1])
+            if size > _FILES_BATCH_BYTES:
+                yield row()
+                members, size = [], 0
+    if members:
+        yield row()
 
 
 def write_warc(records: DataFrame, path: str, newest: str = "archived", least: int = LEAST_SHARED_BYTES) -> None:
@@ -127,8 +170,8 @@ def write_warc(records: DataFrame, path: str, newest: str = "archived", least: i
 
     Of records with equal payloads of at least ``least`` bytes, that with the largest value of column ``newest``
     (then record_id) is stored whole; the others become revisits that refer to it and keep their HTTP header.
-    Records without an HTTP header are of type resource. Other columns are left out; without records, no files
-    hold any.
+    Records without an HTTP header are of type resource. A null field is left out of the record's header, a null
+    payload is empty. Other columns are left out; without records, no files hold any.
     """
     records = records.select("record_id", "url", "ip", "archived", "mime", "sha1", "http_header", "payload",
                              F.col(newest).alias("newest"))
@@ -141,7 +184,7 @@ def write_warc(records: DataFrame, path: str, newest: str = "archived", least: i
 
     def line(name: str, *value: object) -> Column:
         parts = [x if isinstance(x, Column) else F.lit(x) for x in value]
-        return F.concat(F.lit(f"{name}: "), *parts, F.lit("\r\n"))
+        return F.coalesce(F.concat(F.lit(f"{name}: "), *parts, F.lit("\r\n")), F.lit(""))
 
     def date(digits: str) -> Column:
         return F.regexp_replace(digits, r"^(....)(..)(..)(..)(..)(..).*", "$1-$2-$3T$4:$5:$6Z")
@@ -149,7 +192,8 @@ def write_warc(records: DataFrame, path: str, newest: str = "archived", least: i
     def if_revisit(value: Column) -> Column:
         return F.when(revisit, value).otherwise("")
 
-    block = F.when(revisit, F.col("http_header")).otherwise(F.concat("http_header", "payload"))
+    header, payload = (F.coalesce(name, F.lit(b"")) for name in ("http_header", "payload"))
+    block = F.when(revisit, header).otherwise(F.concat(header, payload))
     http = F.length("http_header") > 0
     head = F.concat(
         F.lit("WARC/1.1\r\n"),
@@ -167,6 +211,6 @@ def write_warc(records: DataFrame, path: str, newest: str = "archived", least: i
             line("WARC-Refers-To-Date", date("first.archived")))),
         line("Content-Type", F.when(http, "application/http;msgtype=response").otherwise(F.col("mime"))),
         line("Content-Length", F.length("block").cast("string")), F.lit("\r\n"))
-    # The writer ends each value with the last of the record's closing line feeds.
-    record = F.concat(head.cast("binary"), F.col("block"), F.lit("\r\n\r").cast("binary"))
-    write_binary(found.withColumn("block", block).select(record.alias("record")), "record", path, "gzip")
+    record = F.concat(head.cast("binary"), F.col("block"), F.lit(b"\r\n\r\n"))
+    packed = found.withColumn("block", block).select(record.alias("record")).mapInArrow(_members, "members binary")
+    write_binary(packed, "members", path, end="\0", values_a_file=_PARTS_A_FILE)

@@ -47,9 +47,15 @@ def stored(df: DataFrame, job: str) -> DataFrame:
     return spark.read.schema(df.schema).parquet(path)
 
 
-def write_binary(df: DataFrame, column: str, path: str, compression: str = "none") -> None:
-    """Write a binary column as raw files, one a partition, each value followed by a line feed."""
-    df.select(F.col(column).cast("string").alias("value")).write.option("compression", compression).text(path)
+def write_binary(df: DataFrame, column: str, path: str, compression: str = "none", end: str = "\n",
+                 values_a_file: int = 0) -> None:
+    """Write a binary column as raw files, each value followed by ``end``.
+
+    A partition is one file, or, if given, one for every ``values_a_file`` values: readers take a file in one piece.
+    """
+    with _settings_for_long_rows(df.sparkSession):
+        df.select(F.col(column).cast("string").alias("value")).write.options(
+            compression=compression, lineSep=end, maxRecordsPerFile=values_a_file).text(path)
 
 
 def read_binary(spark: SparkSession, path: str) -> DataFrame:

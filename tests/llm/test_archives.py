@@ -1,9 +1,11 @@
+import glob
+import gzip
 import hashlib
 
 import pytest
 from pyspark.sql import functions as F
 
-from shelfwise.llm.archives import parse_arc, parse_warc, read_arc, read_warc, write_warc
+from shelfwise.llm.archives import gzip_member, gzip_members, parse_arc, parse_warc, read_arc, read_warc, write_warc
 from shelfwise.llm.storage import write_binary
 from shelfwise.session import run_dir
 
@@ -47,6 +49,29 @@ def test_both_versions_become_warc_and_share_payloads(spark):
     assert read_warc(spark, none).count() == 0
 
 
+def test_each_record_is_a_gzip_member_and_null_fields_are_left_out(spark):
+    ddl = "record_id string, url string, ip string, archived string, mime string, sha1 string, http_header binary, payload binary"
+    rows = [("urn:a", "http://a/", "1.2.3.4", DAY, "text/html", hashlib.sha1(b"x").hexdigest(), http(b""), b"x"),
+            ("urn:b", None, None, None, None, None, None, None), ("urn:c", "http://c/", None, DAY, "text/plain", None, b"", b"y" * 2000)]
+    path = run_dir(spark, "test_warc")
+    write_warc(spark.createDataFrame(rows * 2, ddl).coalesce(1), path)
+    found = sorted((r.record_id, r.type, r.url, r.date, bytes(r.payload)) for r in read_warc(spark, path).collect())
+    assert found == sorted([("urn:a", "response", "http://a/", "2001-02-03T04:05:06Z", b"x"), ("urn:b", "resource", None, None, b""),
+                            ("urn:c", "resource", "http://c/", "2001-02-03T04:05:06Z", b"y" * 2000)] * 2, key=lambda r: r[0])
+    files = glob.glob(path.removeprefix("file:") + "/part-*")
+    members = [m for file in files for m in gzip_members(open(file, "rb").read())]
+    assert len(members) == 6 and all(m.startswith(b"WARC/1.1\r\n") and m.endswith(b"\r\n\r\n") for m in members)
+    assert b"".join(gzip.open(file).read() for file in files) == b"".join(members)
+
+
+def test_long_records_end_with_an_empty_member():
+    record = bytes(17 << 20)
+    packed = gzip_member(record)
+    assert packed[-1] == 0 and [len(m) for m in gzip_members(packed + gzip_member(b"x"))] == [len(record), 0, 1]
+    with pytest.raises(ValueError):
+        list(gzip_members(packed[:-9]))
+
+
 def test_damage_is_reported():
     whole = arc_file(1, [("http://a/", DAY, "text/html", http(b"x"))])
     assert len(list(parse_arc(whole, "f"))) == 1
