@@ -1,207 +1,267 @@
 """Lossless coding of token ids: a context-mixing model drives a range coder, block by block.
 
-A block is coded on its own: its model starts empty, and a checksum guards its ids. Three predictors share
-the probability of each next id. Order 2 and order 1 name the id that last followed the same two ids or the
-same id; how often such a prediction came true lately, by how often it held before, sets its share. Order 0
-gets the rest and spreads it over the ids by the frequency of their upper byte so far.
+A block is coded on its own: its model starts empty, and a checksum guards its ids. Three orders share the range of
+each next id: order 2 holds the ids that followed the same two ids before, order 1 those that followed the same id,
+order 0 all ids; within an order, an id's part grows with its count. How often an order served lately in contexts as
+frequent and as varied as this one sets its share.
 
-All blocks of a segment are coded side by side: each step codes one id of every block with array operations.
+A block is cut into lanes that are coded side by side, one id of each a step, with array operations. The model is the
+same for all lanes and learns from what they have coded at steps further and further apart.
 """
 
 from __future__ import annotations
 
 import zlib
+from collections.abc import Iterator
 
 import numpy as np
 
-BLOCK_IDS = 4096
+BLOCK_IDS = 1 << 20
 MAX_ID = 65_535
-_SLOT_BITS = 10
-_LEVELS = 4  # how often in a row a prediction has held: 0 is an unused slot
+_LANES, _LEAST_STEPS = 4096, 256
+_PLACES = 1 << 20  # of order 0
 _SHARE_BITS = 12
-_CLASS_BITS = 12
-_TOP, _BOTTOM = np.uint64(1 << 48), np.uint64(1 << 32)
+_BOTTOM, _TOP = np.uint64(1 << 32), np.uint64(1 << 48)
 _WORD = np.uint64(16)
+_HEAD_WORDS = 4  # words that a decoder holds at a time
+#: Contexts are alike if their counts have as many bits and as many eighths of them brought a new id.
+_COUNT_BITS = np.array([min(n.bit_length(), 7) for n in range(128)], np.int32) * 8
+
+
+def _context(before: np.ndarray, last: np.ndarray) -> np.ndarray:
+    """The contexts of order 2, hashed to as many as order 1 has."""
+    return (before * 40_503 + last * 25_717 >> 3) & MAX_ID
+
+
+def _pairs(contexts: np.ndarray, ids: np.ndarray) -> np.ndarray:
+    return (contexts << 16 | ids).astype(np.uint32)
+
+
+def _find(known: np.ndarray, pairs: np.ndarray) -> np.ndarray:
+    """Where each pair is, or would be, in ``known``. Looked up in their order, pairs find their neighbours in the cache."""
+    ordered = np.sort(pairs.ravel().astype(np.uint64) << np.uint64(32) | np.arange(pairs.size, dtype=np.uint64))
+    at = np.empty(pairs.size, np.int64)
+    at[ordered & np.uint64(0xFFFFFFFF)] = np.searchsorted(known, (ordered >> np.uint64(32)).astype(np.uint32))
+    return np.minimum(at, len(known) - 1).reshape(pairs.shape)
+
+
+class _Order:
+    """What followed each context: a run of places for each pair of context and id, in the order of contexts."""
+
+    def __init__(self, contexts: np.ndarray, ids: np.ndarray):
+        pairs = np.sort(_pairs(contexts, ids).ravel())
+        new = np.concatenate([[True], pairs[1:] != pairs[:-1]])
+        first = np.flatnonzero(new)
+        self.pairs = pairs[first]
+        self.run_at = np.cumsum(new, dtype=np.int32) - np.int32(1)
+        of_run = self.pairs >> 16
+        self.total = np.bincount(contexts.ravel(), minlength=MAX_ID + 1)
+        self.start = np.cumsum(self.total) - self.total
+        self.width = np.diff(first, append=len(pairs))
+        self.offset = first - self.start[of_run]
+        distinct = np.bincount(of_run, minlength=MAX_ID + 1)
+        self.kind = _COUNT_BITS[np.minimum(self.total, 127)] + distinct * 7 // np.maximum(self.total, 1)
 
 
 class _Model:
-    """The predictors of ``lanes`` blocks; encoder and decoder call the same methods in the same order."""
-
-    def __init__(self, lanes: int):
-        self.lane = np.arange(lanes, dtype=np.int32)
-        self.guess = [np.zeros(lanes << _SLOT_BITS, np.int32) for _ in range(2)]  # id and, in two bits, level
-        self.held = [np.tile(np.array([0, 1000, 2000, 3000], np.int32), lanes) for _ in range(2)]
-        self.counts = np.zeros((lanes, 256), np.int64)
-        self.before, self.last = np.zeros(lanes, np.int32), np.zeros(lanes, np.int32)
-        self.refresh(None)
-
-    def refresh(self, ids: np.ndarray | None) -> None:
-        """Learn the upper bytes of the ids (steps x lanes) coded since the last call."""
-        lanes = len(self.counts)
-        if ids is not None:
-            places = (ids >> 8) + (self.lane[:ids.shape[1]] << 8)
-            self.counts += np.bincount(places.ravel(), minlength=lanes << 8).reshape(lanes, 256)
-        total = np.maximum(self.counts.sum(axis=1, keepdims=True), 1)
-        width = 1 + self.counts * ((1 << _CLASS_BITS) - 256) // total
-        width[:, 0] += (1 << _CLASS_BITS) - width.sum(axis=1)
-        self.class_width = width.ravel().astype(np.int32)
-        self.class_start = (np.cumsum(width, axis=1) - width).ravel().astype(np.int32)
-        self.class_at = None
-
-    def class_of(self, lane: np.ndarray, place: np.ndarray) -> np.ndarray:
-        if self.class_at is None:
-            self.class_at = np.repeat(np.tile(np.arange(256, dtype=np.uint8), len(self.counts)), self.class_width)
-        return self.class_at[(lane << _CLASS_BITS) + place].astype(np.int32)
-
-    def shares(self, n: int) -> tuple[np.ndarray, ...]:
-        """The ids that order 2 and order 1 predict for the first ``n`` blocks, and where their shares end."""
-        lane, mask = self.lane[:n], (1 << _SLOT_BITS) - 1
-        last, before = self.last[:n], self.before[:n]
-        self.slots = [((last * 9973 + before * 7919 >> 3) & mask) + (lane << _SLOT_BITS),
-                      ((last * 9973 >> 3) & mask) + (lane << _SLOT_BITS)]
-        found = [g[s] for g, s in zip(self.guess, self.slots)]
-        self.guessed = [f >> 2 for f in found]
-        self.levels = [f & 3 for f in found]
-        self.cells = [v + lane * _LEVELS for v in self.levels]
-        self.rates = two, one = [h[c] for h, c in zip(self.held, self.cells)]
-        same = self.guessed[0] == self.guessed[1]
-        rest = ((4095 - two) * one) >> _SHARE_BITS
-        end_two = np.minimum(np.where(same, two + rest, two), 4000)
-        end_one = np.minimum(np.where(same, end_two, end_two + rest), 4090)
-        return self.guessed[0], self.guessed[1], end_two, end_one
-
-    def learn(self, ids: np.ndarray) -> None:
-        n = len(ids)
-        for guess, held, slot, guessed, levels, cell, rate in zip(
-                self.guess, self.held, self.slots, self.guessed, self.levels, self.cells, self.rates):
-            hit = guessed == ids
-            held[cell] = (rate + ((hit * np.int32(4095) - rate) >> 4)) * (levels > 0)
-            guess[slot] = (ids << 2) + np.where(hit, np.minimum(levels + 1, _LEVELS - 1), 1)
-        self.before[:n] = self.last[:n]
-        self.last[:n] = ids
-
-
-def _narrow(low: np.ndarray, size: np.ndarray, start: np.ndarray, width: np.ndarray, bits: int) -> None:
-    size >>= np.uint64(bits)
-    low += size * start.astype(np.uint64)
-    size *= width.astype(np.uint64)
+    """The three orders as one row of places; ``encode_ids`` and ``decode_ids`` teach it the same ids at the same steps."""
+
+    def __init__(self) -> None:
+        self.served = np.full((2, 64), 1.0)
+        self.asked = np.full((2, 64), 2.0)
+        self.orders: list[_Order] = []
+        self.width = np.full(MAX_ID + 1, _PLACES >> 16)
+        self.offset = np.arange(MAX_ID + 1) * (_PLACES >> 16)
+        self.ids = np.arange(MAX_ID + 1)
+        self.run_at = np.repeat(np.arange(MAX_ID + 1, dtype=np.int32), _PLACES >> 16)
+        self.base = np.zeros(3, np.int64)
+        self.share = np.zeros((2, MAX_ID + 1), np.int64)
+
+    def learn(self, ids: np.ndarray, order: np.ndarray, known: int) -> None:
+        """Learn ``ids`` (steps x lanes), led by two rows of zeros, and which order served each; the first ``known``
+        rows were learnt before."""
+        two, one = _context(ids[:-2], ids[1:-1]), ids[1:-1]
+        if self.orders:
+            served = order[known:]
+            for k, contexts in enumerate((two[known:], one[known:])):
+                asked = served >= 0 if k == 0 else served > 0
+                kind = self.orders[k].kind[contexts[asked]]
+                self.asked[k] = self.asked[k] / 4 + np.bincount(kind, minlength=64) + 0.1
+                self.served[k] = self.served[k] / 4 + np.bincount(kind[served[asked] == k], minlength=64) + 0.05
+        self.orders = [_Order(two, ids[2:]), _Order(one, ids[2:])]
+        for k, found in enumerate(self.orders):
+            rate = (self.served[k] / self.asked[k] * (1 << _SHARE_BITS)).astype(np.int64)
+            self.share[k] = np.clip(rate, 1, (1 << _SHARE_BITS) - 64)[found.kind] * (found.total > 0)
+        counts = np.bincount(ids[2:].ravel(), minlength=MAX_ID + 1)
+        width = 1 + counts * (_PLACES - MAX_ID - 1) // counts.sum()
+        width[0] += _PLACES - width.sum()
+        runs = np.cumsum([0, *(len(x.pairs) for x in self.orders)])
+        self.base = np.cumsum([0, *(len(x.run_at) for x in self.orders)])
+        self.runs = runs
+        self.width = np.concatenate([*(x.width for x in self.orders), width])
+        self.offset = np.concatenate([*(x.offset for x in self.orders), np.cumsum(width) - width])
+        self.ids = np.concatenate([*(x.pairs & MAX_ID for x in self.orders), np.arange(MAX_ID + 1)])
+        self.run_at = np.concatenate([self.orders[0].run_at, self.orders[1].run_at + np.int32(runs[1]),
+                                      np.repeat(np.arange(runs[2], runs[2] + MAX_ID + 1, dtype=np.int32), width)])
+
+    def shares(self, two: np.ndarray, one: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """Where the shares of order 2 and of order 1 end."""
+        end = self.share[0][two]
+        return end, end + (((1 << _SHARE_BITS) - end) * self.share[1][one] >> _SHARE_BITS)
+
+    def places(self, ids: np.ndarray) -> tuple[np.ndarray, ...]:
+        """For ``ids``, led by two known rows: the order that gives each the largest part, the start and width of that
+        order's share, and the start, width and total of the id within it."""
+        two, one, x = _context(ids[:-2], ids[1:-1]), ids[1:-1], ids[2:]
+        if not self.orders:
+            return np.full(x.shape, 2, np.int8), x * 0, x * 0 + (1 << _SHARE_BITS), self.offset[x], self.width[x], x * 0 + _PLACES
+        end_two, end_one = self.shares(two, one)
+        run = x + self.runs[2]
+        order = np.full(x.shape, 2, np.int8)
+        start, size, total = end_one, (1 << _SHARE_BITS) - end_one, np.full(x.shape, _PLACES)
+        part = size * self.width[run] / _PLACES
+        for k, contexts, begin, end in ((1, one, end_two, end_one), (0, two, end_two * 0, end_two)):
+            found, pairs = self.orders[k], _pairs(contexts, x)
+            at = _find(found.pairs, pairs)
+            all_ = found.total[contexts]
+            own = (end - begin) * found.width[at] / np.maximum(all_, 1)
+            better = (found.pairs[at] == pairs) & (own > part)
+            part = np.where(better, own, part)
+            order[better] = k
+            run, total = np.where(better, at + self.runs[k], run), np.where(better, all_, total)
+            start, size = np.where(better, begin, start), np.where(better, end - begin, size)
+        return order, start, size, self.offset[run], self.width[run], total
 
 
 def _settled(low: np.ndarray, size: np.ndarray) -> np.ndarray:
-    """Blocks whose upper word is certain; a range that has become too short across a border is cut there."""
+    """Lanes whose upper word is certain; a range that has become too short across a border is cut there."""
     certain = (low ^ (low + size)) < _TOP
-    short = ~certain & (size < _BOTTOM)
-    np.copyto(size, (~low + np.uint64(1)) & (_BOTTOM - np.uint64(1)), where=short)
-    return np.flatnonzero(certain | short)
+    short = size < _BOTTOM
+    if short.any():
+        short &= ~certain
+        np.copyto(size, (~low + np.uint64(1)) & (_BOTTOM - np.uint64(1)), where=short)
+        certain |= short
+    return np.flatnonzero(certain)
 
 
-def _refresh_due(step: int) -> bool:
-    return step % 512 == 0 or step in (32, 64, 128, 256)
+def _shape(total: int) -> tuple[int, int]:
+    """Steps and lanes of a block of ``total`` ids."""
+    steps = max(-(-total // _LANES), min(total, _LEAST_STEPS))
+    return steps, -(-total // steps)
 
 
-def _lengths(total: int) -> np.ndarray:
-    lengths = np.full(-(-total // BLOCK_IDS), BLOCK_IDS, np.int64)
-    if total % BLOCK_IDS:
-        lengths[-1] = total % BLOCK_IDS
-    return lengths
+def _spans(steps: int) -> Iterator[tuple[int, int]]:
+    """Steps between which the model learns: it does so often at first, then each time three times as much was coded."""
+    at = 0
+    while at < steps:
+        end = min(3 * at + 1, steps)
+        yield at, end
+        at = end
 
 
-def encode_ids(ids: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Code ids of at most 65,535: the words of all blocks, words per block, and checksums per block."""
-    if len(ids) and int(ids.max()) > MAX_ID:
-        raise ValueError(f"ids above {MAX_ID} cannot be coded")
-    lengths = _lengths(len(ids))
-    lanes = len(lengths)
-    steps = np.zeros((lanes, BLOCK_IDS), np.int32)
-    steps.reshape(-1)[:len(ids)] = ids
-    steps = np.ascontiguousarray(steps.T)
-    model = _Model(lanes)
+def _encode_block(ids: np.ndarray) -> np.ndarray:
+    steps, lanes = _shape(len(ids))
+    rows = np.zeros((lanes, steps), np.int64)
+    rows.reshape(-1)[:len(ids)] = ids
+    rows = np.concatenate([np.zeros((2, lanes), np.int64), rows.T])
+    model, order = _Model(), np.zeros((steps, lanes), np.int8)
     low, size = np.zeros(lanes, np.uint64), np.full(lanes, ~np.uint64(0))
-    room = 2 * BLOCK_IDS + 8
+    room = 3 * steps + _HEAD_WORDS
     out, at = np.zeros(lanes * room, np.uint16), np.arange(lanes) * room
-    learned = 0
-    for step in range(int(lengths.max(initial=0))):
-        n = lanes if step < lengths[-1] else lanes - 1
-        x = steps[step, :n]
-        if step and _refresh_due(step):
-            model.refresh(steps[learned:step, :n])
-            learned = step
-        two, one, end_two, end_one = model.shares(n)
-        is_two = (x == two) & (end_two > 0)
-        is_one = ~is_two & (x == one) & (end_one > end_two)
-        literal = ~(is_two | is_one)
-        start = np.where(is_two, 0, np.where(is_one, end_two, end_one))
-        end = np.where(is_two, end_two, np.where(is_one, end_one, 1 << _SHARE_BITS))
-        cell = (x >> 8) + (model.lane[:n] << 8)
-        width = model.class_width[cell]
-        lo, sz = low[:n], size[:n]
-        _narrow(lo, sz, start, end - start, _SHARE_BITS)
-        _narrow(lo, sz, np.where(literal, (model.class_start[cell] << 8) + (x & 255) * width, 0),
-                np.where(literal, width, 1 << (_CLASS_BITS + 8)), _CLASS_BITS + 8)
-        model.learn(x)
-        while len(ready := _settled(lo, sz)):
-            out[at[ready]] = lo[ready] >> np.uint64(48)
-            at[ready] += 1
-            lo[ready] <<= _WORD
-            sz[ready] <<= _WORD
+    for begin, end in _spans(steps):
+        if begin:
+            model.learn(rows[:begin + 2], order[:begin], known)
+        known = begin
+        order[begin:end], *places = model.places(rows[begin:end + 2])
+        for start, share, offset, width, total in zip(*(x.astype(np.uint64) for x in places), strict=True):
+            size >>= np.uint64(_SHARE_BITS)
+            low += size * start
+            size *= share
+            size //= total
+            low += size * offset
+            size *= width
+            while len(ready := _settled(low, size)):
+                out[at[ready]] = low[ready] >> np.uint64(48)
+                at[ready] += 1
+                low[ready] <<= _WORD
+                size[ready] <<= _WORD
     for shift in (48, 32, 16, 0):
         out[at] = (low >> np.uint64(shift)) & np.uint64(0xFFFF)
         at += 1
     words = at - np.arange(lanes) * room
-    used = np.arange(room) < words[:, None]
-    checksums = [zlib.crc32(ids[i:i + BLOCK_IDS].astype("<u4").tobytes()) for i in range(0, len(ids), BLOCK_IDS)]
-    return out.reshape(lanes, room)[used], words, np.array(checksums, np.uint32)
+    return np.concatenate([words.astype(np.uint16), out.reshape(lanes, room)[np.arange(room) < words[:, None]]])
+
+
+def _decode_block(coded: np.ndarray, count: int) -> np.ndarray:
+    steps, lanes = _shape(count)
+    words = coded[:lanes].astype(np.int64)
+    if len(words) < lanes or lanes + words.sum() != len(coded):
+        raise ValueError("the block is cut short")
+    source = np.append(coded, np.zeros(_HEAD_WORDS, np.uint16)).astype(np.uint64)
+    at, last = lanes + np.cumsum(words) - words, len(source) - 1
+    code = np.zeros(lanes, np.uint64)  # what was read, less the lower end of the range
+    for _ in range(_HEAD_WORDS):
+        code = (code << _WORD) | source[np.minimum(at, last)]
+        at += 1
+    rows, order = np.zeros((steps + 2, lanes), np.int64), np.zeros((steps, lanes), np.int8)
+    model = _Model()
+    low, size = np.zeros(lanes, np.uint64), np.full(lanes, ~np.uint64(0))
+    for begin, end in _spans(steps):
+        if begin:
+            model.learn(rows[:begin + 2], order[:begin], known)
+        known = begin
+        for step in range(begin, end):
+            one = rows[step + 1]
+            two = _context(rows[step], one)
+            end_two, end_one = model.shares(two, one)
+            size >>= np.uint64(_SHARE_BITS)
+            place = np.minimum(code // np.maximum(size, np.uint64(1)), np.uint64((1 << _SHARE_BITS) - 1)).astype(np.int64)
+            is_two, is_one = place < end_two, place < end_one
+            order[step] = 2 - is_one - is_two
+            start = np.where(is_two, 0, np.where(is_one, end_two, end_one))
+            share = np.where(is_two, end_two, np.where(is_one, end_one, 1 << _SHARE_BITS)) - start
+            total, base = np.full(lanes, _PLACES), np.full(lanes, model.base[2])
+            for k, contexts, here in ((1, one, is_one), (0, two, is_two)):
+                if model.orders:
+                    np.copyto(total, model.orders[k].total[contexts], where=here)
+                    np.copyto(base, model.orders[k].start[contexts] + model.base[k], where=here)
+            gone = size * start.astype(np.uint64)
+            size *= share.astype(np.uint64)
+            size //= total.astype(np.uint64)
+            place = np.minimum((code - gone) // np.maximum(size, np.uint64(1)), total.astype(np.uint64) - np.uint64(1))
+            run = model.run_at[base + place.astype(np.int64)]
+            rows[step + 2] = model.ids[run]
+            gone += size * model.offset[run].astype(np.uint64)
+            size *= model.width[run].astype(np.uint64)
+            low += gone
+            code -= gone
+            while len(ready := _settled(low, size)):
+                code[ready] = (code[ready] << _WORD) | source[np.minimum(at[ready], last)]
+                at[ready] += 1
+                low[ready] <<= _WORD
+                size[ready] <<= _WORD
+    return rows[2:].T.reshape(-1)[:count].astype("<u4")
+
+
+def encode_ids(ids: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Code ids of at most 65,535: the words of all blocks, words per block, and checksums per block."""
+    if len(ids) and int(ids.max()) > MAX_ID:
+        raise ValueError(f"ids above {MAX_ID} cannot be coded")
+    blocks = [ids[i:i + BLOCK_IDS] for i in range(0, len(ids), BLOCK_IDS)]
+    coded = [_encode_block(block) for block in blocks]
+    checksums = [zlib.crc32(block.astype("<u4").tobytes()) for block in blocks]
+    return (np.concatenate([np.zeros(0, np.uint16), *coded]), np.array([len(x) for x in coded], np.int64),
+            np.array(checksums, np.uint32))
 
 
 def decode_ids(coded: np.ndarray, words: np.ndarray, checksums: np.ndarray, total: int) -> np.ndarray:
     """The ``total`` ids that ``encode_ids`` coded; a damaged block raises ValueError."""
-    lengths = _lengths(total)
-    lanes = len(lengths)
-    if len(words) != lanes or len(coded) != words.sum():
+    if len(words) != -(-total // BLOCK_IDS) or len(coded) != words.sum():
         raise ValueError("the segment is cut short")
-    source = np.append(coded, np.zeros(4, np.uint16)).astype(np.uint64)
-    at = np.cumsum(words) - words
-    last = len(source) - 1
-    code = np.zeros(lanes, np.uint64)
-    for _ in range(4):
-        code = (code << _WORD) | source[at]
-        at += 1
-    model = _Model(lanes)
-    low, size = np.zeros(lanes, np.uint64), np.full(lanes, ~np.uint64(0))
-    steps = np.zeros((BLOCK_IDS, lanes), np.int32)
-    learned = 0
-    for step in range(int(lengths.max(initial=0))):
-        n = lanes if step < lengths[-1] else lanes - 1
-        if step and _refresh_due(step):
-            model.refresh(steps[learned:step, :n])
-            learned = step
-        two, one, end_two, end_one = model.shares(n)
-        lo, sz, lane = low[:n], size[:n], model.lane[:n]
-        unit = np.maximum(sz >> np.uint64(_SHARE_BITS), np.uint64(1))
-        place = np.minimum((code[:n] - lo) // unit, np.uint64((1 << _SHARE_BITS) - 1)).astype(np.int32)
-        is_two, is_one = place < end_two, (place >= end_two) & (place < end_one)
-        literal = place >= end_one
-        start = np.where(is_two, 0, np.where(is_one, end_two, end_one))
-        end = np.where(is_two, end_two, np.where(is_one, end_one, 1 << _SHARE_BITS))
-        _narrow(lo, sz, start, end - start, _SHARE_BITS)
-        unit = np.maximum(sz >> np.uint64(_CLASS_BITS + 8), np.uint64(1))
-        place = np.minimum((code[:n] - lo) // unit, np.uint64((1 << (_CLASS_BITS + 8)) - 1)).astype(np.int32)
-        upper = model.class_of(lane, place >> 8)
-        cell = upper + (lane << 8)
-        width = model.class_width[cell]
-        lower = np.minimum((place - (model.class_start[cell] << 8)) // width, 255)
-        x = np.where(literal, (upper << 8) + lower, np.where(is_two, two, one))
-        _narrow(lo, sz, np.where(literal, (model.class_start[cell] << 8) + lower * width, 0),
-                np.where(literal, width, 1 << (_CLASS_BITS + 8)), _CLASS_BITS + 8)
-        model.learn(x)
-        steps[step, :n] = x
-        while len(ready := _settled(lo, sz)):
-            code[ready] = (code[ready] << _WORD) | source[np.minimum(at[ready], last)]
-            at[ready] += 1
-            lo[ready] <<= _WORD
-            sz[ready] <<= _WORD
-    ids = steps.T.reshape(-1)[:total].astype("<u4")
-    for block, checksum in enumerate(checksums):
-        if zlib.crc32(ids[block * BLOCK_IDS:(block + 1) * BLOCK_IDS].tobytes()) != checksum:
+    found = [np.zeros(0, "<u4")]
+    for block, (end, length, checksum) in enumerate(zip(np.cumsum(words), words, checksums, strict=True)):
+        ids = _decode_block(coded[end - length:end], min(total - block * BLOCK_IDS, BLOCK_IDS))
+        if zlib.crc32(ids.tobytes()) != checksum:
             raise ValueError(f"block {block} does not match its checksum")
-    return ids
+        found.append(ids)
+    return np.concatenate(found)

@@ -23,6 +23,7 @@ from shelfwise.session import run_dir
 _HEAD = struct.Struct("<4sIIQQ")  # mark, documents, blocks, ids, coded words
 _MARK = b"TIDS"
 _SEGMENT_IDS = 8_000_000
+_SEGMENTS_A_FILE = 30
 _NO_ID = -(1 << 63)  # stands for a null document id
 
 
@@ -81,7 +82,7 @@ def write_token_files(docs: DataFrame, tokenizer_path: str, path: str, end_id: i
             yield pa.record_batch([pa.array([_segment(doc_ids, texts)], pa.binary())], ["segment"])
 
     ordered = docs.select("doc_id", "text").repartitionByRange("doc_id").sortWithinPartitions("doc_id")
-    write_binary(ordered.mapInArrow(run, "segment binary"), "segment", path)
+    write_binary(ordered.mapInArrow(run, "segment binary"), "segment", path, values_a_file=_SEGMENTS_A_FILE)
 
 
 def read_token_files(spark: SparkSession, path: str) -> DataFrame:

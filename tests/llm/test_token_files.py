@@ -1,4 +1,5 @@
 import glob
+import zlib
 
 import numpy as np
 import pytest
@@ -35,6 +36,19 @@ def test_repeated_ids_cost_little_and_damage_is_found():
         encode_ids(np.array([65536], "<u4"))
 
 
+def test_blocks_take_fewer_bits_than_a_general_packer():
+    # Made up for the test: words follow each other by habit, as in texts.
+    rng = np.random.default_rng(5)
+    after = rng.zipf(1.2, (2000, 8)) % 2000
+    ids = [0]
+    for choice in rng.integers(0, 8, 60_000).tolist():
+        ids.append(int(after[ids[-1], choice]) if choice else choice)
+    ids = np.array(ids, "<u4")
+    coded, words, checksums = encode_ids(ids)
+    assert coded.nbytes < 0.9 * len(zlib.compress(ids.astype("<u2").tobytes(), 9))
+    assert (decode_ids(coded, words, checksums, len(ids)) == ids).all()
+
+
 def test_files_hold_the_ids_of_whole_texts_in_order(spark):
     rows = [(5, "some text\n here", 1), (3, None, 1), (4, "", 1), (1, "again " * 4000, 1), (2, "é\t!", 1), (2, "é\t!", 1)]
     docs = spark.createDataFrame(rows, "doc_id long, text string, start int").repartition(3)
