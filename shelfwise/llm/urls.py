@@ -66,18 +66,33 @@ def path_template(path: Column) -> Column:
     return F.regexp_replace(plain, r"(?<=/)(?:[^/]*[0-9][^/]*?|[^/]{25,}?)(\.[A-Za-z]{2,5})?(?=/|$)", "*$1")
 
 
+def _past_shared_segments(forms: DataFrame) -> DataFrame:
+    """Move the segments that the rests of all forms of one host and template begin with into the template."""
+    # What the first and the last rest in sorted order share, all between them share too.
+    parting = F.array_position(F.zip_with("first", "last", lambda a, b: a.eqNullSafe(b)), F.lit(False))
+    shared = forms.groupBy("host", "template").agg(F.min("rest").alias("first"), F.max("rest").alias("last")).select(
+        "host", "template", F.when(parting > 0, parting - 1).otherwise(F.size("first")).cast("int").alias("shared"))
+    return forms.join(shared, ["host", "template"]).select(*[
+        {"template": F.concat_ws("/", "template", F.slice("rest", F.lit(1), F.col("shared"))).alias("template"),
+         "rest": F.slice("rest", F.col("shared") + 1, F.size("rest")).alias("rest")}.get(name, F.col(name))
+        for name in forms.columns])
+
+
 def learnt_templates(forms: DataFrame) -> DataFrame:
     """Add the column template to ``forms``: host, form (a result of `path_template`), paths (their number) and others.
 
     The tree of each host is walked level by level. Segments that vary below their parent become wildcards, which
     keep their ending; the next level counts everything below these together. A walk ends where too few forms are
-    left for any segment to vary.
+    left for any segment to vary. Segments that all forms below a parent share are passed in one step, so the steps grow
+    with the levels at which paths part, not with the length of paths.
     """
     cut = F.split("form", "/")
     walked = stored(forms.withColumns({"template": F.lit(""), "rest": F.slice(cut, 2, F.size(cut))}), "url_tree")
     done, open_ = walked.where("size(rest) = 0"), walked.where("size(rest) > 0")
     while not open_.isEmpty():
-        open_ = open_.withColumn("segment", F.col("rest")[0])
+        passed = _past_shared_segments(open_)
+        ended = passed.where("size(rest) = 0")
+        open_ = passed.where("size(rest) > 0").withColumn("segment", F.get("rest", F.lit(0)))
         children = open_.groupBy("host", "template", "segment").agg(
             F.sum("paths").alias("below"), F.count(F.lit(1)).alias("forms"))
         rare = (F.col("below") < OWN_PATHS) & (F.col("segment") != "") & ~F.col("segment").startswith("*")
@@ -91,8 +106,8 @@ def learnt_templates(forms: DataFrame) -> DataFrame:
         walked = stored(open_.join(nodes, ["host", "template", "segment"]).select(
             *forms.columns,
             F.concat_ws("/", "template", F.when(F.col("last"), F.col("rest")).otherwise(F.array("name"))).alias("template"),
-            F.when(F.col("last"), F.slice("rest", 1, 0)).otherwise(F.slice("rest", 2, F.size("rest"))).alias("rest")),
-            "url_tree")
+            F.when(F.col("last"), F.slice("rest", 1, 0)).otherwise(F.slice("rest", 2, F.size("rest"))).alias("rest"))
+            .unionByName(ended), "url_tree")
         done, open_ = done.unionByName(walked.where("size(rest) = 0")), walked.where("size(rest) > 0")
     return done.drop("rest")
 

@@ -31,6 +31,18 @@ def test_labels_of_documents_find_the_offending_sentences(spark):
             assert r.toxic_sentences and all("rotten" in s or "ermin" in s for s in r.toxic_sentences)
 
 
+def test_documents_combine_their_sentences_by_noisy_or(spark):
+    rows = made_up(200, 3)
+    frame = spark.createDataFrame(rows, "doc_id long, text string, toxic int")
+    model = fit_toxicity(frame.drop("toxic"), frame.select("doc_id", "toxic"))
+    parts = spark.createDataFrame([(i, f"{s}.") for i, text, _ in rows for s in text[:-1].split(". ")], "doc_id long, text string")
+    clean = dict.fromkeys((i for i, _, _ in rows), 1.0)
+    for r in score_toxicity(parts, model).collect():
+        clean[r.doc_id] *= 1 - r.toxicity
+    for r in score_toxicity(frame, model).collect():
+        assert abs(r.toxicity - (1 - clean[r.doc_id])) < 1e-9
+
+
 def test_without_both_labels_every_score_is_zero(spark):
     docs = spark.createDataFrame([(1, "some text"), (2, None)], "doc_id long, text string")
     labels = spark.createDataFrame([(1, 0), (2, None), (None, 1)], "doc_id long, toxic int")

@@ -1,17 +1,19 @@
 from pyspark.sql import functions as F
 
-from shelfwise.llm.urls import judge_urls, path_template
+from shelfwise.llm import urls
+from shelfwise.llm.storage import stored
+from shelfwise.llm.urls import RULES, judge_urls, page_verdicts, path_template
 
 
 def test_longest_rule_decides(spark):
     # Made up for the test.
-    urls = ["http://a.net/x", "HTTPS://A.Example.NET/en/1", "https://example.net/en", "http://x.example.com/de/5?q=://b",
+    addresses = ["http://a.net/x", "HTTPS://A.Example.NET/en/1", "https://example.net/en", "http://x.example.com/de/5?q=://b",
             "http://x.org/fr/#top", "http://org/fr/", "http://xorg/fr/", "x.net/en/", "://net/", "http://net?/", "", None,
             "ftp://a.net:80/x", "http://a.net/x"]
-    pages = spark.createDataFrame([(i, u, "old") for i, u in enumerate(urls)], "page_id long, url string, verdict string")
+    pages = spark.createDataFrame([(i, u, "old") for i, u in enumerate(addresses)], "page_id long, url string, verdict string")
     rows = {r.page_id: r for r in judge_urls(pages).collect()}
-    assert len(rows) == len(urls)
-    found = [(rows[i].host, rows[i].path, rows[i].rule, rows[i].verdict) for i in range(len(urls))]
+    assert len(rows) == len(addresses)
+    found = [(rows[i].host, rows[i].path, rows[i].rule, rows[i].verdict) for i in range(len(addresses))]
     assert found == [
         ("a.net", "/x", "net/", "block"), ("a.example.net", "/en/1", "example.net/en/", "allow"),
         ("example.net", "/en", "net/", "block"), ("x.example.com", "/de/5", "example.com/de/", "block"),
@@ -21,6 +23,26 @@ def test_longest_rule_decides(spark):
     assert judge_urls(pages.limit(0)).count() == 0
 
 
+def test_every_page_is_judged_as_a_plain_loop_does(spark, sf0001):
+    def plain(url):
+        found = (url or "").split("://", 1)
+        if len(found) < 2:
+            return "", "", None, None
+        end = min((found[1].find(c) for c in "?#" if c in found[1]), default=len(found[1]))
+        host, slash, path = found[1][:end].partition("/")
+        host = "".join(c.lower() if c.isascii() else c for c in host)
+        fit = [(len(h + p), h + p, verdict) for h, p, verdict in RULES
+               if f".{host}".endswith(f".{h}") and (slash + path).startswith(p)]
+        return host, slash + path, *(max(fit)[1:] if fit else (None, None))
+
+    pages = {r.page_id: r.url for r in spark.read.parquet(f"{sf0001}/pages.parquet").select("page_id", "url").collect()}
+    rows = page_verdicts(spark, sf0001).collect()
+    assert sorted(r.page_id for r in rows) == sorted(pages)
+    for r in rows:
+        host, path, rule, verdict = plain(pages[r.page_id])
+        assert (r.host, r.path, r.rule) == (host, path, rule) and r.verdict in ([verdict] if rule else ["allow", "block"])
+
+
 def test_variable_segments_become_wildcards(spark):
     paths = {"/a/12/": "/a/*/", "/a/b12.html": "/a/*.html", "/a/b": "/a/b", "": "", "/7/8//": "/*/*/",
              "/" + "x" * 30: "/*", "/a/2024-01-05/some-title": "/a/*/some-title"}
@@ -65,3 +87,15 @@ def test_branches_judged_alike_are_merged_at_every_level(spark):
     pages = spark.createDataFrame([(u,) for u in urls], "url string")
     found = judge_urls(pages, judged=spark.createDataFrame(judged, "url string, clean boolean")).collect()
     assert {r.url: r.verdict for r in found} == urls
+
+
+def test_deep_paths_with_few_branches_take_few_steps(spark, monkeypatch):
+    # Made up for the test: paths as long as those of endless calendars.
+    steps = []
+    monkeypatch.setattr(urls, "stored", lambda df, job: steps.append(job) or stored(df, job))
+    words = [a + b for a in ("red", "blue", "old", "new", "big") for b in ("hat", "cup", "pen", "bag")]
+    judged = [(f"http://deep.test{'/next/month' * 30}/{w}{'/and/on' * 10}/x", False) for w in words]
+    pages = spark.createDataFrame([(judged[0][0].replace("redhat", "lamp"),), ("http://deep.test/next",)], "url string")
+    found = judge_urls(pages, judged=spark.createDataFrame(judged, "url string, clean boolean")).collect()
+    assert sorted((len(r.url), r.verdict) for r in found) == [(21, "allow"), (len(pages.first().url), "block")]
+    assert len(steps) < 8
