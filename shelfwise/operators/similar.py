@@ -29,9 +29,12 @@ def within_edits(left: DataFrame, right: DataFrame, left_text: str, right_text:
     chance. A text of n characters has about n^edits of them: meant for names, not for documents.
     """
     def rests(df: DataFrame, text: str) -> DataFrame:
-        texts = df.select(text).where(F.col(text).isNotNull()).distinct()
+        # A given number of tasks stays as it is; Spark would put so few bytes into one task, which then makes all rests.
+        tasks = int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+        texts = df.select(text).where(F.col(text).isNotNull()).repartition(tasks, text).distinct()
         return texts.select(text, F.explode(F.transform(_shortened(F.col(text), edits), lambda rest: F.xxhash64(rest))).alias("rest"))
 
     distance = F.levenshtein(left_text, right_text)
-    return (rests(left, left_text).join(rests(right, right_text), "rest")
+    # The rests take some hundred times the room of their texts, which size estimates miss: never broadcast them.
+    return (rests(left, left_text).join(rests(right, right_text).hint("merge"), "rest")
             .select(left_text, right_text, distance.alias("distance")).where(F.col("distance") <= edits).distinct())

@@ -95,6 +95,13 @@ def test_similar_texts_equal_all_pairs(spark):
     assert sorted(map(tuple, found.collect())) == sorted(expected)
 
 
+def test_rests_of_texts_are_never_broadcast(spark, capsys):
+    left, right = (spark.createDataFrame([("some name",), ("another name",)], f"{side} string") for side in "lr")
+    within_edits(left.limit(2), right.limit(2), "l", "r", 2).explain()
+    plan = capsys.readouterr().out
+    assert "SortMergeJoin" in plan and "BroadcastExchange" not in plan
+
+
 def test_people_with_like_names(spark):
     # Names and addresses made up for the test.
     patron = spark.createDataFrame([(1, "Ana", "Ruiz", "a@x.test"), (2, "ANA ", " Ruíz", None), (3, "Bo", "Li", " "), (4, "Ana", "Ruiz", "B@x.test")],
