@@ -2,10 +2,11 @@
 
 from __future__ import annotations
 
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from shelfwise.functions import sum_when
 from shelfwise.plans.rental import distinct_rentals
 from shelfwise.plans.shop import STOCK_ACCEPTED_CTE, distinct_orders, stock_reports
 from shelfwise.sources import stock_api
@@ -85,30 +86,61 @@ FROM g GROUP BY feed_id, product_id, spell
 
 
 SUBSTITUTES = 3
+#: So many products of a department are compared in one piece, and so many of their sums at a time.
+_PRODUCTS, _SUMS = 2_000, 1_000_000
+
+
+def _largest_rises(orders: pa.Table, periods: pa.Table) -> pa.Table:
+    """For each period, the products whose orders rose most against as many days before; one more than needed."""
+    products, product = np.unique(orders["substitute_id"].to_numpy(), return_inverse=True)
+    days, day = np.unique(orders["day"].cast(pa.int32()).to_numpy(), return_inverse=True)
+    until = np.zeros((len(days) + 1, len(products)), np.int64)  # row i: all orders before the i-th day
+    np.add.at(until, (day + 1, product), orders["ordered"].to_numpy())
+    np.cumsum(until, axis=0, out=until)
+    first, last = (periods[name].cast(pa.int32()).to_numpy().astype(np.int64) for name in ("first_day", "last_day"))
+    start, middle, end = (np.searchsorted(days, moment) for moment in (2 * first - last - 1, first, last + 1))
+    found = [np.zeros((4, 0), np.int64)]
+    step = max(1, _SUMS // max(1, len(products)))
+    for at in range(0, len(first) if len(products) else 0, step):
+        part = slice(at, at + step)
+        before = until[middle[part]] - until[start[part]]
+        quantity = until[end[part]] - until[middle[part]]
+        rise, row = quantity - before, np.arange(len(before))
+        for _ in range(SUBSTITUTES + 1):
+            best = rise.argmax(axis=1)  # of equal ones the first, which has the smallest id
+            rows = row[rise[row, best] > 0]
+            found.append(np.stack([rows + at, products[best[rows]], quantity[rows, best[rows]], before[rows, best[rows]]]))
+            rise[row, best] = 0
+    period, substitute, quantity, before = np.concatenate(found, axis=1)
+    out = periods.select(["department_id", "first_day", "last_day"]).take(pa.array(period))
+    for name, values in (("substitute_id", substitute), ("quantity", quantity), ("before", before)):
+        out = out.append_column(name, pa.array(values))
+    return out
 
 
 def stockout_substitutes(stock_feed: DataFrame, shop_order: DataFrame, product: DataFrame) -> DataFrame:
     """Per out-of-stock spell, the products of the department whose orders rose most against as many days before.
 
     Orders are summed a product and day first. Spells of one department with the same days share one ranking, whatever
-    feed or product they are about; it holds one product more than needed, as each spell leaves its own out.
+    feed or product they are about; it holds one product more than needed, as each spell leaves its own out. The
+    products of a department are dealt over pieces, and only the best of each piece are sent on.
     """
-    departments = product.select("product_id", "department_id")
+    departments = product.select("product_id", F.col("department_id").cast("long").alias("department_id"))
     spells = (stockout_spells(stock_feed).select("feed_id", "product_id", "first_day", "last_day")
               .join(departments, "product_id"))
+    pieces = departments.groupBy("department_id").agg(F.ceil(F.count(F.lit(1)) / _PRODUCTS).alias("pieces"))
     daily = (distinct_orders(shop_order).groupBy("product_id", F.col("order_date").alias("day"))
-             .agg(F.sum("quantity").alias("ordered")).join(departments, "product_id")
-             .select("department_id", "day", F.col("product_id").alias("substitute_id"), "ordered"))
+             .agg(F.sum("quantity").alias("ordered")).where("ordered IS NOT NULL AND day IS NOT NULL")
+             .join(departments, "product_id").join(pieces, "department_id")
+             .select(F.col("department_id").alias("department"), F.pmod(F.xxhash64("product_id"), "pieces").alias("piece"), "day",
+                     F.col("product_id").cast("long").alias("substitute_id"), "ordered"))
     period = ["department_id", "first_day", "last_day"]
-    length = F.datediff("last_day", "first_day") + 1
-    days = spells.select(*period).distinct().select(
-        *period, F.explode(F.sequence(F.date_sub("first_day", length), F.col("last_day"))).alias("day"))
-    meanwhile = F.col("day") >= F.col("first_day")
-    sums = (days.join(daily, ["department_id", "day"]).groupBy(*period, "substitute_id")
-            .agg(sum_when(meanwhile, F.col("ordered")).alias("quantity"), sum_when(~meanwhile, F.col("ordered")).alias("before")))
+    asked = (spells.select(*period).distinct().join(pieces, "department_id")
+             .select(*period, F.explode(F.sequence(F.lit(0).cast("long"), F.col("pieces") - 1)).alias("piece")))
+    rises = daily.groupBy("department", "piece").cogroup(asked.groupBy("department_id", "piece")).applyInArrow(
+        _largest_rises, "department_id long, first_day date, last_day date, substitute_id long, quantity long, before long")
     rise = (F.col("quantity") - F.col("before")).desc()
-    best = (sums.where("quantity > before")
-            .withColumn("place", F.row_number().over(Window.partitionBy(*period).orderBy(rise, "substitute_id")))
+    best = (rises.withColumn("place", F.row_number().over(Window.partitionBy(*period).orderBy(rise, "substitute_id")))
             .where(F.col("place") <= SUBSTITUTES + 1))
     by_spell = Window.partitionBy("feed_id", "product_id", "first_day").orderBy("place")
     return (spells.join(best, period).where("substitute_id != product_id").withColumn("rank", F.row_number().over(by_spell))

@@ -25,6 +25,11 @@ def test_query_matches_sql(spark, request, which, job, sql):
     assert_same(job(spark, root), duck(root), sql)
 
 
+def test_substitutes_are_the_best_of_all_pieces_of_a_department(spark, sf001, monkeypatch):
+    monkeypatch.setattr(availability, "_PRODUCTS", 3)
+    assert_same(availability.stockout_substitutes_job(spark, sf001), duck(sf001), availability.STOCKOUT_SUBSTITUTES_SQL)
+
+
 def test_a_rental_that_starts_as_another_ends_does_not_overlap_it(spark):
     rentals = spark.sql("""SELECT id AS rental_id, 1L AS inventory_id, CAST(a AS TIMESTAMP_NTZ) AS rental_date,
         CAST(b AS TIMESTAMP_NTZ) AS return_date FROM VALUES (1L, '2024-01-01', '2024-01-03'),
