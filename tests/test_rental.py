@@ -30,6 +30,18 @@ def test_rental_query_matches_sql(spark, request, which, job, sql):
     assert_same(job(spark, root), duck(root), sql)
 
 
+def test_payments_are_matched_without_a_join(spark, capsys):
+    rental = spark.createDataFrame([(1, 5), (2, 5), (3, None), (4, 6)], "rental_id long, customer_id long")
+    payment = spark.sql("""SELECT CAST(a AS BIGINT) AS payment_id, CAST(b AS BIGINT) AS rental_id, CAST(c AS BIGINT) AS customer_id,
+        CAST(1.5 AS DECIMAL(5,2)) AS amount FROM VALUES (1, 1, 5), (1, 1, 5), (2, 1, 9), (3, 2, 5), (4, 3, 5), (5, 8, 5) AS t(a, b, c)""")
+    found = m.payment_reconciliation(rental, payment)
+    assert {(r.rental_id, r.payments, float(r.paid), r.status, r.payer_differs) for r in found.collect()} == {
+        (1, 2, 3.0, "multiple", True), (2, 1, 1.5, "paid", False), (3, 1, 1.5, "paid", False), (4, 0, 0.0, "unpaid", False)}
+    capsys.readouterr()
+    m.payment_reconciliation(rental, payment).explain()
+    assert "Join" not in capsys.readouterr().out
+
+
 def test_event_gaps_across_day_slices(spark):
     from shelfwise.operators.gaps import event_gaps
     rows = [(1, "2024-01-01 10:00:00"), (1, "2024-01-01 22:00:00"), (1, "2024-01-03 22:00:00"),
