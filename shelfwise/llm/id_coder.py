@@ -6,7 +6,9 @@ order 0 all ids; within an order, an id's part grows with its count. How often a
 frequent and as varied as this one sets its share.
 
 A block is cut into lanes that are coded side by side, one id of each a step, with array operations. The model is the
-same for all lanes and learns from what they have coded at steps further and further apart.
+same for all lanes and learns from what they have coded at steps further and further apart. All parts of the range are
+fractions of a power of two, so the coder is one of asymmetric numeral systems: its encoder goes from the last step to the
+first, its decoder from the first to the last, and all lanes share one row of words.
 """
 
 from __future__ import annotations
@@ -16,16 +18,18 @@ from collections.abc import Iterator
 
 import numpy as np
 
-BLOCK_IDS = 1 << 20
+BLOCK_IDS = 1 << 21
 MAX_ID = 65_535
-_LANES, _LEAST_STEPS = 4096, 256
-_PLACES = 1 << 20  # of order 0
-_SHARE_BITS = 12
-_BOTTOM, _TOP = np.uint64(1 << 32), np.uint64(1 << 48)
-_WORD = np.uint64(16)
-_HEAD_WORDS = 4  # words that a decoder holds at a time
+_LANES, _LEAST_STEPS = 8192, 256
+_PLACES = 1 << 18  # of order 0
+_SHARE_BITS, _PART_BITS = 11, 20  # an order's share of the range, and an id's part of that share
+_SHARES, _PART = 1 << _SHARE_BITS, (1 << _PART_BITS) - 1
+_RANGE_BITS = _SHARE_BITS + _PART_BITS
+_LEAST_STATE = 1 << _RANGE_BITS
+_WORD_BITS = 32
+_CODED_STEPS = 8  # steps whose parts are found at a time, so that they stay in the cache
 #: Contexts are alike if their counts have as many bits and as many eighths of them brought a new id.
-_COUNT_BITS = np.array([min(n.bit_length(), 7) for n in range(128)], np.int32) * 8
+_COUNT_BITS = np.array([min(n.bit_length(), 7) for n in range(128)]) * 8
 
 
 def _context(before: np.ndarray, last: np.ndarray) -> np.ndarray:
@@ -33,115 +37,49 @@ def _context(before: np.ndarray, last: np.ndarray) -> np.ndarray:
     return (before * 40_503 + last * 25_717 >> 3) & MAX_ID
 
 
-def _pairs(contexts: np.ndarray, ids: np.ndarray) -> np.ndarray:
-    return (contexts << 16 | ids).astype(np.uint32)
+def _parts(before: np.ndarray, count: np.ndarray, total: np.ndarray | int) -> np.ndarray:
+    """The part of an order's share for ``count`` of ``total`` places, behind ``before`` others: its width, then its start."""
+    low = np.ceil(before * float(1 << _PART_BITS) / total).astype(np.int64)
+    high = np.ceil((before + count) * float(1 << _PART_BITS) / total).astype(np.int64)
+    return high - low << _PART_BITS | low
 
 
-def _find(known: np.ndarray, pairs: np.ndarray) -> np.ndarray:
-    """Where each pair is, or would be, in ``known``. Looked up in their order, pairs find their neighbours in the cache."""
-    ordered = np.sort(pairs.ravel().astype(np.uint64) << np.uint64(32) | np.arange(pairs.size, dtype=np.uint64))
-    at = np.empty(pairs.size, np.int64)
-    at[ordered & np.uint64(0xFFFFFFFF)] = np.searchsorted(known, (ordered >> np.uint64(32)).astype(np.uint32))
-    return np.minimum(at, len(known) - 1).reshape(pairs.shape)
-
-
-class _Order:
-    """What followed each context: a run of places for each pair of context and id, in the order of contexts."""
-
-    def __init__(self, contexts: np.ndarray, ids: np.ndarray):
-        pairs = np.sort(_pairs(contexts, ids).ravel())
-        new = np.concatenate([[True], pairs[1:] != pairs[:-1]])
-        first = np.flatnonzero(new)
-        self.pairs = pairs[first]
-        self.run_at = np.cumsum(new, dtype=np.int32) - np.int32(1)
-        of_run = self.pairs >> 16
-        self.total = np.bincount(contexts.ravel(), minlength=MAX_ID + 1)
-        self.start = np.cumsum(self.total) - self.total
-        self.width = np.diff(first, append=len(pairs))
-        self.offset = first - self.start[of_run]
-        distinct = np.bincount(of_run, minlength=MAX_ID + 1)
-        self.kind = _COUNT_BITS[np.minimum(self.total, 127)] + distinct * 7 // np.maximum(self.total, 1)
-
-
-class _Model:
-    """The three orders as one row of places; ``encode_ids`` and ``decode_ids`` teach it the same ids at the same steps."""
+class _Shares:
+    """The share of each order in each context, by how the orders served before."""
 
     def __init__(self) -> None:
-        self.served = np.full((2, 64), 1.0)
-        self.asked = np.full((2, 64), 2.0)
-        self.orders: list[_Order] = []
-        self.width = np.full(MAX_ID + 1, _PLACES >> 16)
-        self.offset = np.arange(MAX_ID + 1) * (_PLACES >> 16)
-        self.ids = np.arange(MAX_ID + 1)
-        self.run_at = np.repeat(np.arange(MAX_ID + 1, dtype=np.int32), _PLACES >> 16)
-        self.base = np.zeros(3, np.int64)
-        self.share = np.zeros((2, MAX_ID + 1), np.int64)
-
-    def learn(self, ids: np.ndarray, order: np.ndarray, known: int) -> None:
-        """Learn ``ids`` (steps x lanes), led by two rows of zeros, and which order served each; the first ``known``
-        rows were learnt before."""
-        two, one = _context(ids[:-2], ids[1:-1]), ids[1:-1]
-        if self.orders:
-            served = order[known:]
-            for k, contexts in enumerate((two[known:], one[known:])):
-                asked = served >= 0 if k == 0 else served > 0
-                kind = self.orders[k].kind[contexts[asked]]
-                self.asked[k] = self.asked[k] / 4 + np.bincount(kind, minlength=64) + 0.1
-                self.served[k] = self.served[k] / 4 + np.bincount(kind[served[asked] == k], minlength=64) + 0.05
-        self.orders = [_Order(two, ids[2:]), _Order(one, ids[2:])]
-        for k, found in enumerate(self.orders):
-            rate = (self.served[k] / self.asked[k] * (1 << _SHARE_BITS)).astype(np.int64)
-            self.share[k] = np.clip(rate, 1, (1 << _SHARE_BITS) - 64)[found.kind] * (found.total > 0)
-        counts = np.bincount(ids[2:].ravel(), minlength=MAX_ID + 1)
-        width = 1 + counts * (_PLACES - MAX_ID - 1) // counts.sum()
-        width[0] += _PLACES - width.sum()
-        runs = np.cumsum([0, *(len(x.pairs) for x in self.orders)])
-        self.base = np.cumsum([0, *(len(x.run_at) for x in self.orders)])
-        self.runs = runs
-        self.width = np.concatenate([*(x.width for x in self.orders), width])
-        self.offset = np.concatenate([*(x.offset for x in self.orders), np.cumsum(width) - width])
-        self.ids = np.concatenate([*(x.pairs & MAX_ID for x in self.orders), np.arange(MAX_ID + 1)])
-        self.run_at = np.concatenate([self.orders[0].run_at, self.orders[1].run_at + np.int32(runs[1]),
-                                      np.repeat(np.arange(runs[2], runs[2] + MAX_ID + 1, dtype=np.int32), width)])
-
-    def shares(self, two: np.ndarray, one: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        self._served = np.full((2, 64), 1.0)
+        self._asked = np.full((2, 64), 2.0)
+        self._kind = np.zeros((2, MAX_ID + 1), np.int64)
+        self.of = np.zeros((2, MAX_ID + 1), np.int64)
+
+    def learn(self, contexts: tuple[np.ndarray, np.ndarray], order: np.ndarray) -> None:
+        """Learn which order served the ids of these contexts."""
+        for k in range(2):
+            found = np.bincount((self._kind[k][contexts[k]] * 3 + order).ravel(), minlength=192).reshape(64, 3)
+            self._asked[k] = self._asked[k] / 4 + found[:, k:].sum(axis=1) + 0.1
+            self._served[k] = self._served[k] / 4 + found[:, k] + 0.05
+
+    def renew(self, k: int, total: np.ndarray, distinct: np.ndarray) -> None:
+        """Set the shares of an order whose contexts were followed by ``total`` ids, ``distinct`` of them different."""
+        self._kind[k] = _COUNT_BITS[np.minimum(total, 127)] + (distinct * 7 / np.maximum(total, 1)).astype(np.int64)
+        rate = (self._served[k] / self._asked[k] * _SHARES).astype(np.int64)
+        self.of[k] = np.clip(rate, 1, _SHARES - _SHARES // 64)[self._kind[k]] * (total > 0)
+
+    def ends(self, two: np.ndarray, one: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """Where the shares of order 2 and of order 1 end."""
-        end = self.share[0][two]
-        return end, end + (((1 << _SHARE_BITS) - end) * self.share[1][one] >> _SHARE_BITS)
-
-    def places(self, ids: np.ndarray) -> tuple[np.ndarray, ...]:
-        """For ``ids``, led by two known rows: the order that gives each the largest part, the start and width of that
-        order's share, and the start, width and total of the id within it."""
-        two, one, x = _context(ids[:-2], ids[1:-1]), ids[1:-1], ids[2:]
-        if not self.orders:
-            return np.full(x.shape, 2, np.int8), x * 0, x * 0 + (1 << _SHARE_BITS), self.offset[x], self.width[x], x * 0 + _PLACES
-        end_two, end_one = self.shares(two, one)
-        run = x + self.runs[2]
-        order = np.full(x.shape, 2, np.int8)
-        start, size, total = end_one, (1 << _SHARE_BITS) - end_one, np.full(x.shape, _PLACES)
-        part = size * self.width[run] / _PLACES
-        for k, contexts, begin, end in ((1, one, end_two, end_one), (0, two, end_two * 0, end_two)):
-            found, pairs = self.orders[k], _pairs(contexts, x)
-            at = _find(found.pairs, pairs)
-            all_ = found.total[contexts]
-            own = (end - begin) * found.width[at] / np.maximum(all_, 1)
-            better = (found.pairs[at] == pairs) & (own > part)
-            part = np.where(better, own, part)
-            order[better] = k
-            run, total = np.where(better, at + self.runs[k], run), np.where(better, all_, total)
-            start, size = np.where(better, begin, start), np.where(better, end - begin, size)
-        return order, start, size, self.offset[run], self.width[run], total
-
-
-def _settled(low: np.ndarray, size: np.ndarray) -> np.ndarray:
-    """Lanes whose upper word is certain; a range that has become too short across a border is cut there."""
-    certain = (low ^ (low + size)) < _TOP
-    short = size < _BOTTOM
-    if short.any():
-        short &= ~certain
-        np.copyto(size, (~low + np.uint64(1)) & (_BOTTOM - np.uint64(1)), where=short)
-        certain |= short
-    return np.flatnonzero(certain)
+        end = self.of[0][two]
+        return end, end + ((_SHARES - end) * self.of[1][one] >> _SHARE_BITS)
+
+
+def _widths(ids: np.ndarray) -> np.ndarray:
+    """The places of each id in order 0: one, and more the more often it was met."""
+    if not ids.size:
+        return np.full(MAX_ID + 1, _PLACES // (MAX_ID + 1))
+    counts = np.bincount(ids.ravel(), minlength=MAX_ID + 1)
+    width = 1 + counts * (_PLACES - MAX_ID - 1) // ids.size
+    width[0] += _PLACES - width.sum()
+    return width
 
 
 def _shape(total: int) -> tuple[int, int]:
@@ -151,95 +89,163 @@ def _shape(total: int) -> tuple[int, int]:
 
 
 def _spans(steps: int) -> Iterator[tuple[int, int]]:
-    """Steps between which the model learns: it does so often at first, then each time three times as much was coded."""
+    """Steps between which the model learns: it does so often at first, then each time six times as much was coded."""
     at = 0
     while at < steps:
-        end = min(3 * at + 1, steps)
+        end = min(6 * at + 1, steps)
         yield at, end
         at = end
 
 
+class _Followers:
+    """What followed each context of a block that is known whole: its pairs of context and id are numbered once."""
+
+    def __init__(self, contexts: np.ndarray, ids: np.ndarray):
+        self.contexts = contexts
+        keys = (contexts << 16 | ids).ravel() << 31 | np.arange(ids.size)
+        keys.sort()
+        pairs = keys >> 31
+        new = np.concatenate([[True], pairs[1:] != pairs[:-1]])
+        self._context_of = pairs[new] >> 16
+        self.number = np.empty(ids.size, np.int32)
+        self.number[keys & 0x7FFFFFFF] = np.cumsum(new, dtype=np.int32) - np.int32(1)
+        self.number = self.number.reshape(ids.shape)
+
+    def learn(self, steps: int) -> tuple[np.ndarray, np.ndarray]:
+        """Learn the first ``steps``; gives how many ids, and how many different ones, followed each context."""
+        count = np.bincount(self.number[:steps].ravel(), minlength=len(self._context_of))
+        known = np.flatnonzero(count)
+        count, of = count[known], self._context_of[known]
+        total = np.bincount(self.contexts[:steps].ravel(), minlength=MAX_ID + 1)
+        self.parts = np.zeros(len(self._context_of), np.int64)
+        self.parts[known] = _parts(np.cumsum(count) - count - (np.cumsum(total) - total)[of], count, total[of])
+        return total, np.bincount(of, minlength=MAX_ID + 1)
+
+
+def _ranges(rows: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Start and size of the range of each id, in the order that gives it the largest."""
+    two, one, ids = _context(rows[:-2], rows[1:-1]), rows[1:-1], rows[2:]
+    orders, shares = (_Followers(two, ids), _Followers(one, ids)), _Shares()
+    order = np.full(ids.shape, 2, np.int8)
+    starts, sizes = np.empty(ids.shape, np.int64), np.empty(ids.shape, np.int64)
+    known = 0
+    for begin, end in _spans(len(ids)):
+        if known:
+            shares.learn((two[known:begin], one[known:begin]), order[known:begin])
+        if begin:
+            for k in range(2):
+                shares.renew(k, *orders[k].learn(begin))
+        known = begin
+        width = _widths(ids[:begin])
+        parts = _parts(np.cumsum(width) - width, width, _PLACES)
+        for first in range(begin, end, _CODED_STEPS):
+            now = slice(first, min(first + _CODED_STEPS, end))
+            end_two, end_one = shares.ends(two[now], one[now])
+            part, share = parts[ids[now]], _SHARES - end_one
+            start, size = (end_one << _PART_BITS) + share * (part & _PART), share * (part >> _PART_BITS)
+            if begin:
+                for k, its_start, share in ((1, end_two << _PART_BITS, end_one - end_two), (0, 0, end_two)):
+                    part = orders[k].parts[orders[k].number[now]]
+                    own = share * (part >> _PART_BITS)
+                    better = own > size
+                    np.copyto(order[now], k, where=better)
+                    np.copyto(start, its_start + share * (part & _PART), where=better)
+                    np.maximum(size, own, out=size)
+            starts[now], sizes[now] = start, size
+    return starts, sizes
+
+
 def _encode_block(ids: np.ndarray) -> np.ndarray:
     steps, lanes = _shape(len(ids))
     rows = np.zeros((lanes, steps), np.int64)
     rows.reshape(-1)[:len(ids)] = ids
-    rows = np.concatenate([np.zeros((2, lanes), np.int64), rows.T])
-    model, order = _Model(), np.zeros((steps, lanes), np.int8)
-    low, size = np.zeros(lanes, np.uint64), np.full(lanes, ~np.uint64(0))
-    room = 3 * steps + _HEAD_WORDS
-    out, at = np.zeros(lanes * room, np.uint16), np.arange(lanes) * room
-    for begin, end in _spans(steps):
-        if begin:
-            model.learn(rows[:begin + 2], order[:begin], known)
-        known = begin
-        order[begin:end], *places = model.places(rows[begin:end + 2])
-        for start, share, offset, width, total in zip(*(x.astype(np.uint64) for x in places), strict=True):
-            size >>= np.uint64(_SHARE_BITS)
-            low += size * start
-            size *= share
-            size //= total
-            low += size * offset
-            size *= width
-            while len(ready := _settled(low, size)):
-                out[at[ready]] = low[ready] >> np.uint64(48)
-                at[ready] += 1
-                low[ready] <<= _WORD
-                size[ready] <<= _WORD
-    for shift in (48, 32, 16, 0):
-        out[at] = (low >> np.uint64(shift)) & np.uint64(0xFFFF)
-        at += 1
-    words = at - np.arange(lanes) * room
-    return np.concatenate([words.astype(np.uint16), out.reshape(lanes, room)[np.arange(room) < words[:, None]]])
+    starts, sizes = _ranges(np.concatenate([np.zeros((2, lanes), np.int64), rows.T]))
+    state, words = np.full(lanes, _LEAST_STATE), []
+    for start, size in zip(starts[::-1], sizes[::-1], strict=True):
+        full = np.flatnonzero(state >> _WORD_BITS >= size)
+        words.append(state[full].astype("<u4"))
+        state[full] >>= _WORD_BITS
+        times = (state.view(np.uint64) // size.view(np.uint64)).view(np.int64)
+        state += (times << _RANGE_BITS) - times * size + start
+    return np.concatenate([state.astype("<i8").view("<u2"), np.concatenate(words[::-1]).view("<u2")])
+
+
+class _Places:
+    """The places of all orders in one row, each with its id and the id's part of the order's share."""
+
+    def __init__(self) -> None:
+        self.shares = _Shares()
+        self._renew([], np.zeros(0, np.int64))
+
+    def _renew(self, followers: list[tuple[np.ndarray, np.ndarray]], ids: np.ndarray) -> None:
+        width = _widths(ids)
+        rows, self.total, self.base, at = [], [], [], 0
+        for k, (contexts, its_ids) in enumerate(followers):
+            pairs = np.sort((contexts << 16 | its_ids).astype(np.uint32).ravel())
+            first = np.flatnonzero(np.concatenate([[True], pairs[1:] != pairs[:-1]]))
+            count, pairs = np.diff(first, append=len(pairs)), pairs[first].astype(np.int64)
+            of = pairs >> 16
+            total = np.bincount(contexts.ravel(), minlength=MAX_ID + 1)
+            start = np.cumsum(total) - total
+            self.shares.renew(k, total, np.bincount(of, minlength=MAX_ID + 1))
+            rows.append(np.repeat(_parts(first - start[of], count, total[of]) << 16 | pairs & MAX_ID, count))
+            self.total.append(total)
+            self.base.append(start + at)
+            at += contexts.size
+        rows.append(np.repeat(_parts(np.cumsum(width) - width, width, _PLACES) << 16 | np.arange(MAX_ID + 1), width))
+        self.total = np.concatenate([*self.total, [_PLACES]])
+        self.base = np.concatenate([*self.base, [at]])
+        self.row = np.concatenate(rows)
+
+    def learn(self, rows: np.ndarray, order: np.ndarray, known: int) -> None:
+        """Learn the ids of ``rows``, led by two rows of zeros, and which order served those after the first ``known``."""
+        two, one = _context(rows[:-2], rows[1:-1]), rows[1:-1]
+        if known:
+            self.shares.learn((two[known:], one[known:]), order[known:])
+        self._renew([(two, rows[2:]), (one, rows[2:])], rows[2:])
 
 
 def _decode_block(coded: np.ndarray, count: int) -> np.ndarray:
     steps, lanes = _shape(count)
-    words = coded[:lanes].astype(np.int64)
-    if len(words) < lanes or lanes + words.sum() != len(coded):
+    if len(coded) < 4 * lanes or len(coded) % 2:
         raise ValueError("the block is cut short")
-    source = np.append(coded, np.zeros(_HEAD_WORDS, np.uint16)).astype(np.uint64)
-    at, last = lanes + np.cumsum(words) - words, len(source) - 1
-    code = np.zeros(lanes, np.uint64)  # what was read, less the lower end of the range
-    for _ in range(_HEAD_WORDS):
-        code = (code << _WORD) | source[np.minimum(at, last)]
-        at += 1
-    rows, order = np.zeros((steps + 2, lanes), np.int64), np.zeros((steps, lanes), np.int8)
-    model = _Model()
-    low, size = np.zeros(lanes, np.uint64), np.full(lanes, ~np.uint64(0))
+    state = np.frombuffer(coded[:4 * lanes].tobytes(), "<i8").astype(np.int64)
+    words, at = np.frombuffer(coded[4 * lanes:].tobytes(), "<u4").astype(np.int64), 0
+    rows, order = np.zeros((steps + 2, lanes), np.int64), np.full((steps, lanes), 2, np.int8)
+    model = _Places()
+    share_of = 1 / np.maximum(np.arange(_SHARES + 1), 1)
+    known = 0
     for begin, end in _spans(steps):
         if begin:
             model.learn(rows[:begin + 2], order[:begin], known)
         known = begin
         for step in range(begin, end):
-            one = rows[step + 1]
-            two = _context(rows[step], one)
-            end_two, end_one = model.shares(two, one)
-            size >>= np.uint64(_SHARE_BITS)
-            place = np.minimum(code // np.maximum(size, np.uint64(1)), np.uint64((1 << _SHARE_BITS) - 1)).astype(np.int64)
-            is_two, is_one = place < end_two, place < end_one
-            order[step] = 2 - is_one - is_two
-            start = np.where(is_two, 0, np.where(is_one, end_two, end_one))
-            share = np.where(is_two, end_two, np.where(is_one, end_one, 1 << _SHARE_BITS)) - start
-            total, base = np.full(lanes, _PLACES), np.full(lanes, model.base[2])
-            for k, contexts, here in ((1, one, is_one), (0, two, is_two)):
-                if model.orders:
-                    np.copyto(total, model.orders[k].total[contexts], where=here)
-                    np.copyto(base, model.orders[k].start[contexts] + model.base[k], where=here)
-            gone = size * start.astype(np.uint64)
-            size *= share.astype(np.uint64)
-            size //= total.astype(np.uint64)
-            place = np.minimum((code - gone) // np.maximum(size, np.uint64(1)), total.astype(np.uint64) - np.uint64(1))
-            run = model.run_at[base + place.astype(np.int64)]
-            rows[step + 2] = model.ids[run]
-            gone += size * model.offset[run].astype(np.uint64)
-            size *= model.width[run].astype(np.uint64)
-            low += gone
-            code -= gone
-            while len(ready := _settled(low, size)):
-                code[ready] = (code[ready] << _WORD) | source[np.minimum(at[ready], last)]
-                at[ready] += 1
-                low[ready] <<= _WORD
-                size[ready] <<= _WORD
+            place = state & (_LEAST_STATE - 1)
+            if begin:
+                one = rows[step + 1]
+                two = _context(rows[step], one)
+                end_two, end_one = model.shares.ends(two, one)
+                share = place >> _PART_BITS
+                not_two, not_one = share >= end_two, share >= end_one
+                order[step] = not_two.view(np.int8) + not_one.view(np.int8)
+                context = np.where(not_one, 2 * (MAX_ID + 1), np.where(not_two, one + (MAX_ID + 1), two))
+                start = np.where(not_one, end_one, end_two * not_two)
+                share = np.where(not_one, _SHARES, np.where(not_two, end_one, end_two)) - start
+                place -= start << _PART_BITS
+                part = ((place + 0.5) * share_of[share]).astype(np.int64)
+                found = model.row[model.base[context] + (part * model.total[context] >> _PART_BITS)]
+            else:
+                share = _SHARES
+                found = model.row[(place >> _SHARE_BITS) * _PLACES >> _PART_BITS]
+            rows[step + 2] = found & MAX_ID
+            state >>= _RANGE_BITS
+            state *= share * (found >> 16 + _PART_BITS)
+            state += place - share * (found >> 16 & _PART)
+            low = np.flatnonzero(state < _LEAST_STATE)
+            if at + len(low) > len(words):
+                raise ValueError("the block is cut short")
+            state[low] = state[low] << _WORD_BITS | words[at:at + len(low)]
+            at += len(low)
     return rows[2:].T.reshape(-1)[:count].astype("<u4")
 
 

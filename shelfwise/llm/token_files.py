@@ -21,7 +21,7 @@ from shelfwise.llm.tokens import ID_BYTES, encoder, tokenizer_file
 from shelfwise.session import run_dir
 
 _HEAD = struct.Struct("<4sIIQQ")  # mark, documents, blocks, ids, coded words
-_MARK = b"TIDS"
+_MARK = b"TID2"
 _SEGMENT_IDS = 8_000_000
 _SEGMENTS_A_FILE = 30
 _NO_ID = -(1 << 63)  # stands for a null document id
@@ -69,15 +69,19 @@ def write_token_files(docs: DataFrame, tokenizer_path: str, path: str, end_id: i
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         doc_ids, texts, size = [], [], 0
-        for batch in batches:
-            found = encoder(tokenizer_path).encode(text.as_py() for text in batch.column(1))
-            for doc_id, ids in zip(batch.column(0).to_pylist(), found, strict=True):
-                doc_ids.append(doc_id)
-                texts.append(ids + end)
-                size += len(texts[-1])
-                if size >= _SEGMENT_IDS * ID_BYTES:
-                    yield pa.record_batch([pa.array([_segment(doc_ids, texts)], pa.binary())], ["segment"])
-                    doc_ids, texts, size = [], [], 0
+
+        def read() -> Iterator[str | None]:
+            for batch in batches:
+                doc_ids.extend(batch.column(0).to_pylist())
+                yield from (text.as_py() for text in batch.column(1))
+
+        for ids in encoder(tokenizer_path).encode(read()):  # over all batches: long steps cost less a text
+            texts.append(ids + end)
+            size += len(texts[-1])
+            if size >= _SEGMENT_IDS * ID_BYTES:
+                yield pa.record_batch([pa.array([_segment(doc_ids[:len(texts)], texts)], pa.binary())], ["segment"])
+                del doc_ids[:len(texts)]
+                texts, size = [], 0
         if texts:
             yield pa.record_batch([pa.array([_segment(doc_ids, texts)], pa.binary())], ["segment"])
 

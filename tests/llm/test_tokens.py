@@ -17,6 +17,7 @@ WORDS = ["The", "the", "Ünïcode", "ÀÉß", "it's", "don't", "a-b", "x12y", "2
 @given(st.lists(st.sampled_from([*WORDS, " ", "  ", "\n", "\n\n", "\t", " ", "\r\n"]), max_size=12).map("".join))
 @example(" ".join(WORDS))
 @example("\n".join(WORDS))
+@example("\n\n<|endoftext|>")
 def test_word_by_word_equals_the_whole_text(text):
     for fast, whole in KNOWN.values():
         ids = next(fast.encode([text]))
@@ -31,3 +32,12 @@ def test_words_stay_right_when_the_memory_is_renewed(monkeypatch, name):
     fast, whole = WordEncoder(tokenizer_file(name)), KNOWN[name][1]
     assert [np.frombuffer(ids, "<u4").tolist() for ids in fast.encode(texts)] == [
         whole.encode(text or "", add_special_tokens=False).ids for text in texts]
+
+
+def test_pieces_shared_by_words_are_merged_once(monkeypatch):
+    merged, encoder = [], WordEncoder(tokenizer_file(FILES[0]))
+    merge = encoder._merge
+    monkeypatch.setattr(encoder, "_merge", lambda pieces: merged.extend(pieces.to_pylist()) or merge(pieces))
+    for text in ("a word. a word, a word!", "a word; a word."):
+        list(encoder.encode([text]))
+    assert sorted(merged) == sorted({"a", " word", " a", ".", ",", "!", ";"})
